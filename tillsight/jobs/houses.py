@@ -1,0 +1,26 @@
+"""Refreshing the stored data of the house-sales dashboard."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from tillsight.dashboards.houses import HouseFilters, sheets
+from tillsight.sources.inputs import read_house_sales
+from tillsight.sources.versions import Version, new_draft
+
+
+def refresh_house_dashboard(
+    spark: SparkSession,
+    sales: str,
+    output: str,
+    month: date = HouseFilters.month,
+    years_built: tuple[int, int] = HouseFilters.years_built,
+    living_area: tuple[int, int] = HouseFilters.living_area,
+    lot_area: tuple[int, int] = HouseFilters.lot_area,
+) -> Version:
+    """Store the data of all seven sheets under the given filters, replacing the previous refresh at once."""
+    draft = new_draft(spark, output)
+    draft.write_tables(sheets(read_house_sales(spark, sales), HouseFilters(month, years_built, living_area, lot_area)))
+    return draft.publish()

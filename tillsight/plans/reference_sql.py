@@ -1,0 +1,32 @@
+"""The SQL files that state what the queries return, for checking them against a second engine.
+
+A file may start with ``-- uses: a, b`` to read the results of other files as if they were tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_USES = "-- uses:"
+
+
+def sql_files() -> dict[str, Path]:
+    """Every SQL file of the catalogue, by the name of what it computes."""
+    return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
+
+
+def reference_sql(name: str, files: dict[str, Path] | None = None) -> str:
+    """One self-contained DuckDB statement over the input tables."""
+    files = files or sql_files()
+    steps: dict[str, str] = {}
+
+    def include(step: str) -> None:
+        text = files[step].read_text(encoding="utf-8")
+        if text.startswith(_USES):
+            for used in text.splitlines()[0].removeprefix(_USES).split(","):
+                include(used.strip())
+        steps.setdefault(step, text)
+
+    include(name)
+    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
