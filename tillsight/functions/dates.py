@@ -46,7 +46,7 @@ def weekday_number(moment: Column) -> Column:
 
 def weekday_name(number: Column) -> Column:
     """The full English name of a `weekday_number`."""
-    return F.element_at(F.lit(list(WEEKDAYS)), number)
+    return F.get(F.lit(list(WEEKDAYS)), number - 1)
 
 
 def calendar_columns(moment: Column) -> dict[str, Column]:

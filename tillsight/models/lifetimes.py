@@ -27,7 +27,7 @@ from tillsight.retail.lifetime_value import (
     MONTHLY_DISCOUNT_RATE,
     discount_factors,
 )
-from tillsight.session import map_concurrently, ship_with_tasks
+from tillsight.session import concurrently, ship_with_tasks
 from tillsight.sources.scratch import materialize
 
 
@@ -98,7 +98,9 @@ class LifetimeModel:
     @classmethod
     def fit(cls, patterns: DataFrame) -> LifetimeModel:
         """Fit both models to `purchase_patterns` by maximum likelihood."""
-        purchases, spend = map_concurrently(patterns.sparkSession, lambda fit: fit(patterns), [_fit_purchases, _fit_spend])
+        purchases, spend = concurrently(
+            patterns.sparkSession, lambda: _fit_purchases(patterns), lambda: _fit_spend(patterns)
+        )
         return cls(**purchases, **spend)
 
     def probability_active(self) -> Column:

@@ -24,7 +24,7 @@ from tillsight.operators.ranking import top_rows_per_group
 from tillsight.session import ship_with_tasks
 from tillsight.sources.scratch import materialize
 
-ITEMS_PER_BLOCK = 1_000
+ITEMS_PER_BLOCK = 2_000
 ENTRIES_PER_SHARD = 4_000_000
 
 _TILE = ["low_block", "high_block"]

@@ -52,6 +52,16 @@ def long_form(
     return wide.unpivot(list(keep), list(series), *names).where(F.col(names[1]).isNotNull())
 
 
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for expressions that are about to be filtered on.
+
+    Spark would copy them into the filter and so evaluate them twice. It cannot look through a generator, so
+    here they are produced by one that yields a single row.
+    """
+    wrapped = frame.withColumn("_costly", F.explode(F.array(F.struct(*named(columns)))))
+    return wrapped.withColumns({name: F.col("_costly")[name] for name in columns}).drop("_costly")
+
+
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """The declared columns, in their order and with their types. A value that does not fit is an error."""
     return frame.select(*(F.col(field.name).cast(field.dataType) for field in schema))

@@ -63,7 +63,7 @@ def line_value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_metric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of recency, frequency, spend and predicted lifetime value across customers."""
     history = purchase_history(read_transactions(spark, data_dir))
-    projected = lifetime_value.with_projection(lifetime_value.repeat_buyers(history))
+    projected = lifetime_value.projected(history)
     values = stack([rfm.with_metrics(history).select(*rfm.MEASURES), projected.select("predicted_clv")])
     metrics = {name: F.col(name) for name in values.columns}
     metrics |= {f"log_{name}": log_scale(F.col(name)) for name in ("monetary", "predicted_clv")}

@@ -1,0 +1,6 @@
+-- uses: cohort_lines
+PIVOT (
+    SELECT strftime(first_month, '%Y-%m') AS cohort_month, date_diff('month', first_month, active_month) AS age,
+           count(DISTINCT customer_id) AS customers
+    FROM cohort_lines GROUP BY ALL
+) ON age IN (0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12) USING max(customers)

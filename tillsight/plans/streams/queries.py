@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.frames import as_doubles
-from tillsight.sources.inputs import RAW_EXPORT, read_table, read_transactions
+from tillsight.sources.inputs import RAW_EXPORT, TRANSACTIONS, read_table, table_path
 from tillsight.sources.scratch import scratch_folder
-from tillsight.streaming.backfill import land_shop_files, land_table
+from tillsight.streaming.backfill import shop_rows_as_landing, table_as_landing
 from tillsight.streaming.files import Landing, StreamingJob, await_all
 from tillsight.streaming.retail import LineIntake, LiveCustomers, LiveDailyMetrics
 from tillsight.streaming.shop import LiveShopSales
@@ -19,27 +19,22 @@ def _catch_up(spark: SparkSession, job_type: type[StreamingJob], landing: Landin
     return as_doubles(job.read())
 
 
-def _land_transactions(spark: SparkSession, data_dir: str) -> Landing:
-    return land_table(read_transactions(spark, data_dir), "transaction_id", scratch_folder(spark, "landing"))
-
-
 def stream_retail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and quarantined raw lines per month and outcome."""
-    landing = land_table(read_table(spark, data_dir, RAW_EXPORT), "row_seq", scratch_folder(spark, "landing"))
-    return _catch_up(spark, LineIntake, landing)
+    return _catch_up(spark, LineIntake, table_as_landing(spark, table_path(data_dir, RAW_EXPORT)))
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension with churn status, as kept current batch by batch."""
-    return _catch_up(spark, LiveCustomers, _land_transactions(spark, data_dir))
+    return _catch_up(spark, LiveCustomers, table_as_landing(spark, table_path(data_dir, TRANSACTIONS)))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers per day and country, as kept current batch by batch."""
-    return _catch_up(spark, LiveDailyMetrics, _land_transactions(spark, data_dir))
+    return _catch_up(spark, LiveDailyMetrics, table_as_landing(spark, table_path(data_dir, TRANSACTIONS)))
 
 
 def stream_shop_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's sales per month and city, as kept current file by file."""
-    landing = land_shop_files(read_table(spark, data_dir, "shop_order_rows"), scratch_folder(spark, "landing"))
+    landing = shop_rows_as_landing(read_table(spark, data_dir, "shop_order_rows"))
     return _catch_up(spark, LiveShopSales, landing)

@@ -15,6 +15,7 @@ from tillsight.operators.ranking import in_top_fraction, rank_in_summary, with_t
 from tillsight.retail import lifetime_value, rfm
 from tillsight.retail.customers import TOP_CUSTOMER_FRACTION
 from tillsight.retail.rollups import purchase_history
+from tillsight.session import concurrently
 
 BEST_SEGMENT = "Champions"
 QUIET_SEGMENTS = ("At Risk", "Cannot Lose Them", "About to Sleep")
@@ -34,8 +35,13 @@ class CustomerValue:
     @classmethod
     def of(cls, lines: DataFrame) -> CustomerValue:
         """Read the lines once. Value is added to the segmented rows, so the two need no join."""
-        customers = rfm.segmented(purchase_history(lines))
-        return cls(customers, lifetime_value.tiered(customers))
+        history = purchase_history(lines)
+        customers, tier = concurrently(
+            lines.sparkSession,
+            lambda: rfm.segmented(history),
+            lambda: lifetime_value.value_tier(lifetime_value.projected(history)),
+        )
+        return cls(customers, lifetime_value.projected(customers).withColumn("value_segment", tier))
 
     @property
     def is_high_value(self) -> Column:

@@ -73,17 +73,22 @@ def with_projection(
     )
 
 
-def with_tier(projected: DataFrame) -> DataFrame:
-    """Add ``value_segment``, by the exact quantiles of ``predicted_clv`` among these rows."""
+def projected(history: DataFrame) -> DataFrame:
+    """The repeat buyers of a purchase history, with their twelve-month projection."""
+    return with_projection(repeat_buyers(history))
+
+
+def value_tier(buyers: DataFrame) -> Column:
+    """A buyer's tier, by the exact quantiles of ``predicted_clv`` among the given ones."""
     value = F.col("predicted_clv")
-    starts = exact_quantiles(projected, value, list(TIERS.values()))
-    rules = {tier: value >= start.upper for tier, start in zip(TIERS, starts)}
-    return projected.withColumn("value_segment", first_match(rules, BOTTOM_TIER))
+    starts = exact_quantiles(buyers, value, list(TIERS.values()))
+    return first_match({tier: value >= start.upper for tier, start in zip(TIERS, starts)}, BOTTOM_TIER)
 
 
 def tiered(history: DataFrame) -> DataFrame:
-    """The repeat buyers of a purchase history, with their twelve-month projection and tier."""
-    return with_tier(with_projection(repeat_buyers(history)))
+    """The `projected` buyers with their tier as ``value_segment``."""
+    buyers = projected(history)
+    return buyers.withColumn("value_segment", value_tier(buyers))
 
 
 def tier_summary(buyers: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.frames import conform
+from tillsight.operators.frames import conform, labelled, stack
+from tillsight.operators.joins import KeyList
+from tillsight.retail import customers, products
 from tillsight.schemas import FACT_TABLE
 from tillsight.sources.scratch import materialize
 from tillsight.sources.warehouse import Warehouse
@@ -16,15 +18,16 @@ from tillsight.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class InvoiceMerge:
-    """The effect of a batch whose lines replace all stored lines of the same invoices.
+    """The effect on a warehouse of a batch whose lines replace all stored lines of the same invoices.
 
-    `months` are the parts of the fact table that change, and `lines` is their whole new content. `changed`
-    holds the lines that come or go.
+    `months` are the parts of the fact table that change, and `lines` is their whole new content. `changes` has
+    the keys of the lines that come, with ``sign`` 1, and of those that go, with -1.
     """
 
+    before: Warehouse
     months: frozenset[str | None]
     lines: DataFrame
-    changed: DataFrame
+    changes: DataFrame
 
     @classmethod
     def of(cls, warehouse: Warehouse, batch: DataFrame) -> InvoiceMerge:
@@ -32,43 +35,57 @@ class InvoiceMerge:
 
         They are numbered on from the last stored line that stays, so merging them again gives the same ids.
         """
-        invoices = materialize(batch.select("invoice_no").distinct().withColumn("is_resent", F.lit(True)))
+        invoices, is_resent = KeyList.of(batch, "invoice_no"), F.col("is_resent")
         stored_months = (
-            warehouse.transactions.join(invoices, "invoice_no", "left")
+            invoices.mark(warehouse.transactions, "is_resent")
             .groupBy("year_month")
-            .agg(
-                F.count("is_resent").alias("resent"),
-                F.max(F.when(F.col("is_resent").isNull(), F.col("transaction_id"))).alias("last_kept"),
-            )
+            .agg(F.bool_or(is_resent), F.max(F.when(~is_resent, F.col("transaction_id"))))
             .collect()
         )
-        batch_months = batch.groupBy("year_month").agg(F.min("row_seq").alias("first_seq")).collect()
-
-        months = frozenset(row.year_month for row in [*batch_months, *filter(lambda row: row.resent, stored_months)])
-        last_kept = max((row.last_kept for row in stored_months if row.last_kept is not None), default=0)
-        first_seq = min((row.first_seq for row in batch_months), default=1)
-        added = conform(batch.withColumn("transaction_id", F.col("row_seq") - first_seq + last_kept + 1), FACT_TABLE)
-        affected = warehouse.lines_of_months(months)
+        batch_months = dict(batch.groupBy("year_month").agg(F.min("row_seq")).collect())
+
+        months = frozenset(batch_months) | {month for month, loses_lines, _ in stored_months if loses_lines}
+        last_kept = max((last_id for *_, last_id in stored_months if last_id is not None), default=0)
+        new_id = F.col("row_seq") - min(batch_months.values(), default=0) + last_kept + 1
+        added = conform(batch.withColumn("transaction_id", new_id), FACT_TABLE)
+        affected = invoices.mark(warehouse.lines_of_months(months), "is_resent")
+        changes = stack([labelled(added, sign=1), labelled(affected.where(is_resent), sign=-1)])
         return cls(
+            warehouse,
             months,
-            lines=added.unionByName(affected.join(invoices, "invoice_no", "left_anti")),
-            changed=added.unionByName(affected.join(invoices, "invoice_no", "left_semi")),
+            lines=stack([added, affected.where(~is_resent).drop("is_resent")]),
+            changes=materialize(changes.select("sign", "invoice_no", "customer_id", "stock_code")),
         )
 
-    def touched(self, key: str) -> DataFrame:
-        """The customers or products that gain or lose a line."""
-        return materialize(self.changed.select(key).distinct())
-
-
-def refreshed_dimension(
-    stored: DataFrame, facts: DataFrame, touched: DataFrame, roll_up: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Roll up the touched keys anew from the merged facts, and keep the stored rows of all others."""
-    key = touched.columns
-    return stored.join(touched, key, "left_anti").unionByName(roll_up(facts.join(touched, key, "left_semi")))
+    def _refreshed(
+        self, stored: DataFrame, key: str, orders: str, roll_up: Callable[[DataFrame], DataFrame], facts: DataFrame
+    ) -> DataFrame:
+        """A dimension whose touched rows are rolled up anew from the merged facts, while the others stay.
 
-
-def customer_changes(touched: DataFrame, earlier_customers: DataFrame) -> DataFrame:
-    """The ``status`` of each touched customer: ``new`` if the warehouse did not know them, else ``touched``."""
-    known = earlier_customers.select("customer_id", F.lit("touched").alias("status"))
-    return touched.join(known, "customer_id", "left").fillna({"status": "new"})
+        Invoices come and go whole, so the order count follows from the changes alone. That spares the one measure
+        which would shuffle the fact table; the others are summed up where the lines lie.
+        """
+        invoices = self.changes.select(key, "invoice_no", "sign").distinct()
+        gains = invoices.groupBy(key).agg(F.sum("sign").alias("gain"))
+        counts = gains.join(stored, key, "left").select(
+            key, (F.coalesce(orders, F.lit(0)) + F.col("gain")).alias(orders)
+        )
+        touched = KeyList.of(self.changes, key)
+        renewed = roll_up(touched.narrow_if_cheap(facts)).drop(orders).join(counts, key)
+        return stack([stored.join(touched.rows, key, "left_anti"), renewed])
+
+    def customer_dimension(self, merged_facts: DataFrame) -> DataFrame:
+        """The customers after the merge; one who is left without lines is gone."""
+        stored = self.before.customers
+        return self._refreshed(stored, "customer_id", "total_transactions", customers.dimension, merged_facts)
+
+    def product_dimension(self, merged_facts: DataFrame) -> DataFrame:
+        """The products after the merge."""
+        stored = self.before.products
+        return self._refreshed(stored, "stock_code", "num_transactions", products.dimension, merged_facts)
+
+    def customer_statuses(self) -> DataFrame:
+        """The customers who gain or lose a line, with ``status`` new if they were unknown, else touched."""
+        known = self.before.customers.select("customer_id", F.lit("touched").alias("status"))
+        touched = self.changes.select("customer_id").distinct()
+        return touched.join(known, "customer_id", "left").fillna({"status": "new"})

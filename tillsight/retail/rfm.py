@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillsight.functions.conditions import all_of, first_match, how_many
+from tillsight.functions.conditions import how_many
 from tillsight.functions.dates import elapsed_days, timestamp_literal
 from tillsight.functions.numbers import mean
 from tillsight.operators.frames import long_form
 from tillsight.operators.ordering import comes_after, rows_at_ranks
-from tillsight.operators.quantiles import SKETCH_ACCURACY
+from tillsight.operators.quantiles import SKETCH_ACCURACY, Number
 from tillsight.operators.ranking import percent_of_summary, rank_in_summary
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -43,7 +45,10 @@ SEGMENTS: Mapping[str, ScoreRanges] = {
 LAST_SEGMENT = "Lost"
 
 # An estimated border divides the customers that tie on it in steps of this many.
-_TIE_STEPS = 1_000
+_TIE_STEPS = 500
+
+# Sketches work in doubles, which cannot tell larger ids apart.
+_LARGEST_SKETCHED_ID = 2**53
 
 Borders = Mapping[str, Sequence[Row]]
 
@@ -79,29 +84,24 @@ def estimated_borders(metrics: DataFrame, quantiles: int = QUINTILES) -> Borders
     fractions = [step / quantiles for step in range(1, quantiles)]
     first = metrics.agg(
         F.count("*").alias("size"),
-        F.min("customer_id").alias("least_id"),
+        F.bool_and(F.col("customer_id").between(-_LARGEST_SKETCHED_ID, _LARGEST_SKETCHED_ID)).alias("fits"),
         *(F.percentile_approx(name, fractions, SKETCH_ACCURACY).alias(name) for name in MEASURES),
     ).first()
-    if not first.size:
-        return {}
+    if not first.fits:
+        return exact_borders(metrics, quantiles)
+
+    steps = F.lit(np.linspace(0, 1, _TIE_STEPS + 1))
+
+    def tie_at(measure: Column, value: Number) -> Column:
+        tied_ids = F.percentile_approx(F.when(measure == value, F.col("customer_id")), steps, SKETCH_ACCURACY)
+        return F.struct(F.count_if(measure < value), F.count_if(measure == value), tied_ids)
 
-    # Sketches work in doubles, which tell large ids apart only by their distance from the least.
-    id_offset = (F.col("customer_id").cast("decimal(20,0)") - first.least_id).cast("double")
-    steps = F.expr(f"array({', '.join(str(step / _TIE_STEPS) for step in range(_TIE_STEPS + 1))})")
     cuts = [(name, value, fraction) for name in MEASURES for value, fraction in zip(first[name], fractions)]
-    ties = [
-        F.struct(
-            F.count_if(F.col(name) < value),
-            F.count_if(F.col(name) == value),
-            F.percentile_approx(F.when(F.col(name) == value, id_offset), steps, SKETCH_ACCURACY),
-        )
-        for name, value, _ in cuts
-    ]
+    ties = metrics.agg(*(tie_at(F.col(name), value) for name, value, _ in cuts)).first()
     borders = {name: [] for name in MEASURES}
-    for (name, value, fraction), (below, tied, offsets) in zip(cuts, metrics.agg(*ties).first()):
-        share = min(1, max(0, (fraction * first.size - below) / tied)) if tied else 0
-        offset = offsets[round(share * _TIE_STEPS)] if tied else 0
-        borders[name].append(Row(value=value, tie=first.least_id + int(offset)))
+    for (name, value, fraction), (below, tied, ids) in zip(cuts, ties):
+        share = min(1, max(0, (fraction * first.size - below) / max(tied, 1)))
+        borders[name].append(Row(value=value, tie=ids[round(share * _TIE_STEPS)] if tied else 0))
     return borders
 
 
@@ -123,13 +123,21 @@ def with_scores(metrics: DataFrame, quantiles: int = QUINTILES, exact: bool = Tr
     return scored.withColumns({"rfm_score": digits, "total_score": sum(map(F.col, SCORES))})
 
 
+def _segment_of(scores: Sequence[int], segments: Mapping[str, ScoreRanges]) -> str:
+    for name, ranges in segments.items():
+        if all(low <= score <= high for score, (low, high) in zip(scores, ranges)):
+            return name
+    return LAST_SEGMENT
+
+
 def with_segment(scored: DataFrame, segments: Mapping[str, ScoreRanges] = SEGMENTS) -> DataFrame:
-    """Add ``segment``: the first whose ranges hold all three scores."""
-    rules = {
-        name: all_of(F.col(score).between(low, high) for score, (low, high) in zip(SCORES, ranges))
-        for name, ranges in segments.items()
-    }
-    return scored.withColumn("segment", first_match(rules, LAST_SEGMENT))
+    """Add ``segment``: the first whose ranges hold all three scores. Scores above 5 count as 5.
+
+    All 125 combinations are decided beforehand, so that a row needs one lookup instead of a chain of tests.
+    """
+    names = [_segment_of(scores, segments) for scores in product(range(1, QUINTILES + 1), repeat=3)]
+    r, f, m = (F.when(score > QUINTILES, QUINTILES).otherwise(score) - 1 for score in map(F.col, SCORES))
+    return scored.withColumn("segment", F.get(F.lit(np.array(names)), (r * QUINTILES + f) * QUINTILES + m))
 
 
 def segmented(history: DataFrame) -> DataFrame:

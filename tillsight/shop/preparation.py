@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions import parsing
 from tillsight.functions.conditions import all_present, first_broken
 from tillsight.functions.text import city_label
+from tillsight.operators.frames import with_costly_columns
 from tillsight.schemas import SHOP_HEADERS
 
 TEXT_COLUMNS = tuple(SHOP_HEADERS.values())
@@ -38,7 +39,7 @@ def dropped_rows(rows: DataFrame) -> DataFrame:
 def prepare_sales(rows: DataFrame) -> DataFrame:
     """Every line that is not among the `dropped_rows`, typed, with its value, time parts and city."""
     # A header's date does not parse, so header lines need no filter of their own.
-    typed = rows.drop("source_file").withColumns(_typed_columns()).dropna(subset=TEXT_COLUMNS)
+    typed = with_costly_columns(rows.drop("source_file"), _typed_columns()).dropna(subset=TEXT_COLUMNS)
     return typed.withColumns(
         {
             "sales": F.col("quantity_ordered") * F.col("price_each"),

@@ -16,7 +16,7 @@ LATIN_1 = "ISO-8859-1"
 # A file with quoted line breaks cannot be split, so its size bounds the task that reads it.
 ROWS_PER_FILE = 2_000_000
 
-_DIALECT = {"header": True, "escape": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,

@@ -17,12 +17,13 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.session import map_concurrently
+from tillsight.session import concurrently
 from tillsight.sources.csv_files import read_written_csv, write_csv
 from tillsight.sources.storage import StoragePath
 
@@ -88,15 +89,15 @@ class Draft:
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Add several Parquet tables at once."""
-        map_concurrently(self.folder.spark, lambda name: self.write_table(name, tables[name]), tables)
+        concurrently(self.folder.spark, *(partial(self.write_table, *table) for table in tables.items()))
 
-    def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
-        """Add CSV reports, for people and their spreadsheets."""
-
-        def write(name: str) -> None:
-            write_csv(reports[name], str(self._add(name, "csv", reports[name].schema)))
+    def write_report(self, report: str, rows: DataFrame) -> None:
+        """Add a CSV report, for people and their spreadsheets."""
+        write_csv(rows, str(self._add(report, "csv", rows.schema)))
 
-        map_concurrently(self.folder.spark, write, reports)
+    def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
+        """Add several CSV reports at once."""
+        concurrently(self.folder.spark, *(partial(self.write_report, *report) for report in reports.items()))
 
     def preview(self, **notes: Any) -> Version:
         """What has been written so far, for the writer to read before anyone else can."""

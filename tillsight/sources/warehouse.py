@@ -125,9 +125,9 @@ def write_facts(draft: Draft, lines: DataFrame) -> MonthsByVersion:
     filters let Parquet pass over the rest. The line's id ends the key, so even the largest customer is split.
     """
     facts = conform(lines.withColumns(calendar_columns(F.col("invoice_date"))), FACT_TABLE)
-    product_group = F.pmod(F.xxhash64("stock_code"), F.lit(PRODUCT_GROUPS))
-    clustering = ["year_month", product_group, "customer_id", "transaction_id"]
-    clustered = facts.repartitionByRange(*clustering).sortWithinPartitions(*clustering)
+    grouped = facts.withColumn("product_group", F.pmod(F.xxhash64("stock_code"), F.lit(PRODUCT_GROUPS)))
+    clustering = ["year_month", "product_group", "customer_id", "transaction_id"]
+    clustered = grouped.repartitionByRange(*clustering).sortWithinPartitions(*clustering).drop("product_group")
     draft.write_table(FACTS, clustered, partition_by=["year_month"], options=_BLOOM_FILTERS)
     months = [name.partition("=")[2] for name in (draft.path / FACTS).children("year_month=*")]
     return {draft.name: [None if month == _UNDATED_FOLDER else month for month in months]}

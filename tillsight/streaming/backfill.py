@@ -1,4 +1,4 @@
-"""Landing the rows of a stored table, unchanged, as files, so that a stream can start from its history."""
+"""Offering the rows of a stored table, unchanged, as arriving files, so that a stream can start from history."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillsight.schemas import SHOP_HEADERS
 from tillsight.sources.csv_files import write_csv
+from tillsight.sources.scratch import scratch_folder
+from tillsight.sources.storage import StoragePath
 from tillsight.streaming.files import Landing
 
 BATCHES = 3
@@ -19,14 +21,22 @@ def _in_batches(spark: SparkSession, folder: str, batches: int) -> Landing:
     return Landing(folder, files_per_batch=max(1, math.ceil(file_count / batches)))
 
 
-def land_table(rows: DataFrame, key: str, folder: str, batches: int = BATCHES) -> Landing:
-    """Write a table to a new folder as Parquet files, dealt by a hash of the key into batches of even size."""
-    rows.withColumn("part", F.pmod(F.xxhash64(key), F.lit(batches))).write.partitionBy("part").parquet(folder)
-    return _in_batches(rows.sparkSession, folder, batches)
+def table_as_landing(spark: SparkSession, table: str, batches: int = BATCHES) -> Landing:
+    """A Parquet table as a landing folder that is worked off in about that many batches.
+
+    The table is read in place, unless it has too few files or keeps columns in the names of subfolders.
+    """
+    rows = spark.read.parquet(table)
+    if len(rows.inputFiles()) >= batches and not StoragePath(spark, table).children("*=*"):
+        return _in_batches(spark, table, batches)
+    copy = scratch_folder(spark, "landing")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy)
+    return _in_batches(spark, copy, batches)
 
 
-def land_shop_files(rows: DataFrame, folder: str, batches: int = BATCHES) -> Landing:
-    """Write the shop's merged lines to a new folder as CSV again, a subfolder for each original file."""
+def shop_rows_as_landing(rows: DataFrame, batches: int = BATCHES) -> Landing:
+    """The shop's merged lines as CSV files again, with a subfolder for each original file."""
+    folder = scratch_folder(rows.sparkSession, "landing")
     headed = rows.select("source_file", *(F.col(name).alias(header) for header, name in SHOP_HEADERS.items()))
     write_csv(headed, folder, partition_by=["source_file"])
     return _in_batches(rows.sparkSession, folder, batches)

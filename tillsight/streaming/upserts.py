@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,21 @@ _STATE_ON_DISK = {
 }
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Spark's streaming deduplication does not combine before its shuffle, and would send every line of a huge
+    invoice to one task. So each task first thins its own rows.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+
+
 def aggregate_with_distinct(
     stream: DataFrame, keys: Sequence[str], distinct: Mapping[str, str], *aggregates: Column
 ) -> DataFrame:
@@ -36,7 +52,7 @@ def aggregate_with_distinct(
     row counts however late it comes.
     """
     values = {name: F.col(column).cast("string") for name, column in distinct.items()}
-    first_sightings = long_form(stream, values, keep=keys, names=("_counted", "_value")).dropDuplicates()
+    first_sightings = _first_sightings(long_form(stream, values, keep=keys, names=("_counted", "_value")))
     counts = (F.count_if(F.col("_counted") == name).alias(name) for name in distinct)
     return stack([stream, first_sightings]).groupBy(*keys).agg(*aggregates, *counts)
 
