@@ -8,8 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.datasets import write_edge_tables
-from tests.helpers import session_settings
-from tillsight.session import build_session
+from tillsight.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-COUNTRIES = ["Avalon", "avalon", "Avalon ", "Other", "Île d'Yeu", "St. `Kilda`", "日本", "😀", "\ufb01", "", *"BCDEFGH"]
+COUNTRIES = ["Avalon", "avalon", "Avalon ", "Other", "Île d'Yeu", "St. `Kilda`", "日本", "😀", "\ufb01", ""]
+COUNTRIES += list("BCDEFGH")
 DESCRIPTIONS = [None, "", " ", "MUG", "mug", "\u00a0MUG\t", '7" TRAY, RED', "A\r\nB\rC\nD", "C:\\", "#1", "x" * 300]
 LAST_PURCHASE = datetime(2011, 12, 20, 1, 0)
 

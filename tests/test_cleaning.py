@@ -1,10 +1,15 @@
 """The cleaning rules, one by one and as a job."""
 
+import math
+from datetime import datetime
+
 import pytest
 
 from tests.helpers import by_key, raw_lines, saved
 from tillsight.jobs import loading
+from tillsight.operators.frames import literal_rows
 from tillsight.retail import cleaning
+from tillsight.sources.inputs import as_raw_lines
 from tillsight.sources.versions import current_version
 
 
@@ -12,6 +17,16 @@ def kept(spark, lines: list[dict], column: str) -> list:
     return [row[column] for row in cleaning.clean_lines(raw_lines(spark, lines)).orderBy("row_seq").collect()]
 
 
+def test_an_export_with_file_headers_and_loose_types_is_normalised(spark):
+    export = literal_rows(
+        spark,
+        [(1, 42, "A", "MUG", "6.0", "2010-12-01 08:26:00", math.nan, 7.0, "Avalon")],
+        "row_seq int, InvoiceNo int, StockCode string, Description string, Quantity string, InvoiceDate string, "
+        "UnitPrice double, CustomerID double, Country string",
+    )
+    assert as_raw_lines(export).first() == (1, "42", "A", "MUG", 6, datetime(2010, 12, 1, 8, 26), None, 7, "Avalon")
+
+
 def test_only_a_capital_c_marks_a_cancellation(spark):
     lines = [{"invoice_no": invoice} for invoice in ("C1", "c2", "3", None)]
     assert kept(spark, lines, "invoice_no") == ["c2", "3", None]

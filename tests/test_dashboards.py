@@ -70,7 +70,8 @@ def garden_sales(spark):
         (datetime(2023, 3, 1), 1, 1, 99, 0),
         (datetime(2024, 2, 29), 2, 5, 20, None),
     ]
-    return literal_rows(spark, rows, "date_time timestamp_ntz, account_id int, quantity int, sales_usd int, cogs_usd int")
+    schema = "date_time timestamp_ntz, account_id int, quantity int, sales_usd int, cogs_usd int"
+    return literal_rows(spark, rows, schema)
 
 
 def test_a_leap_day_is_compared_up_to_the_end_of_february(garden_sales):

@@ -7,8 +7,9 @@ from statistics import NormalDist
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import evaluate, session_settings
+from tests.helpers import evaluate
 from tillsight.functions import conditions, dates, distributions, numbers, parsing, text
+from tillsight.session import session_settings
 
 
 def test_elapsed_days_counts_whole_periods_and_rounds_down(spark):

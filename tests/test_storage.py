@@ -8,8 +8,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import by_key, session_settings
+from tests.helpers import by_key
 from tillsight.operators.frames import literal_rows
+from tillsight.session import session_settings
 from tillsight.sources import csv_files, scratch, versions
 
 

@@ -95,5 +95,5 @@ def test_a_backfill_takes_several_batches_and_leaves_the_session_as_it_was(spark
 
     settings = spark.conf.getAll
     await_all(LiveDailyMetrics(spark, str(tmp_path)).start(landing))
-    assert len(list((tmp_path / "changes").glob("batch_id=*"))) == 3
+    assert len(list(tmp_path.glob("*/changes/batch_id=*"))) == 3
     assert spark.conf.getAll == settings

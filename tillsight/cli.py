@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -94,6 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillsight").setLevel(logging.INFO)
     job, shown_rows = arguments.pop("job"), arguments.pop("show")
     result = job(SparkSession.getActiveSession() or build_session(), **arguments)
     if isinstance(result, Version):

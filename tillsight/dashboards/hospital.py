@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.conditions import first_match
 from tillsight.functions.numbers import correlation, percent, ratio, total
-from tillsight.operators.frames import long_form
+from tillsight.operators.frames import long_form, with_blank_row
 
 WAIT_TARGET_MINUTES = 30
 AGE_BAND_STARTS = (0, 18, 35, 50, 65)
@@ -22,16 +22,18 @@ def age_band(age: Column, starts: Sequence[int] = AGE_BAND_STARTS) -> Column:
     return first_match(bands | {f"{starts[-1]}+": age >= starts[-1]})
 
 
-def _grouped(visits: DataFrame, labels: Mapping[str, Column], kind: str) -> GroupedData:
-    measures = ["wait_minutes", "surgery_minutes", "satisfaction"]
-    return long_form(visits, labels, keep=measures, names=(kind, "label")).groupBy(kind, "label")
+def _by_label(visits: DataFrame, labels: Mapping[str, Column], kind: str) -> DataFrame:
+    kept = ["patient_id", "wait_minutes", "surgery_minutes", "satisfaction"]
+    return long_form(visits, labels, keep=kept, names=(kind, "label"))
 
 
 def wait_report(visits: DataFrame, target_minutes: int = WAIT_TARGET_MINUTES) -> DataFrame:
     """Waits against the target and time in surgery, for the whole hospital and for each department."""
     wait, surgery = F.col("wait_minutes"), F.col("surgery_minutes")
-    return _grouped(visits, {"hospital": F.lit("all"), "department": F.col("department")}, "scope").agg(
-        F.count("*").alias("visits"),
+    entries = _by_label(visits, {"hospital": F.lit("all"), "department": F.col("department")}, "scope")
+    scopes = with_blank_row(entries, scope="hospital", label="all").groupBy("scope", "label")
+    return scopes.agg(
+        F.count("patient_id").alias("visits"),
         F.avg(wait).alias("avg_wait"),
         F.avg(surgery).alias("avg_surgery"),
         ratio(F.avg(wait), F.avg(surgery)).alias("wait_surgery_ratio"),
@@ -51,7 +53,8 @@ def satisfaction_report(visits: DataFrame, age_band_starts: Sequence[int] = AGE_
         "age_band": age_band(F.col("age"), age_band_starts),
     }
     wait, rating = F.col("wait_minutes"), F.col("satisfaction")
-    groups = _grouped(visits, labels, "dimension").agg(
+    entries = _by_label(visits, labels, "dimension")
+    groups = entries.groupBy("dimension", "label").agg(
         F.count("*").alias("visits"),
         F.count(rating).alias("rated"),
         F.avg(rating).alias("avg_satisfaction"),

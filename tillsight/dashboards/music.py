@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import ratio, total
-from tillsight.operators.frames import long_form
+from tillsight.operators.frames import long_form, with_blank_row
 from tillsight.operators.ranking import rank_in_summary
 
 
@@ -19,8 +19,9 @@ def store_report(lines: DataFrame) -> DataFrame:
         "city": F.concat("city", F.lit(" ("), "country", F.lit(")")),
     }
     valued = lines.withColumn("line_value", F.col("quantity") * F.col("unit_price"))
+    entries = long_form(valued, labels, keep=["customer_id", "quantity", "line_value"], names=("dimension", "label"))
     totals = (
-        long_form(valued, labels, keep=["customer_id", "quantity", "line_value"], names=("dimension", "label"))
+        with_blank_row(entries, dimension="all", label="all")
         .groupBy("dimension", "label")
         .agg(
             total("line_value").alias("revenue"),

@@ -23,12 +23,14 @@ class TimeLayout(NamedTuple):
     iso_template: str
 
 
-ISO_SECONDS = TimeLayout(r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)", "$1")
-COMPACT_SECONDS = TimeLayout(r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3 $4:$5:$6")
-MONTH_FIRST = TimeLayout(r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)", "$3-$1-$2 $4")
-MONTH_FIRST_PADDED = TimeLayout(r"(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)", "$3-$1-$2 $4")
+_YEAR = r"((?!0000)\d{4})"
+
+ISO_SECONDS = TimeLayout(rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d", "$0")
+COMPACT_SECONDS = TimeLayout(rf"{_YEAR}(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3 $4:$5:$6")
+MONTH_FIRST = TimeLayout(rf"(\d\d?)/(\d\d?)/{_YEAR} (\d\d?:\d\d)", "$3-$1-$2 $4")
+MONTH_FIRST_PADDED = TimeLayout(rf"(\d\d)/(\d\d)/{_YEAR} (\d\d:\d\d)", "$3-$1-$2 $4")
 MONTH_FIRST_SHORT_YEAR = TimeLayout(r"(\d\d)/(\d\d)/(\d\d) (\d\d:\d\d)", "20$3-$1-$2 $4")
-YEAR_ONLY = TimeLayout(r"(\d{4})", "$1-01-01")
+YEAR_ONLY = TimeLayout(_YEAR, "$1-01-01")
 
 
 def _is_exactly(text: Column, pattern: str) -> Column:

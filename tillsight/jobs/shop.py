@@ -13,11 +13,15 @@ MERGED = "merged"
 SALES = "sales"
 
 
-def prepare_shop_files(spark: SparkSession, files: str, output: str) -> Version:
-    """Merge the monthly files into one CSV table, and from that store the sales and the dropped lines."""
+def prepare_shop_files(spark: SparkSession, files: str, output: str, split_files: bool = False) -> Version:
+    """Merge the monthly files into one CSV table, and from that store the sales and the dropped lines.
+
+    Choose `split_files` for very large files in which no field holds a line break.
+    """
     draft = new_draft(spark, output)
-    draft.write_reports({MERGED: read_shop_rows(spark, files)})
+    draft.write_report(MERGED, read_shop_rows(spark, files, split_files))
     merged = draft.preview().read(MERGED)
     draft.write_table(SALES, prepare_sales(merged))
-    draft.write_reports({"missing_values": missing_values(merged.select(*TEXT_COLUMNS)), "dropped": dropped_rows(merged)})
+    gaps = missing_values(merged.select(*TEXT_COLUMNS))
+    draft.write_reports({"missing_values": gaps, "dropped": dropped_rows(merged)})
     return draft.publish()

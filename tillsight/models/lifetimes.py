@@ -57,7 +57,8 @@ def _fit_purchases(patterns: DataFrame) -> dict[str, float]:
     kinds = patterns.groupBy("repeat_purchases", "active_days", "observed_days").agg(F.count("*").alias("weight"))
     r, alpha, a, b = map(F.col, ("r", "alpha", "a", "b"))
     repeats, left = F.col("repeat_purchases"), _log_odds_of_having_left(r, alpha, a, b)
-    pace = log_gamma(r + repeats) - log_gamma(r) + r * F.log(alpha) - (r + repeats) * F.log(alpha + F.col("observed_days"))
+    exposure = alpha + F.col("observed_days")
+    pace = log_gamma(r + repeats) - log_gamma(r) + r * F.log(alpha) - (r + repeats) * F.log(exposure)
     staying = log_gamma(b + repeats) - log_gamma(b) + log_gamma(a + b) - log_gamma(a + b + repeats)
     either_fate = F.greatest(left, F.lit(0.0)) + F.log1p(F.exp(-F.abs(left)))
     start = {"r": 1.0, "alpha": 60.0, "a": 1.0, "b": 5.0}
@@ -120,7 +121,8 @@ class LifetimeModel:
         @F.pandas_udf("double")
         def weighted_sum(shape: pd.Series, rate: pd.Series, stay: pd.Series) -> pd.Series:
             posterior = (shape.to_numpy(), rate.to_numpy(), leave, stay.to_numpy())
-            return pd.Series(sum(weight * expected_purchases(*posterior, days) for days, weight in weight_by_days.items()))
+            terms = (weight * expected_purchases(*posterior, days) for days, weight in weight_by_days.items())
+            return pd.Series(sum(terms))
 
         repeats = F.col("repeat_purchases")
         return weighted_sum(self.r + repeats, self.alpha + F.col("observed_days"), self.b + repeats)

@@ -41,6 +41,11 @@ def labelled(frame: DataFrame, **labels: Any) -> DataFrame:
     return frame.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
 
 
+def with_blank_row(frame: DataFrame, **labels: str) -> DataFrame:
+    """Add a row that is null but for the labels, so that a group is listed even if it has no rows."""
+    return stack([frame, labelled(frame.sparkSession.range(1, numPartitions=1), **labels).select(*labels)])
+
+
 def long_form(
     frame: DataFrame,
     series: Mapping[str, Column],

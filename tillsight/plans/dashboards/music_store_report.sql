@@ -3,7 +3,8 @@ WITH totals AS (
            coalesce(sum(quantity), 0)::BIGINT AS units, count(DISTINCT customer_id) AS customers
     FROM (SELECT unnest(['all', 'country', 'genre', 'city']) AS dimension,
                  unnest(['all', country, genre, city || ' (' || country || ')']) AS label, *
-          FROM music_lines)
+          FROM music_lines
+          UNION ALL BY NAME SELECT 'all' AS dimension, 'all' AS label)
     WHERE label IS NOT NULL GROUP BY ALL
 )
 SELECT *, revenue / nullif(units, 0) AS revenue_per_unit, revenue / nullif(customers, 0) AS revenue_per_customer,

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.parsing import parse_integer
 from tillsight.operators.ordering import with_row_sequence
-from tillsight.schemas import RAW_LINES, SHOP_HEADERS, SPEND_HEADERS
+from tillsight.schemas import RAW_LINES, RETAIL_HEADERS, SHOP_HEADERS, SPEND_HEADERS
 from tillsight.sources.csv_files import headed_columns, read_csv, with_file_order
 from tillsight.sources.versions import current_version
 from tillsight.sources.warehouse import Warehouse
@@ -43,13 +44,24 @@ def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if _is_parquet(path) else Warehouse.open(spark, path).transactions
 
 
+def as_raw_lines(export: DataFrame) -> DataFrame:
+    """Give an export that has a ``row_seq`` the declared names and types; what does not fit, NaN too, is null.
+
+    Its columns may bear the files' own headers, and ids and quantities may be floats or text such as ``123.0``.
+    """
+    export = export.withColumnsRenamed(RETAIL_HEADERS)
+    texts = {name for name, data_type in export.dtypes if data_type == "string"}
+    whole_numbers = {name: parse_integer(F.col(name)) for name in ("quantity", "customer_id") if name in texts}
+    declared = (F.col(field.name).try_cast(field.dataType) for field in RAW_LINES)
+    return export.withColumns(whole_numbers).select(*declared)
+
+
 def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines, from a table or from the output folder of the file ingest."""
     if _is_parquet(path):
-        return spark.read.parquet(path)
+        return as_raw_lines(spark.read.parquet(path))
     records = current_version(spark, path).read(RECORDS)
-    numbered = with_row_sequence(records, parts=["file_name", "file_id", "sheet_no"], position="record_no")
-    return numbered.select(*(F.col(field.name).try_cast(field.dataType) for field in RAW_LINES))
+    return as_raw_lines(with_row_sequence(records, parts=["file_name", "file_id", "sheet_no"], position="record_no"))
 
 
 def read_house_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -69,11 +81,14 @@ def read_dropped_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     )
 
 
-def read_shop_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the shop's monthly files as text, from a table or from a folder of the CSV files."""
+def read_shop_rows(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
+    """The lines of the shop's monthly files as text, from a table or from a folder of the CSV files.
+
+    `split_files` lets many tasks share a large file, which is right only if no field holds a line break.
+    """
     if _is_parquet(path):
         return spark.read.parquet(path)
-    rows = with_file_order(read_csv(spark, path, SHOP_FILE_SCHEMA, enforceSchema=False))
+    rows = with_file_order(read_csv(spark, path, SHOP_FILE_SCHEMA, enforceSchema=False, multiLine=not split_files))
     return rows.select("row_seq", "source_file", *headed_columns(SHOP_HEADERS))
 
 

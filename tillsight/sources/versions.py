@@ -14,6 +14,7 @@ of the storage. A folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -27,6 +28,8 @@ from tillsight.session import concurrently
 from tillsight.sources.csv_files import read_written_csv, write_csv
 from tillsight.sources.storage import StoragePath
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED.json"
 _VERSION_NAME = re.compile(r"v\d{6}")
 
@@ -106,6 +109,7 @@ class Draft:
     def publish(self, **notes: Any) -> Version:
         """Make this the folder's current version."""
         (self.path / _MARKER).create_text(json.dumps({"tables": self.tables, "notes": notes}))
+        log.info("Published %s with %s", self.path, ", ".join(sorted(self.tables)))
         return self.preview(**notes)
 
 

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import total
 from tillsight.schemas import SHOP_HEADERS
 from tillsight.sources.csv_files import write_csv
 from tillsight.sources.scratch import scratch_folder
@@ -14,11 +15,15 @@ from tillsight.sources.storage import StoragePath
 from tillsight.streaming.files import Landing
 
 BATCHES = 3
+INPUT_BYTES_PER_STATE_PARTITION = 2**31
 
 
 def _in_batches(spark: SparkSession, folder: str, batches: int) -> Landing:
-    file_count = len(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).inputFiles())
-    return Landing(folder, files_per_batch=max(1, math.ceil(file_count / batches)))
+    """Size the batches by the number of files, and the state by their bytes, but use every core."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    file_count, size = files.agg(F.count("*"), total("length")).first()
+    partitions = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION)
+    return Landing(folder, files_per_batch=max(1, math.ceil(file_count / batches)), state_partitions=partitions)
 
 
 def table_as_landing(spark: SparkSession, table: str, batches: int = BATCHES) -> Landing:

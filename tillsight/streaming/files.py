@@ -19,11 +19,15 @@ class Landing:
 
     With an `interval` such as ``"1 minute"``, a stream keeps running and looks for new files that often. Without
     one it works off what is there and stops, which suits a scheduler. Either way it resumes where it left off.
+
+    `state_partitions` is the number of tasks that share an aggregation's state, by default the session's shuffle
+    partitions. Spark fixes it when the stream first starts.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession, schema: StructType | str) -> DataStreamReader:
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)

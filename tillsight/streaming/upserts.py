@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillsight.operators.frames import long_form, stack
+from tillsight.session import session_settings
 from tillsight.sources.storage import StoragePath
-from tillsight.sources.versions import current_version, find_version, new_draft
+from tillsight.sources.versions import Draft, Version, current_version, find_version, new_draft
 from tillsight.streaming.files import Landing
 
-_ROWS = "rows"
+_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+# State grows with the invoices seen, so it is kept off the heap unless the session has chosen otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,64 +59,52 @@ def aggregate_with_distinct(
     return stack([stream, first_sightings]).groupBy(*keys).agg(*aggregates, *counts)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep their state in RocksDB, off the heap, unless the session has chosen."""
-    unset = [setting for setting in _STATE_ON_DISK if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_ON_DISK[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A Parquet table with one row per key, at a cost per batch that follows the batch and not the table.
 
     A batch appends the new rows of the keys it changed, and readers take each key's latest row. A batch that is
     repeated after a stop appends the same rows again, which changes nothing. Every `snapshot_every` batches the
-    table is written out whole, so that readers can skip all changes up to there.
+    table is written out whole as a new version, which starts with no changes.
     """
 
     folder: StoragePath
     keys: Sequence[str]
     snapshot_every: int = 50
 
-    @property
-    def _snapshots(self) -> str:
-        return str(self.folder / "snapshots")
+    def _current(self) -> Version:
+        return current_version(self.folder.spark, str(self.folder))
+
+    def _publish(self, snapshot: Draft, schema: StructType) -> None:
+        snapshot.create_table(_CHANGES, StructType([*schema, StructField("batch_id", LongType())]))
+        snapshot.publish()
 
     def start(self, aggregated: DataFrame, landing: Landing) -> StreamingQuery:
         """Create the table if it is absent, and upsert the aggregation's changed rows after each batch."""
         spark = self.folder.spark
-        if find_version(spark, self._snapshots) is None:
-            (self.folder / "changes").make_folder()
-            draft = new_draft(spark, self._snapshots)
-            draft.create_table(_ROWS, aggregated.schema)
-            draft.publish(through_batch=-1)
+        if find_version(spark, str(self.folder)) is None:
+            empty = new_draft(spark, str(self.folder))
+            empty.create_table(_SNAPSHOT, aggregated.schema)
+            self._publish(empty, aggregated.schema)
+
+        settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+        if landing.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(landing.state_partitions)
         writer = aggregated.writeStream.outputMode("update").foreachBatch(self.upsert)
-        with _state_on_disk(spark):
+        with session_settings(spark, settings):
             return landing.paced(writer).start(checkpointLocation=str(self.folder / "checkpoint"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("append").parquet(str(self.folder / "changes" / f"batch_id={batch_id}"))
+        """Store the changed rows of one batch."""
+        rows.write.mode("append").parquet(str(self._current().path / _CHANGES / f"batch_id={batch_id}"))
         if (batch_id + 1) % self.snapshot_every == 0:
-            draft = new_draft(self.folder.spark, self._snapshots)
-            draft.write_table(_ROWS, self.read())
-            draft.publish(through_batch=batch_id)
+            snapshot = new_draft(self.folder.spark, str(self.folder))
+            snapshot.write_table(_SNAPSHOT, self.read())
+            self._publish(snapshot, rows.schema)
 
     def read(self) -> DataFrame:
-        snapshot = current_version(self.folder.spark, self._snapshots)
-        rows, through_batch = snapshot.read(_ROWS), snapshot.notes["through_batch"]
-        schema = StructType([*rows.schema, StructField("batch_id", LongType())])
-        changes = self.folder.spark.read.schema(schema).parquet(str(self.folder / "changes"))
+        """The latest row of every key."""
+        version = self._current()
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("batch_id"))
-        return (
-            stack([rows, changes.where(F.col("batch_id") > through_batch)])
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .select(*rows.columns)
-        )
+        entries = stack([version.read(_SNAPSHOT), version.read(_CHANGES)])
+        return entries.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", "batch_id")
