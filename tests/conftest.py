@@ -13,7 +13,13 @@ from tillsight.session import build_session, session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Short queries spend their time compiling, so compile cheaply and keep the results.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

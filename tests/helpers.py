@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -112,6 +110,5 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables, by a plan that scales."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,13 +10,22 @@ from tillsight.plans.catalogue import named_queries
 from tillsight.plans.reference_sql import reference_sql, sql_files
 
 QUERIES = named_queries()
+AREA_OF = {name: path.parent.name for name, path in sql_files().items() if name in QUERIES}
 
 # Joins without keys, Python called row by row, and percentiles that gather all values in one task.
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|partial_percentile\(")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
-def test_query_matches_its_sql(spark, any_data, name):
-    result = QUERIES[name](spark, any_data)
-    assert not UNSCALABLE.search(physical_plan(result))
-    assert_matches_sql(result, any_data, reference_sql(name))
+@pytest.mark.parametrize("area", sorted(set(AREA_OF.values())))
+def test_queries_match_their_sql(spark, any_data, area, subtests):
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, any_data)
+        assert not UNSCALABLE.search(physical_plan(result))
+        assert_matches_sql(result, any_data, reference_sql(name))
+
+    # On tables this small a query keeps only one core busy, so several run at once.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        checks = {name: pool.submit(check, name) for name in AREA_OF if AREA_OF[name] == area}
+    for name, outcome in checks.items():
+        with subtests.test(name):
+            outcome.result()

@@ -34,7 +34,8 @@ def _fragments(lines: DataFrame, items_per_block: int) -> DataFrame:
     """Per basket and block: its items there, their line counts, and all blocks that the basket touches."""
     item_count = lines.agg(F.approx_count_distinct("item")).first()[0]
     block = F.pmod(F.xxhash64("item"), F.lit(max(1, math.ceil(item_count / items_per_block))))
-    entries = lines.groupBy("basket", "item").agg(F.count("*").alias("lines"))
+    # Once repeats are counted, no basket is longer than the assortment, and one shuffle serves both steps below.
+    entries = lines.groupBy("basket", "item").agg(F.count("*").alias("lines")).repartition("basket")
     fragments = entries.groupBy("basket", block.alias("block")).agg(
         F.collect_list(F.struct("item", "lines")).alias("entries")
     )
