@@ -1,5 +1,6 @@
 """Ranks, running totals and quantiles over several key ranges, against sorting in Python."""
 
+import math
 import random
 from decimal import Decimal
 from fractions import Fraction
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import by_key
-from tillsight.operators import ordering, ranking
+from tillsight.operators import ordering, ranking, selection
 from tillsight.operators.frames import literal_rows
 from tillsight.operators.quantiles import exact_quantiles
 
@@ -31,6 +32,11 @@ def skewed(spark, skewed_rows):
     return literal_rows(spark, skewed_rows, "id int, x int").repartition(5)
 
 
+@pytest.fixture(params=[selection.ROWS_PER_TASK, 0], ids=["bands fit a task", "bands are cut again"])
+def any_band_size(request, monkeypatch):
+    monkeypatch.setattr(selection, "ROWS_PER_TASK", request.param)
+
+
 def test_global_rank(skewed, skewed_rows):
     ranked = ordering.with_global_rank(skewed, [F.desc("x"), "id"])
     in_order = sorted(skewed_rows, key=lambda row: (-row[1], row[0]))
@@ -51,23 +57,33 @@ def test_row_sequence_runs_through_the_parts_in_order(spark):
     assert numbered == {1: 100, 2: 101, 3: 7, 4: 8, 5: 0}
 
 
-def test_rows_at_ranks_honours_weights_and_ignores_ranks_outside_a_series(spark):
+def test_rows_at_ranks_honours_weights_and_ignores_ranks_outside_a_series(spark, any_band_size):
     rows = [("a", 10, 1), ("a", 20, 5), ("a", 30, 1), ("b", 7, 2)]
     weighted = literal_rows(spark, rows, "series string, value int, weight int")
-    found = ordering.rows_at_ranks(weighted, ["value"], lambda size: [0, 1, 2, 6, size, size + 1])
+    found = selection.rows_at_ranks(weighted, ["value"], lambda size: [0, 1, 2, 6, size, size + 1])
     values = {name: {rank: row.value for rank, row in ranked.at.items()} for name, ranked in found.items()}
     assert values == {"a": {1: 10, 2: 20, 6: 20, 7: 30}, "b": {1: 7, 2: 7}}
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.one_of(st.just(1.5), st.floats(-1e6, 1e6, width=32)), min_size=1, max_size=80))
-def test_exact_quantiles_match_numpy(spark, values):
+def test_exact_quantiles_match_numpy(spark, any_band_size, values):
     fractions = [0, 0.2, 0.5, 0.95, 1]
-    frame = literal_rows(spark, ([value] for value in [*values, None]), "x double")
+    frame = literal_rows(spark, ([value] for value in [*values, None, math.nan]), "x double")
     quantiles = [float(quantile) for quantile in exact_quantiles(frame, F.col("x"), fractions)]
     assert quantiles == pytest.approx(np.quantile(values, fractions), abs=1e-6)
 
 
+def test_quantiles_of_integers_that_doubles_cannot_tell_apart(spark, any_band_size):
+    quantiles = exact_quantiles(spark.range(2**62, 2**62 + 101), F.col("id"), [0.1, 0.5, 0.99])
+    assert [quantile.exact - 2**62 for quantile in quantiles] == [10, 50, 99]
+
+
+def test_quantiles_just_either_side_of_zero(spark, any_band_size):
+    frame = literal_rows(spark, ([value] for value in (1e-9, -0.0, -2e-9, 0.0, -1e-9)), "x double")
+    assert [float(quantile) for quantile in exact_quantiles(frame, F.col("x"), [0.25, 0.5, 1])] == [-1e-9, 0, 1e-9]
+
+
 def test_quantiles_of_money_are_exact(spark):
     frame = literal_rows(spark, [[Decimal("0.10")], [Decimal("0.21")]], "x decimal(12,2)")
     (quartile,) = exact_quantiles(frame, F.col("x"), [0.25])
@@ -79,7 +95,7 @@ def test_no_values_give_no_quantiles(spark):
 
 
 @pytest.mark.parametrize("fraction", [0.001, 0.2, 0.6, 1])
-def test_top_fraction_has_the_exact_size_even_through_a_tie(skewed, skewed_rows, fraction):
+def test_top_fraction_has_the_exact_size_even_through_a_tie(skewed, skewed_rows, any_band_size, fraction):
     members = skewed.where(ranking.in_top_fraction(skewed, "x", "id", fraction))
     best_first = sorted(skewed_rows, key=lambda row: (-row[1], row[0]))
     assert by_key(members, "id", "x") == dict(best_first[: int(501 * fraction)])

@@ -82,6 +82,7 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], job: Callab
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser("tillsight", description="Customer and sales analytics on Apache Spark.")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -94,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command, and print the paths that it published or the rows that it returned."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillsight").setLevel(logging.INFO)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.conditions import any_of
-from tillsight.operators.ordering import comes_after, rows_at_ranks
+from tillsight.operators.selection import comes_after, rows_at_ranks
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
 TEST_SHARE = 0.3
@@ -47,8 +47,10 @@ def with_stratified_split(
 
 
 def training_rows(frame: DataFrame) -> DataFrame:
+    """The rows that a model may learn from."""
     return frame.where(F.col(SPLIT) == TRAIN)
 
 
 def held_out_rows(frame: DataFrame) -> DataFrame:
+    """The rows that a model is tested on."""
     return frame.where(F.col(SPLIT) == TEST)

@@ -2,36 +2,24 @@
 
 The rows are cut into consecutive key ranges, one per shuffle partition. Each range is worked on alone and
 then shifted by the subtotals of the ranges before it. Those subtotals, a row or so per partition, are all
-that is ever broadcast or collected. Rows with equal keys share a range, so the ordering columns should end
-in a unique key.
+that is ever broadcast. Rows with equal keys share a range, so the ordering columns should end in a unique key.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillsight.functions.conditions import any_of
 from tillsight.sources.scratch import materialize
 
-_RANGE = "_key_range"
+KEY_RANGE = "_key_range"
 
 
-@dataclass(frozen=True)
-class RankedRows:
-    """The size of a series, and the rows found at the ranks that were asked for."""
-
-    size: int
-    at: Mapping[int, Row]
-
-
-def _in_key_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Range borders come from a sample, so the cut is stored before it is read twice.
-    return materialize(frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+def in_key_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number the rows by key range. The borders come from a sample, so the cut is stored to keep it fixed."""
+    return materialize(frame.repartitionByRange(*order).withColumn(KEY_RANGE, F.spark_partition_id()))
 
 
 def up_to_current_row(window: WindowSpec) -> WindowSpec:
@@ -40,37 +28,37 @@ def up_to_current_row(window: WindowSpec) -> WindowSpec:
 
 
 def _before_range(subtotal: str) -> Column:
-    return F.sum(subtotal).over(up_to_current_row(Window.orderBy(_RANGE))) - F.col(subtotal)
+    return F.sum(subtotal).over(up_to_current_row(Window.orderBy(KEY_RANGE))) - F.col(subtotal)
 
 
 def with_global_rank(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank_no``, from 1 in the given order, and ``rank_count``, the number of rows. One shuffle."""
     in_order = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = materialize(
-        in_order.withColumns({_RANGE: F.spark_partition_id(), "rank_no": F.monotonically_increasing_id()})
+        in_order.withColumns({KEY_RANGE: F.spark_partition_id(), "rank_no": F.monotonically_increasing_id()})
     )
-    sizes = ranged.groupBy(_RANGE).agg(F.count("*").alias("size"), F.min("rank_no").alias("first"))
+    sizes = ranged.groupBy(KEY_RANGE).agg(F.count("*").alias("size"), F.min("rank_no").alias("first"))
     shifts = sizes.select(
-        _RANGE,
+        KEY_RANGE,
         (_before_range("size") + 1 - F.col("first")).alias("_shift"),
         F.sum("size").over(Window.partitionBy()).alias("rank_count"),
     )
-    shifted = ranged.join(F.broadcast(shifts), _RANGE)
-    return shifted.withColumn("rank_no", F.col("rank_no") + F.col("_shift")).drop(_RANGE, "_shift")
+    shifted = ranged.join(F.broadcast(shifts), KEY_RANGE)
+    return shifted.withColumn("rank_no", F.col("rank_no") + F.col("_shift")).drop(KEY_RANGE, "_shift")
 
 
 def with_running_totals(frame: DataFrame, order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
     """For each non-null column x add ``running_x``, its sum up to and including the row, and ``total_x``."""
-    ranged = _in_key_ranges(frame, order)
-    subtotals = ranged.groupBy(_RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
+    ranged = in_key_ranges(frame, order)
+    subtotals = ranged.groupBy(KEY_RANGE).agg(*(F.sum(name).alias(name) for name in amounts))
     carried = subtotals.select(
-        _RANGE,
+        KEY_RANGE,
         *(_before_range(name).alias(f"running_{name}") for name in amounts),
         *(F.sum(name).over(Window.partitionBy()).alias(f"total_{name}") for name in amounts),
     )
-    within_range = up_to_current_row(Window.partitionBy(_RANGE).orderBy(*order))
+    within_range = up_to_current_row(Window.partitionBy(KEY_RANGE).orderBy(*order))
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(within_range) for name in amounts}
-    return ranged.join(F.broadcast(carried), _RANGE).withColumns(running).drop(_RANGE)
+    return ranged.join(F.broadcast(carried), KEY_RANGE).withColumns(running).drop(KEY_RANGE)
 
 
 def with_row_sequence(frame: DataFrame, parts: Sequence[str], position: str) -> DataFrame:
@@ -83,47 +71,3 @@ def with_row_sequence(frame: DataFrame, parts: Sequence[str], position: str) ->
         *parts, (F.col("running_size") - F.col("last")).alias("row_seq")
     )
     return frame.join(shifts, list(parts)).withColumn("row_seq", F.col("row_seq") + F.col(position))
-
-
-def rows_at_ranks(
-    weighted: DataFrame, order: Sequence[str], ranks_for: Callable[[int], Iterable[int]]
-) -> dict[str, RankedRows]:
-    """Fetch the rows at a few exact ranks of each series, sorting only the ranges that hold them.
-
-    `weighted` has a ``series`` column with a handful of values, the ordering columns, and ``weight``, the
-    number of ranks that a row takes up. `ranks_for` turns the size of a series into the wanted ranks, from 1.
-    Empty series and ranks outside a series are left out of the result.
-    """
-    ranged = _in_key_ranges(weighted.select("series", *order, "weight"), ["series", *order])
-    subtotals = ranged.groupBy(_RANGE, "series").agg(F.sum("weight")).collect()
-
-    sizes, spans = Counter(), []
-    for key_range, series, weight in sorted(subtotals):
-        spans.append((key_range, series, sizes[series], sizes[series] + weight))
-        sizes[series] += weight
-
-    offsets, searched, hits = {}, [], []
-    for key_range, series, before, through in spans:
-        places = {rank - before for rank in ranks_for(sizes[series]) if before < rank <= through}
-        if places:
-            offsets[key_range, series] = before, places
-            searched.append((F.col(_RANGE) == key_range) & (F.col("series") == series))
-            covered = (F.lit(place).between(F.col("_first"), F.col("_last")) for place in places)
-            hits.append(searched[-1] & any_of(covered))
-
-    within_range = up_to_current_row(Window.partitionBy(_RANGE, "series").orderBy(*order))
-    placed = (
-        ranged.where(any_of(searched))
-        .withColumn("_last", F.sum("weight").over(within_range))
-        .withColumn("_first", F.col("_last") - F.col("weight") + 1)
-    )
-    found = defaultdict(dict)
-    for row in placed.where(any_of(hits)).collect():
-        before, places = offsets[row[_RANGE], row.series]
-        found[row.series] |= {before + place: row for place in places if row["_first"] <= place <= row["_last"]}
-    return {series: RankedRows(size, found[series]) for series, size in sizes.items()}
-
-
-def comes_after(value: Column, tie: Column, border: Row) -> Column:
-    """True for rows that sort behind a border, given as a row with the fields ``value`` and ``tie``."""
-    return (value > border.value) | ((value == border.value) & (tie > border.tie))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.conditions import any_of
 from tillsight.functions.numbers import correlation, is_finite, percent, ratio
 from tillsight.operators.frames import literal_rows
-from tillsight.operators.quantiles import quantiles_of_counts, series_counts
+from tillsight.operators.quantiles import series_counts, series_quantiles
 from tillsight.operators.ranking import leader
 from tillsight.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def describe_counts(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact percentiles of each measure in `numeric_counts`."""
     counts = materialize(counts)
     labels = [f"p{percent}" for percent in DESCRIBED_PERCENTS]
-    found = quantiles_of_counts(counts, [percent / 100 for percent in DESCRIBED_PERCENTS])
+    found = series_quantiles(counts, [percent / 100 for percent in DESCRIBED_PERCENTS])
     quantiles = literal_rows(
         counts.sparkSession,
         ((name, *(map(float, found[name]) if name in found else [None] * len(labels))) for name in measures),

@@ -1,7 +1,7 @@
 """Quantiles of several measures at once, exact or estimated.
 
-Spark's own ``percentile`` gathers every distinct value in one task. Here repeated values are counted first,
-and the neighbours of each quantile are then found by a distributed selection.
+Spark's own ``percentile`` gathers every distinct value in one task. Here the neighbours of each quantile
+are found by a distributed `selection`, which reads the frame twice.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.frames import long_form
-from tillsight.operators.ordering import RankedRows, rows_at_ranks
+from tillsight.operators.selection import RankedRows, rows_at_ranks
 
 Number = int | float | Decimal
 
@@ -44,15 +44,18 @@ class Quantile:
         return float(self.exact)
 
 
+def weighted_series(frame: DataFrame, series: Mapping[str, Column], weight: Column | None = None) -> DataFrame:
+    """Rows of ``series``, ``value`` and ``weight``, the number of values a row stands for; nulls are skipped."""
+    return long_form(frame.withColumn("weight", F.lit(1) if weight is None else weight), series, keep=["weight"])
+
+
 def series_counts(frame: DataFrame, series: Mapping[str, Column], weight: Column | None = None) -> DataFrame:
-    """The distribution of each series as rows of ``series``, ``value`` and ``weight``; nulls are skipped."""
-    weighted = frame.withColumn("weight", F.lit(1) if weight is None else weight)
-    values = long_form(weighted, series, keep=["weight"])
-    return values.groupBy("series", "value").agg(F.sum("weight").alias("weight"))
+    """`weighted_series` with one row per distinct value."""
+    return weighted_series(frame, series, weight).groupBy("series", "value").agg(F.sum("weight").alias("weight"))
 
 
-def quantiles_of_counts(counts: DataFrame, fractions: Sequence[float]) -> dict[str, list[Quantile]]:
-    """Exact, linearly interpolated quantiles of each series of `series_counts` that has values."""
+def series_quantiles(weighted: DataFrame, fractions: Sequence[float]) -> dict[str, list[Quantile]]:
+    """Exact, linearly interpolated quantiles of each of the `weighted_series` that has values."""
 
     def positions(size: int) -> list[Fraction]:
         return [Fraction(str(fraction)) * (size - 1) + 1 for fraction in fractions]
@@ -63,18 +66,20 @@ def quantiles_of_counts(counts: DataFrame, fractions: Sequence[float]) -> dict[s
     def quantile(rows: RankedRows, position: Fraction) -> Quantile:
         return Quantile(rows.at[math.floor(position)].value, rows.at[math.ceil(position)].value, position % 1)
 
-    found = rows_at_ranks(counts, ["value"], neighbours)
+    found = rows_at_ranks(weighted, ["value"], neighbours)
     return {name: [quantile(rows, at) for at in positions(rows.size)] for name, rows in found.items()}
 
 
-def exact_quantiles(frame: DataFrame, value: Column, fractions: Sequence[float]) -> list[Quantile]:
+def exact_quantiles(
+    frame: DataFrame, value: Column, fractions: Sequence[float], weight: Column | None = None
+) -> list[Quantile]:
     """Exact quantiles of one expression; an empty list if it has no values."""
-    return quantiles_of_counts(series_counts(frame, {"only": value}), fractions).get("only", [])
+    return series_quantiles(weighted_series(frame, {"only": value}, weight), fractions).get("only", [])
 
 
-def exact_median(frame: DataFrame, value: Column) -> Column:
+def exact_median(frame: DataFrame, value: Column, weight: Column | None = None) -> Column:
     """The exact median of an expression, as a constant; null if it has no values."""
-    middle = exact_quantiles(frame, value, [0.5])
+    middle = exact_quantiles(frame, value, [0.5], weight)
     return F.lit(float(middle[0]) if middle else None).cast("double")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import percent
 from tillsight.operators.frames import labelled
-from tillsight.operators.ordering import comes_after, rows_at_ranks
+from tillsight.operators.selection import comes_after, rows_at_ranks
 
 Order = Sequence[Column | str]
 

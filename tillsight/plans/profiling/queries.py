@@ -11,9 +11,8 @@ from tillsight.operators.frames import labelled, stack
 from tillsight.operators.histograms import histograms_with_median
 from tillsight.operators.quantiles import estimated_percentiles
 from tillsight.retail import customers, lifetime_value, rfm
-from tillsight.retail.rollups import customer_rollup, purchase_history
+from tillsight.retail.rollups import customer_rollup, line_values, purchase_history
 from tillsight.sources.inputs import RAW_EXPORT, TRANSACTIONS, read_table, read_transactions
-from tillsight.sources.scratch import materialize
 
 PROFILED_TABLES = (TRANSACTIONS, RAW_EXPORT, "shop_order_rows", "member_spend")
 LINE_MEASURES = ("quantity", "unit_price", "total_price")
@@ -54,7 +53,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of line values on a plain and a logarithmic scale."""
-    values = materialize(read_transactions(spark, data_dir).groupBy("total_price").count())
+    values = line_values(read_transactions(spark, data_dir))
     scales = {"linear": F.col("total_price"), "log": log_scale(F.col("total_price"))}
     bins = histograms_with_median(values, scales, HISTOGRAM_BINS, weight=F.col("count"))
     return bins.withColumnsRenamed({"series": "scale", "value_count": "line_count"})

@@ -18,9 +18,9 @@ from tillsight.functions.conditions import how_many
 from tillsight.functions.dates import elapsed_days, timestamp_literal
 from tillsight.functions.numbers import mean
 from tillsight.operators.frames import long_form
-from tillsight.operators.ordering import comes_after, rows_at_ranks
 from tillsight.operators.quantiles import SKETCH_ACCURACY, Number
 from tillsight.operators.ranking import percent_of_summary, rank_in_summary
+from tillsight.operators.selection import comes_after, rows_at_ranks
 
 MEASURES = ("recency", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score")

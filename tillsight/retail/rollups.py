@@ -75,6 +75,11 @@ def product_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_values(lines: DataFrame) -> DataFrame:
+    """Each distinct ``total_price`` with its ``count``, computed once: all that a distribution of them needs."""
+    return materialize(lines.groupBy("total_price").count())
+
+
 def purchase_history(lines: DataFrame, measures: Sequence[str] = PURCHASE_MEASURES) -> DataFrame:
     """Some measures of `customer_rollup`, computed once for analyses that read the customers several times.
 

@@ -31,6 +31,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The named table of a data folder."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
