@@ -12,7 +12,7 @@ from tillsight.jobs import churn as jobs
 from tillsight.models import churn_models, splits
 from tillsight.models.churn_models import ChurnModel, TrainingSet
 from tillsight.plans.churn import queries
-from tillsight.plans.reference_sql import reference_sql
+from tillsight.plans.statements import sql_for
 from tillsight.retail import churn
 from tillsight.sources.inputs import TRANSACTIONS, table_path
 
@@ -124,7 +124,7 @@ def test_risk_reports_join_the_best_models_scores_to_the_value_report(spark, med
     assert scores.model.nunique() == 1 and roc_auc(scores.actual_churn, scores.churn_probability) >= 0.95
 
     valued = ["customer_id", "segment", "value_segment", "predicted_clv"]
-    expected = f"SELECT {', '.join(valued)} FROM ({reference_sql('rfm_clv_reports')})"
+    expected = f"SELECT {', '.join(valued)} FROM ({sql_for('rfm_clv_reports')})"
     assert_matches_sql(report.where("frequency > 1").select(*valued), medium_data, expected)
     assert scores[scores.frequency == 1].segment.isna().all()
 

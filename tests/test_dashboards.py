@@ -7,8 +7,9 @@ import pytest
 from tests.helpers import by_key, saved
 from tillsight.dashboards import garden, houses
 from tillsight.dashboards.houses import CalendarCell, HouseFilters
-from tillsight.jobs.houses import refresh_house_dashboard
+from tillsight.jobs.dashboards import refresh_garden_dashboard, refresh_house_dashboard
 from tillsight.operators.frames import literal_rows
+from tillsight.sources.inputs import table_path
 from tillsight.sources.versions import current_version
 
 
@@ -86,3 +87,12 @@ def test_countries_rank_by_any_year_and_metric_from_either_end(spark, garden_sal
     assert worst_first.collect() == [(1, "Gone", 0, 6, -6, -100, "Decrease"), (2, "New", 20, 0, 20, None, "Increase")]
     with pytest.raises(ValueError, match="metric"):
         garden.country_ranking(garden_sales, accounts, 2024, "margin")
+
+
+def test_the_garden_visuals_of_a_refresh_agree_with_each_other(spark, small_data, tmp_path):
+    tables = (table_path(small_data, table) for table in ("garden_sales", "garden_accounts"))
+    stored = refresh_garden_dashboard(spark, *tables, str(tmp_path), 2024, "gross_profit")
+    (headline,) = stored.read("headline").collect()
+    steps = stored.read("waterfall").groupBy("drill_level").sum("change")
+    assert {change for _, change in steps.collect()} == {headline.change}
+    assert sum(row.prior_value for row in stored.read("product_types").collect()) == headline.pytd != 0

@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, physical_plan
 from tillsight.plans.catalogue import named_queries
-from tillsight.plans.reference_sql import reference_sql, sql_files
+from tillsight.plans.statements import sql_files, sql_for
 
 QUERIES = named_queries()
 AREA_OF = {name: path.parent.name for name, path in sql_files().items() if name in QUERIES}
@@ -21,7 +21,7 @@ def test_queries_match_their_sql(spark, any_data, area, subtests):
     def check(name: str) -> None:
         result = QUERIES[name](spark, any_data)
         assert not UNSCALABLE.search(physical_plan(result))
-        assert_matches_sql(result, any_data, reference_sql(name))
+        assert_matches_sql(result, any_data, sql_for(name))
 
     # On tables this small a query keeps only one core busy, so several run at once.
     with ThreadPoolExecutor(max_workers=6) as pool:

@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.jobs import churn, customers, end_to_end, houses, ingest, loading, shop, spend
+from tillsight.jobs import churn, customers, dashboards, end_to_end, ingest, loading, shop, spend
 from tillsight.plans.catalogue import named_queries, public_functions
 from tillsight.session import build_session
 from tillsight.sources.versions import Version, new_draft
@@ -22,7 +22,7 @@ from tillsight.streaming.files import Landing, await_all
 from tillsight.streaming.retail import LineIntake, LiveCustomers, LiveDailyMetrics
 from tillsight.streaming.shop import LiveShopSales
 
-JOB_MODULES = (ingest, loading, end_to_end, customers, churn, shop, spend, houses)
+JOB_MODULES = (ingest, loading, end_to_end, customers, churn, shop, spend, dashboards)
 STREAMS = {
     "line-intake": LineIntake,
     "customers": LiveCustomers,
@@ -48,10 +48,11 @@ def stream(
     output: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Take in the new files of a landing folder: once, or for good at an interval such as "1 minute"."""
     job = STREAMS[name](spark, output)
-    await_all(job.start(Landing(landing, files_per_batch, interval)))
+    await_all(job.start(Landing(landing, files_per_batch, interval, state_partitions)))
     return job.read()
 
 

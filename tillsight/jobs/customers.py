@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.models.lifetimes import LifetimeModel, purchase_patterns
 from tillsight.operators.profiling import first_rows, missing_values
 from tillsight.retail import customers, overview, rfm
 from tillsight.retail.customer_value import CustomerValue
+from tillsight.retail.lifetime_value import HORIZON_MONTHS, MONTHLY_DISCOUNT_RATE
 from tillsight.sources.inputs import read_stored_lines
-from tillsight.sources.versions import Version, publish_reports
+from tillsight.sources.versions import Version, new_draft, publish_reports
 
 KEY_FINDINGS = "key_findings"
 CUSTOMER_SUMMARY = "customer_summary"
@@ -16,6 +20,7 @@ CUSTOMER_VALUE = "customer_value"
 SEGMENT_SUMMARY = "segment_summary"
 HIGH_VALUE = "high_value_customers"
 WIN_BACK = "at_risk_high_value"
+FORECAST = "forecast"
 
 
 def explore_lines(spark: SparkSession, lines: str, output: str) -> Version:
@@ -64,3 +69,18 @@ def export_value_reports(spark: SparkSession, lines: str, output: str) -> Versio
     if not value.buyers.where(value.is_at_risk).isEmpty():
         reports[WIN_BACK] = value.win_back_list()
     return publish_reports(spark, output, reports)
+
+
+def forecast_lifetime_value(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    months: int = HORIZON_MONTHS,
+    discount_rate: float = MONTHLY_DISCOUNT_RATE,
+) -> Version:
+    """Store every customer's value under the probabilistic model, and note its fitted parameters."""
+    patterns = purchase_patterns(read_stored_lines(spark, lines))
+    model = LifetimeModel.fit(patterns)
+    draft = new_draft(spark, output)
+    draft.write_table(FORECAST, model.forecast(patterns, months, discount_rate))
+    return draft.publish(parameters=asdict(model))

@@ -21,21 +21,19 @@ from tillsight.functions.distributions import log_gamma
 from tillsight.models import purchase_outlook
 from tillsight.models.likelihood import maximise_likelihood
 from tillsight.operators.frames import overall
-from tillsight.retail.lifetime_value import (
-    DAYS_PER_MONTH,
-    HORIZON_MONTHS,
-    MONTHLY_DISCOUNT_RATE,
-    discount_factors,
-)
+from tillsight.retail.lifetime_value import DAYS_PER_MONTH, HORIZON_MONTHS, MONTHLY_DISCOUNT_RATE, discount_factors
 from tillsight.session import concurrently, ship_with_tasks
 from tillsight.sources.scratch import materialize
 
 
 def purchase_patterns(lines: DataFrame, end: Column | None = None) -> DataFrame:
-    """Per customer: ``repeat_purchases``, ``revenue``, and the days from the first purchase to the last
-    (``active_days``) and to the end date (``observed_days``), by default the table's last."""
+    """All that the model needs to know of each customer.
+
+    That is ``repeat_purchases``, ``revenue``, and the days from the first purchase to the last (``active_days``)
+    and to the end date (``observed_days``), which is by default the table's last.
+    """
     day = F.col("invoice_date").cast("date")
-    customers = lines.groupBy("customer_id").agg(
+    customers = lines.dropna(subset="invoice_date").groupBy("customer_id").agg(
         (F.count_distinct(day) - 1).alias("repeat_purchases"),
         F.datediff(F.max(day), F.min(day)).alias("active_days"),
         F.min(day).alias("first_day"),

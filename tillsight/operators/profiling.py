@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from tillsight.functions.conditions import any_of
 from tillsight.functions.numbers import correlation, is_finite, percent, ratio
 from tillsight.operators.frames import literal_rows
-from tillsight.operators.quantiles import series_counts, series_quantiles
+from tillsight.operators.quantiles import series_quantiles, tallied, weighted_series
 from tillsight.operators.ranking import leader
-from tillsight.sources.scratch import materialize
 
-DESCRIBED_PERCENTS = (25, 50, 75, 95)
+DESCRIBED_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
 def _is_missing(name: str, data_type: str) -> Column:
@@ -48,19 +47,21 @@ def missing_values(frame: DataFrame) -> DataFrame:
     return profile.withColumn("null_pct", percent("null_count", "row_count"))
 
 
-def numeric_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distributions of the columns' finite values. Those of several tables can be stacked."""
+def finite_series(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns' finite values as `weighted_series`. Those of several tables can be stacked."""
     doubles = {name: F.col(name).cast("double") for name in columns}
-    return series_counts(frame, doubles).where(is_finite(F.col("value")))
+    return weighted_series(frame, doubles).where(is_finite(F.col("value")))
 
 
-def describe_counts(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact percentiles of each measure in `numeric_counts`."""
-    counts = materialize(counts)
-    labels = [f"p{percent}" for percent in DESCRIBED_PERCENTS]
-    found = series_quantiles(counts, [percent / 100 for percent in DESCRIBED_PERCENTS])
+def describe_series(weighted: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact percentiles of each of the `finite_series`.
+
+    They are read three times and hardly shuffled, so a costly frame should be materialized first.
+    """
+    labels = list(DESCRIBED_QUANTILES)
+    found = series_quantiles(weighted, list(DESCRIBED_QUANTILES.values()))
     quantiles = literal_rows(
-        counts.sparkSession,
+        weighted.sparkSession,
         ((name, *(map(float, found[name]) if name in found else [None] * len(labels))) for name in measures),
         ", ".join(["series string", *(f"{label} double" for label in labels)]),
     )
@@ -69,7 +70,7 @@ def describe_counts(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
     weight, distance = F.col("weight"), F.col("value") - F.col("p50")
     size, first, second = F.sum(weight), F.sum(weight * distance), F.sum(weight * distance * distance)
     moments = (
-        counts.join(F.broadcast(quantiles), "series")
+        weighted.join(F.broadcast(quantiles), "series")
         .groupBy("series")
         .agg(
             size.alias("value_count"),
@@ -86,14 +87,14 @@ def describe_counts(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def describe_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`describe_counts` for the columns of one table."""
-    return describe_counts(numeric_counts(frame, columns), columns)
+    """`describe_series` for the columns of one table."""
+    return describe_series(finite_series(frame, columns), columns)
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many rows hold each non-null value of each column; values are shown as text."""
     as_text = {name: F.col(name).cast("string") for name in columns}
-    return series_counts(frame, as_text).toDF("column_name", "value", "row_count")
+    return tallied(weighted_series(frame, as_text)).toDF("column_name", "value", "row_count")
 
 
 def describe_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -49,9 +49,9 @@ def weighted_series(frame: DataFrame, series: Mapping[str, Column], weight: Colu
     return long_form(frame.withColumn("weight", F.lit(1) if weight is None else weight), series, keep=["weight"])
 
 
-def series_counts(frame: DataFrame, series: Mapping[str, Column], weight: Column | None = None) -> DataFrame:
-    """`weighted_series` with one row per distinct value."""
-    return weighted_series(frame, series, weight).groupBy("series", "value").agg(F.sum("weight").alias("weight"))
+def tallied(weighted: DataFrame) -> DataFrame:
+    """`weighted_series` with one row per distinct value, which is far smaller where values repeat."""
+    return weighted.groupBy("series", "value").agg(F.sum("weight").alias("weight"))
 
 
 def series_quantiles(weighted: DataFrame, fractions: Sequence[float]) -> dict[str, list[Quantile]]:

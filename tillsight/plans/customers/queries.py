@@ -143,8 +143,7 @@ def clv_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_probabilistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's twelve-month value under fitted distributions of pace, dropout and spend."""
-    patterns = lifetimes.purchase_patterns(read_transactions(spark, data_dir))
-    return lifetimes.LifetimeModel.fit(patterns).forecast(patterns)
+    return jobs.forecast_lifetime_value(spark, *_job_paths(spark, data_dir)).read(jobs.FORECAST)
 
 
 def clv_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

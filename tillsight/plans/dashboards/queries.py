@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.dashboards import emissions, garden, hospital, houses, music
 from tillsight.dashboards.houses import CalendarCell, HouseFilters
-from tillsight.jobs.houses import refresh_house_dashboard
+from tillsight.jobs.dashboards import refresh_house_dashboard
 from tillsight.operators.frames import as_doubles, labelled, stack
 from tillsight.sources.inputs import read_table, table_path
 from tillsight.sources.scratch import scratch_folder
@@ -32,6 +32,11 @@ def house_cross_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return houses.rating_grid(read_table(spark, data_dir, "house_sales"), filters)
 
 
+def view_condition_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map of mean price by view and condition for the whole month, with a column per condition."""
+    return houses.rating_heat_map(houses.rating_grid(read_table(spark, data_dir, "house_sales")))
+
+
 def _garden_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "garden_sales"), read_table(spark, data_dir, "garden_accounts")
 

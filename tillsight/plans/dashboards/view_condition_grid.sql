@@ -1,0 +1,8 @@
+-- uses: filtered_houses
+PIVOT (
+    SELECT list_position(['Excellent', 'Good', 'Average', 'Fair', 'No View'], view_rating) AS view_order,
+           view_rating, condition_rating, price
+    FROM filtered_houses
+    WHERE is_sized AND strftime(sale_date, '%Y-%m') = '2014-07'
+      AND view_rating IS NOT NULL AND condition_rating IS NOT NULL
+) ON condition_rating IN ('Poor- Worn out', 'Fair- Badly worn', 'Average', 'Good', 'Very Good') USING avg(price)

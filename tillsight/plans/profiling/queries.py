@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import log_scale
 from tillsight.operators import profiling
-from tillsight.operators.frames import labelled, stack
+from tillsight.operators.frames import as_doubles, labelled, stack
 from tillsight.operators.histograms import histograms_with_median
-from tillsight.operators.quantiles import estimated_percentiles
-from tillsight.retail import customers, lifetime_value, rfm
+from tillsight.operators.quantiles import estimated_percentiles, tallied
+from tillsight.retail import churn, customers, lifetime_value, rfm
 from tillsight.retail.rollups import customer_rollup, line_values, purchase_history
+from tillsight.session import concurrently
 from tillsight.sources.inputs import RAW_EXPORT, TRANSACTIONS, read_table, read_transactions
+from tillsight.sources.scratch import materialize
 
 PROFILED_TABLES = (TRANSACTIONS, RAW_EXPORT, "shop_order_rows", "member_spend")
 LINE_MEASURES = ("quantity", "unit_price", "total_price")
+PROJECTION_MEASURES = ("repeat_orders", "lifespan_days", "t_days", "monetary_value", "predicted_clv")
 ESTIMATED_PERCENTS = (25, 50, 75, 90, 95)
 HISTOGRAM_BINS = 50
 
@@ -28,12 +31,33 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the raw export that lack any value, to send back to their source."""
+    return as_doubles(profiling.incomplete_rows(read_table(spark, data_dir, RAW_EXPORT)))
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact descriptive statistics of three measures of lines and four of customers."""
     lines = read_transactions(spark, data_dir)
-    of_lines = profiling.numeric_counts(lines, LINE_MEASURES)
-    of_customers = profiling.numeric_counts(customers.summary(lines), customers.SUMMARY_MEASURES)
-    return profiling.describe_counts(stack([of_lines, of_customers]), LINE_MEASURES + customers.SUMMARY_MEASURES)
+    line_counts, summary = concurrently(
+        spark,
+        lambda: materialize(tallied(profiling.finite_series(lines, LINE_MEASURES))),
+        lambda: materialize(customers.summary(lines).select(*customers.SUMMARY_MEASURES)),
+    )
+    series = stack([line_counts, profiling.finite_series(summary, summary.columns)])
+    return profiling.describe_series(series, [*LINE_MEASURES, *summary.columns])
+
+
+def describe_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact descriptive statistics of the numeric churn features, to check their ranges before training."""
+    features = churn.behaviour(read_transactions(spark, data_dir)).select(*churn.NUMERIC_FEATURES)
+    return profiling.describe_numbers(materialize(features), churn.NUMERIC_FEATURES)
+
+
+def describe_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact descriptive statistics of the repeat buyers' predicted value, and of what it is projected from."""
+    buyers = lifetime_value.projected(purchase_history(read_transactions(spark, data_dir)))
+    return profiling.describe_numbers(buyers, PROJECTION_MEASURES)
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,12 @@ def shop_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(reports.sales_by_dimension(_sales(spark, data_dir)))
 
 
+def multi_line_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of every order that has several lines, from which bundles can be priced."""
+    sales = _sales(spark, data_dir)
+    return reports.multi_line_orders(sales).select(*sales.columns)
+
+
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket of every order that has several lines."""
     return reports.baskets(_sales(spark, data_dir))

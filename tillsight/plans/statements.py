@@ -15,7 +15,7 @@ def sql_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
 
 
-def reference_sql(name: str, files: dict[str, Path] | None = None) -> str:
+def sql_for(name: str, files: dict[str, Path] | None = None) -> str:
     """One self-contained DuckDB statement over the input tables."""
     files = files or sql_files()
     steps: dict[str, str] = {}

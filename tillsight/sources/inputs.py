@@ -1,6 +1,7 @@
 """Opening a job's input, in whichever of its usual forms the path holds it.
 
-A path that ends in ``.parquet`` is always a plain Parquet table.
+The output folder of another job is recognised by its published version. Where source files are the alternative,
+a Parquet table is recognised by a path that ends in ``.parquet``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from tillsight.functions.parsing import parse_integer
 from tillsight.operators.ordering import with_row_sequence
 from tillsight.schemas import RAW_LINES, RETAIL_HEADERS, SHOP_HEADERS, SPEND_HEADERS
 from tillsight.sources.csv_files import headed_columns, read_csv, with_file_order
-from tillsight.sources.versions import current_version
+from tillsight.sources.versions import find_version
 from tillsight.sources.warehouse import Warehouse
 
 TRANSACTIONS = "retail_transactions"
@@ -42,7 +43,8 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
     """Stored invoice lines, from a table or from a warehouse folder."""
-    return spark.read.parquet(path) if _is_parquet(path) else Warehouse.open(spark, path).transactions
+    warehouse = find_version(spark, path)
+    return spark.read.parquet(path) if warehouse is None else Warehouse(warehouse).transactions
 
 
 def as_raw_lines(export: DataFrame) -> DataFrame:
@@ -59,15 +61,17 @@ def as_raw_lines(export: DataFrame) -> DataFrame:
 
 def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     """Raw invoice lines, from a table or from the output folder of the file ingest."""
-    if _is_parquet(path):
+    ingested = find_version(spark, path)
+    if ingested is None:
         return as_raw_lines(spark.read.parquet(path))
-    records = current_version(spark, path).read(RECORDS)
-    return as_raw_lines(with_row_sequence(records, parts=["file_name", "file_id", "sheet_no"], position="record_no"))
+    sheets = ["file_name", "file_id", "sheet_no"]
+    return as_raw_lines(with_row_sequence(ingested.read(RECORDS), parts=sheets, position="record_no"))
 
 
 def read_house_sales(spark: SparkSession, path: str) -> DataFrame:
     """House sales, from a table or from the output folder of the workbook ingest."""
-    return spark.read.parquet(path) if _is_parquet(path) else current_version(spark, path).read(RECORDS)
+    ingested = find_version(spark, path)
+    return spark.read.parquet(path) if ingested is None else ingested.read(RECORDS)
 
 
 def read_dropped_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
