@@ -1,5 +1,6 @@
 """The churn classifiers: their input, an exact solution in NumPy, and accuracy on held-out customers."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from tillsight.models.churn_models import ChurnModel, TrainingSet
 from tillsight.plans.churn import queries
 from tillsight.plans.statements import sql_for
 from tillsight.retail import churn
+from tillsight.session import concurrently
 from tillsight.sources.inputs import TRANSACTIONS, table_path
 
 
@@ -22,8 +24,25 @@ def held_out(scores: pd.DataFrame) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def matrix(spark, medium_data) -> pd.DataFrame:
-    cells = queries.churn_model_matrix(spark, medium_data).toPandas()
+def fitted(spark, medium_data, tmp_path_factory) -> dict:
+    """The result of each model query, and the stored version of each kind of model, all fitted at once."""
+    fitting = (
+        queries.churn_model_matrix,
+        queries.churn_logistic_regression,
+        queries.churn_forward_model,
+        queries.churn_forward_curves,
+        queries.churn_saved_model_scoring,
+        queries.churn_risk_reports,
+    )
+    train = partial(jobs.train_churn_model, spark, table_path(medium_data, TRANSACTIONS))
+    runs = {query: partial(query, spark, medium_data) for query in fitting}
+    runs |= {kind: partial(train, str(tmp_path_factory.mktemp("model")), kind) for kind in churn_models.MODEL_TYPES}
+    return dict(zip(runs, concurrently(spark, *runs.values())))
+
+
+@pytest.fixture(scope="module")
+def matrix(fitted) -> pd.DataFrame:
+    cells = fitted[queries.churn_model_matrix].toPandas()
     return cells.pivot(index=["customer_id", "is_churned", "split"], columns="feature")
 
 
@@ -46,7 +65,7 @@ def test_the_matrix_is_encoded_like_pandas_and_scaled_by_the_training_rows(spark
     np.testing.assert_allclose(matrix.scaled_value, scaled, atol=1e-9)
 
 
-def test_logistic_regression_finds_the_exact_penalised_minimum(spark, medium_data, matrix):
+def test_logistic_regression_finds_the_exact_penalised_minimum(fitted, matrix):
     design = np.column_stack([np.ones(len(matrix)), matrix.scaled_value])
     is_train = matrix.index.get_level_values("split") == splits.TRAIN
     x, y = design[is_train], matrix.index.get_level_values("is_churned").to_numpy()[is_train]
@@ -61,14 +80,14 @@ def test_logistic_regression_finds_the_exact_penalised_minimum(spark, medium_dat
         gradient = x.T @ (weights * (p - y)) + penalty @ coefficients
         coefficients -= np.linalg.solve((x.T * weights * p * (1 - p)) @ x + penalty, gradient)
 
-    scores = queries.churn_logistic_regression(spark, medium_data).orderBy("customer_id").toPandas()
+    scores = fitted[queries.churn_logistic_regression].orderBy("customer_id").toPandas()
     np.testing.assert_allclose(scores.churn_probability, probabilities(design), atol=1e-3)
     assert list(scores.predicted) == list(scores.churn_probability > 0.5)
 
 
 @pytest.mark.parametrize("kind", list(churn_models.MODEL_TYPES))
-def test_each_model_is_accurate_reports_so_and_scores_alike_when_reloaded(spark, medium_data, tmp_path, kind):
-    stored = jobs.train_churn_model(spark, table_path(medium_data, TRANSACTIONS), str(tmp_path), kind)
+def test_each_model_is_accurate_reports_so_and_scores_alike_when_reloaded(spark, fitted, kind):
+    stored = fitted[kind]
     scores = stored.read(jobs.SCORES)
     test = held_out(scores.toPandas())
     accuracy, area = (test.predicted == test.is_churned).mean(), roc_auc(test.is_churned, test.churn_probability)
@@ -105,21 +124,21 @@ def test_a_single_class_becomes_everyones_probability(spark, only_class):
         assert set(model.importances().values()) == {0}
 
 
-def test_the_forward_model_keeps_up_with_recency_alone(spark, medium_data):
-    test = held_out(queries.churn_forward_model(spark, medium_data).toPandas())
+def test_the_forward_model_keeps_up_with_recency_alone(fitted):
+    test = held_out(fitted[queries.churn_forward_model].toPandas())
     area = roc_auc(test.is_churned, test.churn_probability)
     assert 0.99 > area >= roc_auc(test.is_churned, test.recency_days) - 0.05
-    assert queries.churn_forward_curves(spark, medium_data).first().roc_auc == pytest.approx(area, abs=1e-3)
+    assert fitted[queries.churn_forward_curves].first().roc_auc == pytest.approx(area, abs=1e-3)
 
 
-def test_a_saved_model_ranks_the_customers_of_a_new_export(spark, medium_data):
-    scores = queries.churn_saved_model_scoring(spark, medium_data).toPandas()
+def test_a_saved_model_ranks_the_customers_of_a_new_export(fitted):
+    scores = fitted[queries.churn_saved_model_scoring].toPandas()
     assert scores.customer_id.is_unique
     assert roc_auc(scores.actual_churn, scores.churn_probability) >= 0.95
 
 
-def test_risk_reports_join_the_best_models_scores_to_the_value_report(spark, medium_data):
-    report = queries.churn_risk_reports(spark, medium_data)
+def test_risk_reports_join_the_best_models_scores_to_the_value_report(fitted, medium_data):
+    report = fitted[queries.churn_risk_reports]
     scores = report.toPandas()
     assert scores.model.nunique() == 1 and roc_auc(scores.actual_churn, scores.churn_probability) >= 0.95
 

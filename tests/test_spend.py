@@ -13,7 +13,7 @@ from tillsight.models import member_spend, splits
 from tillsight.models.regression import LinearModel
 from tillsight.plans.spend import queries
 from tillsight.schemas import SPEND_HEADERS
-from tillsight.sources.inputs import table_path
+from tillsight.sources.inputs import read_member_spend, table_path
 
 
 def design(members: pd.DataFrame) -> np.ndarray:
@@ -112,3 +112,8 @@ def test_csv_gives_the_same_fit_as_the_table(spark, small_data, tmp_path, infer_
     expected = by_key(queries.spend_model_coefficients(spark, small_data), "feature", "coefficient")
     assert by_key(stored.read("coefficients"), "feature", "coefficient") == pytest.approx(expected)
     assert by_key(stored.read("statistics"), "measure", "p50") == pytest.approx(dict(table.median(numeric_only=True)))
+
+
+def test_a_csv_copy_of_the_table_keeps_its_row_numbers(spark, tmp_path):
+    (tmp_path / "members.csv").write_text(",".join(["row_seq", *member_spend.MEASURES]) + "\n7,1,2,,many,5.5")
+    assert read_member_spend(spark, str(tmp_path / "members.csv")).collect() == [(7, 1.0, 2.0, None, None, 5.5)]

@@ -21,6 +21,7 @@ from tillsight.functions.distributions import log_gamma
 from tillsight.models import purchase_outlook
 from tillsight.models.likelihood import maximise_likelihood
 from tillsight.operators.frames import overall
+from tillsight.operators.joins import Lookup
 from tillsight.retail.lifetime_value import DAYS_PER_MONTH, HORIZON_MONTHS, MONTHLY_DISCOUNT_RATE, discount_factors
 from tillsight.session import concurrently, ship_with_tasks
 from tillsight.sources.scratch import materialize
@@ -140,7 +141,7 @@ class LifetimeModel:
             }
         )
         active, spend = self.probability_active(), self.expected_spend()
-        return patterns.join(materialize(outlooks), alike).select(
+        return Lookup.of(outlooks, *alike).add_to(patterns).select(
             *patterns.columns,
             active.alias("probability_active"),
             (active * F.col("plain")).alias("expected_purchases"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators import tile_product
+from tillsight.operators.joins import Lookup
 from tillsight.operators.ranking import top_rows_per_group
 from tillsight.session import ship_with_tasks
 from tillsight.sources.scratch import materialize
@@ -53,8 +54,7 @@ def _sharded_tiles(fragments: DataFrame, entries_per_shard: int) -> DataFrame:
     )
     shard_count = F.ceil(F.sum(F.size("entries")) / entries_per_shard).alias("shard_count")
     crowded = addressed.groupBy(*_TILE).agg(shard_count).where(F.col("shard_count") > 1)
-    # At most one row per ENTRIES_PER_SHARD entries, so never more rows than the product has tasks.
-    sized = addressed.join(F.broadcast(crowded), _TILE, "left").fillna({"shard_count": 1})
+    sized = Lookup.of(crowded, *_TILE).add_to(addressed).fillna({"shard_count": 1})
     return sized.withColumn("shard", F.pmod(F.xxhash64("basket"), "shard_count"))
 
 

@@ -1,4 +1,4 @@
-"""Joins against a list of keys whose size is only known at run time."""
+"""Joins against a table whose size is only known at run time."""
 
 from __future__ import annotations
 
@@ -12,31 +12,45 @@ from tillsight.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
-# What a key costs in a broadcast hash table, beyond its own bytes.
+# What a row costs in a broadcast hash table, beyond its values.
 _BYTES_PER_ENTRY = 64
 
 
 @dataclass(frozen=True)
-class KeyList:
-    """The distinct values of a column, computed once and measured.
+class Lookup:
+    """A table with one row per key, computed once and measured.
 
-    While they are small they are broadcast, so the large side of a join is not shuffled at all. Beyond the limit
-    the join is a shuffled one, in which adaptive execution splits the partitions of very frequent keys.
+    While it is small it is broadcast, so the large side of a join is not shuffled at all. Beyond the limit the
+    join is a shuffled one, in which adaptive execution splits the partitions of very frequent keys.
     """
 
     rows: DataFrame
+    keys: list[str]
     is_small: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, key: str) -> KeyList:
-        rows = materialize(frame.select(key).distinct())
-        size = rows.agg(total(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY)).first()[0]
-        return cls(rows, size <= BROADCAST_LIMIT_BYTES)
+    def of(cls, frame: DataFrame, *keys: str) -> Lookup:
+        """Measure a frame that has no key twice."""
+        rows = materialize(frame)
+        as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+        size = rows.agg(total(F.octet_length(as_text) + _BYTES_PER_ENTRY)).first()[0]
+        return cls(rows, list(keys), size <= BROADCAST_LIMIT_BYTES)
+
+    @classmethod
+    def of_values(cls, frame: DataFrame, key: str) -> Lookup:
+        """Measure the distinct values of a column."""
+        return cls.of(frame.select(key).distinct(), key)
+
+    def _left_join(self, frame: DataFrame, rows: DataFrame) -> DataFrame:
+        return frame.join(F.broadcast(rows) if self.is_small else rows, self.keys, "left")
+
+    def add_to(self, frame: DataFrame) -> DataFrame:
+        """Add this table's other columns, which are null where a key is not listed."""
+        return self._left_join(frame, self.rows)
 
     def mark(self, frame: DataFrame, flag: str) -> DataFrame:
         """Add a column that is true on the rows with a listed key, and false on the others."""
-        flagged = self.rows.withColumn(flag, F.lit(True))
-        joined = frame.join(F.broadcast(flagged) if self.is_small else flagged, self.rows.columns, "left")
+        joined = self._left_join(frame, self.rows.select(*self.keys, F.lit(True).alias(flag)))
         return joined.withColumn(flag, F.col(flag).isNotNull())
 
     def narrow_if_cheap(self, frame: DataFrame) -> DataFrame:
@@ -45,4 +59,4 @@ class KeyList:
         This is for rows that are about to be aggregated by the key, which shrinks them more cheaply than a
         shuffled join would, and without sending a very frequent key to a single task.
         """
-        return frame.join(F.broadcast(self.rows), self.rows.columns, "left_semi") if self.is_small else frame
+        return frame.join(F.broadcast(self.rows), self.keys, "left_semi") if self.is_small else frame

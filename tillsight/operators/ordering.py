@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import Lookup
 from tillsight.sources.scratch import materialize
 
 KEY_RANGE = "_key_range"
@@ -70,4 +71,4 @@ def with_row_sequence(frame: DataFrame, parts: Sequence[str], position: str) ->
     shifts = with_running_totals(sizes, parts, ["size"]).select(
         *parts, (F.col("running_size") - F.col("last")).alias("row_seq")
     )
-    return frame.join(shifts, list(parts)).withColumn("row_seq", F.col("row_seq") + F.col(position))
+    return Lookup.of(shifts, *parts).add_to(frame).withColumn("row_seq", F.col("row_seq") + F.col(position))

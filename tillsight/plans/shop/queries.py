@@ -34,8 +34,7 @@ def shop_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_line_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of every order that has several lines, from which bundles can be priced."""
-    sales = _sales(spark, data_dir)
-    return reports.multi_line_orders(sales).select(*sales.columns)
+    return reports.multi_line_orders(_sales(spark, data_dir))
 
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.frames import conform, labelled, stack
-from tillsight.operators.joins import KeyList
+from tillsight.operators.joins import Lookup
 from tillsight.retail import customers, products
 from tillsight.schemas import FACT_TABLE
 from tillsight.sources.scratch import materialize
@@ -35,7 +35,7 @@ class InvoiceMerge:
 
         They are numbered on from the last stored line that stays, so merging them again gives the same ids.
         """
-        invoices, is_resent = KeyList.of(batch, "invoice_no"), F.col("is_resent")
+        invoices, is_resent = Lookup.of_values(batch, "invoice_no"), F.col("is_resent")
         stored_months = (
             invoices.mark(warehouse.transactions, "is_resent")
             .groupBy("year_month")
@@ -70,7 +70,7 @@ class InvoiceMerge:
         counts = gains.join(stored, key, "left").select(
             key, (F.coalesce(orders, F.lit(0)) + F.col("gain")).alias(orders)
         )
-        touched = KeyList.of(self.changes, key)
+        touched = Lookup.of_values(self.changes, key)
         renewed = roll_up(touched.narrow_if_cheap(facts)).drop(orders).join(counts, key)
         return stack([stored.join(touched.rows, key, "left_anti"), renewed])
 

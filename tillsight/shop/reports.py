@@ -41,8 +41,9 @@ def sales_by_dimension(sales: DataFrame) -> DataFrame:
 
 def multi_line_orders(sales: DataFrame) -> DataFrame:
     """Every line of the orders that have more than one."""
-    several = sales.groupBy("order_id").count().where(F.col("count") > 1)
-    return sales.join(several, "order_id", "left_semi")
+    # Removing the lone lines by position, instead of keeping orders by id, spreads a huge order over all tasks.
+    orders = sales.groupBy("order_id").agg(F.min("row_seq").alias("row_seq"), F.count("*").alias("lines"))
+    return sales.join(orders.where(F.col("lines") == 1), "row_seq", "left_anti")
 
 
 def baskets(sales: DataFrame) -> DataFrame:

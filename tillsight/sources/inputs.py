@@ -101,9 +101,11 @@ def read_member_spend(spark: SparkSession, path: str, infer_types: bool = False)
     """Usage and spend per member, from a table or from CSV, whose other columns are ignored.
 
     The five measures of a CSV file are read as doubles, unless their types are to be inferred from the data.
+    Its rows are numbered unless it has a ``row_seq`` of its own.
     """
     if _is_parquet(path):
         return spark.read.parquet(path)
-    rows = with_file_order(read_csv(spark, path, inferSchema=infer_types)).withColumnsRenamed(SPEND_HEADERS)
+    rows = read_csv(spark, path, inferSchema=infer_types)
+    numbered = rows if "row_seq" in rows.columns else with_file_order(rows)
     measures = [F.col(name) if infer_types else F.col(name).try_cast("double") for name in SPEND_HEADERS.values()]
-    return rows.select("row_seq", *measures)
+    return numbered.withColumnsRenamed(SPEND_HEADERS).select(F.col("row_seq").cast("bigint"), *measures)
