@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.llm import presets
-from tillsight.llm.documents import stored
 from tillsight.llm.exact_duplicates import drop_exact_duplicates
 from tillsight.llm.mixing import mixed_documents
 from tillsight.llm.near_duplicates import drop_near_duplicates
@@ -19,6 +18,7 @@ from tillsight.llm.similarity_tiles import Similarity
 from tillsight.llm.toxicity import drop_toxic
 from tillsight.llm.vocabularies import vocabulary_path
 from tillsight.sources.inputs import read_table
+from tillsight.sources.scratch import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
