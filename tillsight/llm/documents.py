@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import Lookup
-from tillsight.sources.scratch import scratch_folder
 
 
 def document_id() -> Column:
@@ -28,17 +27,6 @@ def row_key(*more: Column) -> Column:
     return F.struct(document_id(), F.xxhash64(text_bytes(), *more).alias("variant")).alias("key")
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write a step's result to the shared checkpoint folder and read it back.
-
-    Unlike a checkpoint, the table is compressed, is read by column and has its true size in later plans. A
-    shuffled join of two stored tables is also one whose hot keys adaptive execution can split.
-    """
-    path = scratch_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def with_decisions(documents: DataFrame, key: Column, decisions: Lookup) -> DataFrame:
     """Each document as a struct ``row``, so that none of its names can clash, beside the decision on its key."""
     return decisions.add_to(documents.select(F.struct("*").alias("row"), key))

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.documents import kept_documents, row_key, stored, text_bytes
+from tillsight.llm.documents import kept_documents, row_key, text_bytes
 from tillsight.llm.tasks import PerWorker, map_columns
 from tillsight.operators.frames import named
 from tillsight.operators.joins import Lookup
+from tillsight.sources.scratch import stored
 
 MODULUS = 2**61 - 1
 BASE = 0x1C6F_3A5D_92B7_E481

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.apportionment import capped_shares, shard_quotas
-from tillsight.llm.documents import row_key, stored, valid_text, with_decisions
+from tillsight.llm.documents import row_key, valid_text, with_decisions
 from tillsight.operators.frames import literal_rows
 from tillsight.operators.joins import Lookup
 from tillsight.operators.ordering import with_running_totals
+from tillsight.sources.scratch import stored
 
 MOST_SOURCES = 100_000
 

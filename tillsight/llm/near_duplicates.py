@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.components import connected_components, relabel
-from tillsight.llm.documents import kept_documents, row_key, stored, text_bytes
+from tillsight.llm.documents import kept_documents, row_key, text_bytes
 from tillsight.llm.set_sketch import REGISTER, SetSketcher, shingle_hashes
 from tillsight.llm.similarity_tiles import MEMBER_LOAD, Similarity, Tiles
 from tillsight.llm.tasks import map_columns
 from tillsight.operators.joins import Lookup
 from tillsight.session import concurrently
+from tillsight.sources.scratch import stored
 
 DEFAULT_SIMILARITY = Similarity()
 

@@ -14,9 +14,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillsight.llm.documents import document_id, stored, text_bytes
+from tillsight.llm.documents import document_id, text_bytes
 from tillsight.operators.frames import literal_rows, named
 from tillsight.operators.ordering import with_global_rank, with_running_totals
+from tillsight.sources.scratch import stored
 
 MOST_SHARDS = 1024
 
