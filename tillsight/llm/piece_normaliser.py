@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from tillsight.llm.tasks import ranges
+from tillsight.llm.tasks import offsets_of, ranges
 
 SPACE = 0x20
 WORD_MARK = "▁"
 
 
+class Rewritten(NamedTuple):
+    """Bytes with the source offset of each, and how many leading source bytes became nothing but single spaces."""
+
+    result: np.ndarray
+    origins: np.ndarray
+    blank_start: int
+
+
 class CharacterMap:
     """A compiled character map: the size of a double-array trie, the trie, and its NUL-terminated replacements."""
 
@@ -40,8 +49,8 @@ class CharacterMap:
             lengths[walkers[arrived]], values[walkers[arrived]] = depth, self._value[nodes[arrived]]
         return lengths, values
 
-    def rewrite(self, source: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace longest prefixes from left to right; the result, and the source offset of each of its bytes."""
+    def rewrite(self, source: np.ndarray, starts: np.ndarray) -> Rewritten:
+        """Replace the longest keys from left to right, given where the source's characters start."""
         widths = np.diff(starts, append=len(source))
         lengths, values = self._longest_keys(source, starts)
         stands = np.ones(len(starts), bool)
@@ -54,7 +63,8 @@ class CharacterMap:
         result, replaced = np.empty(sizes.sum(), np.uint8), np.repeat(mapped, sizes)
         result[replaced] = self._replacements[ranges(values[mapped], sizes[mapped])]
         result[~replaced] = source[ranges(starts[~mapped], sizes[~mapped])]
-        return result, np.repeat(starts, sizes)
+        solid = np.flatnonzero((sizes != 1) | (np.append(result, 0)[offsets_of(sizes)[:-1]] != SPACE))
+        return Rewritten(result, np.repeat(starts, sizes), starts[solid[0]] if len(solid) else len(source))
 
 
 @dataclass(frozen=True)
@@ -70,7 +80,7 @@ class Normaliser:
 
         A byte points at the start of the character or key that it stems from. Word marks are left as plain spaces.
         """
-        result, origins = self._mapped(np.frombuffer(text, np.uint8))
+        result, origins, blank_start = self._mapped(text)
         if self.squeezes_spaces:
             spaces = result == SPACE
             after_own_letter = np.maximum.accumulate(np.where(spaces, -1, origins)) == origins
@@ -80,19 +90,20 @@ class Normaliser:
             result, origins = _marks_as_spaces(result, origins)
         origins = np.append(origins, np.int32(len(text)))
         if self.adds_leading_space and text:
-            start = origins[0] if self.squeezes_spaces else 0
+            start = blank_start if self.squeezes_spaces else 0
             result, origins = np.append(np.uint8(SPACE), result), np.append(np.int32(start), origins)
         length = len(result.tobytes().rstrip(b" ")) if self.squeezes_spaces else len(result)
         return result[:length], origins[: length + 1]
 
-    def _mapped(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _mapped(self, text: bytes) -> Rewritten:
+        source = np.frombuffer(text, np.uint8)
         continues = source & 0xC0 == 0x80
         if self.character_map is not None:
             return self.character_map.rewrite(source, np.flatnonzero(~continues).astype(np.int32))
         origins, inner = np.arange(len(source), dtype=np.int32), np.flatnonzero(continues)
         for _ in range(3):
             origins[inner] = origins[inner - 1]
-        return source, origins
+        return Rewritten(source, origins, len(text) - len(text.lstrip(b" ")))
 
 
 def _marks_as_spaces(text: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
