@@ -9,7 +9,7 @@ from pyspark.sql import Row
 from tests.helpers import by_key
 from tests.llm.corpus import awkward_rows, bag, documents, table
 from tillsight.llm import queries
-from tillsight.llm.sharding import Balance, granted_moves, levelling_rooms, partition_graph, shard_documents
+from tillsight.llm.sharding import Balance, Quota, granted_moves, levelling_rooms, partition_graph, shard_documents
 from tillsight.operators.frames import literal_rows
 
 Bundle = Row("shard", "target", "merit", "lane", "size")
@@ -33,8 +33,9 @@ def test_the_emptiest_shards_are_filled_first():
 
 def test_opposite_moves_make_room_and_the_least_useful_is_refused():
     there, back, extra = Bundle(0, 1, 2, 0, 5), Bundle(1, 0, 0, 0, 5), Bundle(0, 1, 0, 1, 3)
-    assert granted_moves([there, back, extra], [10, 10], floor=9, ceiling=11) == [there, back]
-    assert granted_moves([there], [10, 10], floor=9, ceiling=20) == []
+    assert granted_moves([there, back, extra], [10, 10], Quota(floor=9, ceiling=11)) == [there, back]
+    assert granted_moves([there], [10, 10], Quota(floor=9, ceiling=20)) == []
+    assert granted_moves([there], [10, 10], Quota(floor=9, ceiling=20, spare=4)) == [there]
 
 
 def test_propagation_cuts_far_fewer_links_than_the_start(spark):

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -84,34 +85,44 @@ def _without_conflicts(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     return wishes.join(beaten.select("node").distinct(), "node", "left_anti")
 
 
-def granted_moves(bundles: Sequence[Row], loads: Sequence[int], floor: float, ceiling: float) -> list[Row]:
-    """The bundles of moves that keep each shard within its quota, or at least no further outside than it was.
+@dataclass(frozen=True)
+class Quota:
+    """The size that no shard may exceed, and the one to which the `spare` size of unlinked nodes must lift them all."""
+
+    floor: float
+    ceiling: float
+    spare: float = 0
+
+    def shortfall(self, loads: np.ndarray) -> float:
+        return np.maximum(self.floor - loads, 0).sum()
+
+
+def granted_moves(bundles: Sequence[Row], loads: Sequence[int], quota: Quota) -> list[Row]:
+    """The bundles of moves that keep the shards within the quota, or at least no further outside than they were.
 
-    All are granted at first, so moves in opposite directions make room for each other. Then a shard that is out
-    of bounds gives up its least useful bundle, until none is.
+    All are granted at first, so moves in opposite directions make room for each other. Then a shard that is too
+    full or too empty gives up its least useful bundle, until none is.
     """
-    granted, after = set(bundles), list(loads)
+    granted, before, after = set(bundles), np.array(loads), np.array(loads)
     arriving, leaving = ([[] for _ in loads] for _ in range(2))
     for bundle in sorted(bundles, key=lambda bundle: (-bundle.merit, bundle.lane, bundle)):
         arriving[bundle.target].append(bundle)
         leaving[bundle.shard].append(bundle)
-        after[bundle.target] += bundle.size
-        after[bundle.shard] -= bundle.size
-    unchecked = list(range(len(loads)))
-    while unchecked:
-        shard = unchecked.pop()
-        if min(floor, loads[shard]) <= after[shard] <= max(ceiling, loads[shard]):
-            continue
-        bundle = (arriving if after[shard] > loads[shard] else leaving)[shard].pop()
-        unchecked += [bundle.shard, bundle.target]
+        after[[bundle.shard, bundle.target]] += -bundle.size, bundle.size
+    ceilings, tolerable = np.maximum(quota.ceiling, before), max(quota.spare, quota.shortfall(before))
+    while True:
+        if (after > ceilings).any():
+            bundle = arriving[(after - ceilings).argmax()].pop()
+        elif quota.shortfall(after) > tolerable:
+            bundle = leaving[np.where(after < before, after, np.inf).argmin()].pop()
+        else:
+            return sorted(granted)
         if bundle in granted:
             granted.remove(bundle)
-            after[bundle.target] -= bundle.size
-            after[bundle.shard] += bundle.size
-    return sorted(granted)
+            after[[bundle.shard, bundle.target]] += bundle.size, -bundle.size
 
 
-def _propagated(labels: DataFrame, edges: DataFrame, floor: float, ceiling: float, balance: Balance) -> DataFrame:
+def _propagated(labels: DataFrame, edges: DataFrame, quota: Quota, balance: Balance) -> DataFrame:
     """Sweep until nobody wants to move or can. Only totals per pair of shards, merit and lane are collected."""
     lanes = max(1, _BUNDLES_PER_MERIT // balance.shards**2)
     idle = 0
@@ -122,7 +133,7 @@ def _propagated(labels: DataFrame, edges: DataFrame, floor: float, ceiling: floa
         merit, lane = F.least(F.floor(F.log2("gain")), F.lit(_TOP_MERIT)), F.pmod("turn.lot", F.lit(lanes))
         movers = stored(_without_conflicts(wishes, edges).withColumns({"merit": merit, "lane": lane}))
         bundles = movers.groupBy(*_BUNDLE).agg(F.sum("size").alias("size"))
-        granted = granted_moves(bundles.collect(), _loads(labels, balance.shards), floor, ceiling)
+        granted = granted_moves(bundles.collect(), _loads(labels, balance.shards), quota)
         idle = 0 if granted else idle + 1
         permits = literal_rows(labels.sparkSession, granted, bundles.schema.toDDL())
         moves = movers.join(F.broadcast(permits), _BUNDLE, "left_semi").select("node", "target")
@@ -144,10 +155,10 @@ def partition_graph(nodes: DataFrame, links: DataFrame, balance: Balance = DEFAU
     totals = dict(nodes.groupBy("linked").sum("size").collect())
     bound, free = totals.get(True, 0), totals.get(False, 0)
     mean = (bound + free) / balance.shards
-    floor, ceiling = mean * (1 - balance.slack) - free / balance.shards, mean * (1 + balance.slack)
+    quota = Quota(mean * (1 - balance.slack), mean * (1 + balance.slack), spare=free)
 
     start = _poured(nodes.where("linked"), levelling_rooms([0] * balance.shards, bound), balance.seed)
-    labels = _propagated(stored(start), edges, floor, ceiling, balance)
+    labels = _propagated(stored(start), edges, quota, balance)
     rooms = levelling_rooms(_loads(labels, balance.shards), free)
     return labels.unionByName(_poured(nodes.where("NOT linked"), rooms, balance.seed)).select("node", "shard")
 
