@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,7 +50,7 @@ def test_targets_are_met_in_whole_blocks_in_every_shard(spark, rows, many_partit
     targets = {"Z": 2000, "\uffff": 40_000 / 3, "😀": 20_000 / 3, "null": 8000}
     assert by_source.target.first().to_dict() == pytest.approx(targets)
     assert by_source.taken.sum().to_dict() == pytest.approx(targets, abs=5)
-    for source, taken in by_source.taken_by_shard.sum().items():
+    for source, taken in by_source.taken_by_shard.apply(lambda rows: np.sum(list(rows), axis=0)).items():
         assert not (taken % 10).any() and list(taken) == pytest.approx([targets[source] / 8] * 8, abs=15)
     assert (mix.taken_by_shard.map(sum) == mix.taken).all()
     assert (by_source.taken.max() - by_source.taken.min()).max() <= 100 and (mix.taken % 100 > 0).sum() <= 4
@@ -59,8 +60,8 @@ def test_the_seed_and_not_the_partitioning_decides(spark, rows):
     def taken(frame, recipe: Recipe):
         return bag(mix_sources(frame, recipe).select("doc_id", "taken"))
 
-    frame = documents(spark, rows)
-    assert taken(frame.coalesce(1), presets.MIX) == taken(frame, presets.MIX) != taken(frame, replace(presets.MIX, seed=1))
+    frame, reseeded = documents(spark, rows), replace(presets.MIX, seed=1)
+    assert taken(frame.coalesce(1), presets.MIX) == taken(frame, presets.MIX) != taken(frame, reseeded)
 
 
 def test_whole_documents_are_repeated_or_left_out(spark, rows):

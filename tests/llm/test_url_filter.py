@@ -51,9 +51,10 @@ def model(spark):
 
 def test_lexical_features(spark):
     assert evaluate(spark, entropy(F.col("x")), "x string", ["", "aaaa", "a😀\n.", "aabc"]) == [0, 0, 2, 1.5]
-    parts = ["http://a-1.b.c/d//e?x=1&y=&z#q=2", "a-1.b.c", "/d//e"]
-    found = literal_rows(spark, [parts], "url string, host string, path string").select(named(lexical_features())).first()
-    assert (found.length, found.host_depth, found.path_depth, found.parameters, found.valued_parameters) == (32, 2, 2, 3, 1)
+    parts = [("http://a-1.b.c/d//e?x=1&y=&z#q=2", "a-1.b.c", "/d//e")]
+    found = literal_rows(spark, parts, "url string, host string, path string").select(named(lexical_features())).first()
+    assert (found.length, found.host_depth, found.path_depth) == (32, 2, 2)
+    assert (found.parameters, found.valued_parameters) == (3, 1)
     assert (found.digit_ratio, found.host_digit_ratio) == (3 / 32, 1 / 7)
 
 

@@ -130,7 +130,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """
     rows = stored(sketch_documents(documents, similarity).withColumn("row_no", F.monotonically_increasing_id()))
     itself = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "row_no")
-    distinct = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers").agg(F.min(itself).alias("head"))
+    worded = rows.where("n_shingles > 0")
+    distinct = worded.groupBy("digest", "n_shingles", "registers").agg(F.min(itself).alias("head"))
     nodes = stored(distinct.withColumns({"node": F.col("head.row_no"), "key": F.col("head.key")}))
 
     components = _components(documents, nodes, similarity)

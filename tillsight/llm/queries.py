@@ -40,7 +40,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of near equal bytes, with equal texts together where they fit."""
-    placed = shard_documents(_documents(spark, data_dir), Balance(shards=8), carry={"text_crc32": F.crc32(text_bytes())})
+    checksum = {"text_crc32": F.crc32(text_bytes())}
+    placed = shard_documents(_documents(spark, data_dir), Balance(shards=8), carry=checksum)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
