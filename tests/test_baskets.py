@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, by_key
 from tillsight.operators import baskets, tile_product
-from tillsight.operators.cooccurrence import top_partners
+from tillsight.operators.cooccurrence import sharded_tiles, top_partners
 from tillsight.operators.frames import literal_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -67,7 +67,7 @@ def test_a_basket_with_billions_of_pairs_is_counted_without_forming_them(spark):
 
 @pytest.mark.parametrize(("items_per_block", "entries_per_shard"), [(1000, 10**6), (4, 10**6), (4, 40), (1000, 10)])
 def test_top_partners(lines, listed, items_per_block, entries_per_shard, monkeypatch):
-    monkeypatch.setattr(tile_product, "_PRODUCTS_AT_ONCE", 50)
+    monkeypatch.setattr(tile_product, "PRODUCTS_AT_ONCE", 50)
     partners = defaultdict(Counter)
     for item, partner in (pair for items in listed.values() for pair in permutations(items, 2)):
         if item != partner:
@@ -86,3 +86,20 @@ def test_a_basket_of_the_whole_assortment_gives_each_item_its_lowest_partners(sp
     best = by_key(top_partners(lines, "basket", "item", count=1), "item", "partner")
     assert best.pop("0000") == "0001"
     assert len(best) == 4999 and set(best.values()) == {"0000"}
+
+
+def test_even_a_small_assortment_gives_every_core_a_tile(spark):
+    lines = spark.range(3000).selectExpr("id % 7 AS basket", "string(id % 100) AS item")
+    tiles = sharded_tiles(lines).select("low_block", "high_block").distinct()
+    assert tiles.count() >= spark.sparkContext.defaultParallelism
+
+
+def test_a_large_sparse_assortment_needs_no_dense_tile(spark):
+    lines = spark.range(400_000).selectExpr("id div 2 AS basket", "string(id) AS item")
+    partners = top_partners(lines, "basket", "item")
+    assert partners.selectExpr("count(*)", "every(bigint(item) ^ 1 = bigint(partner))").first() == (400_000, True)
+
+
+def test_lone_lines_leave_before_the_levels(lines, listed):
+    shared = baskets.without_lone_lines(lines, "basket")
+    assert shared.count() == sum(len(items) for items in listed.values() if len(items) > 1) < lines.count()

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import Lookup
 from tillsight.sources.scratch import materialize
 
 # A stretch of a basket covers 2 ** STRETCH_BITS positions. No task handles more of one basket at a time.
@@ -28,6 +29,13 @@ def whole_baskets(parts: DataFrame, basket: str) -> DataFrame:
     return parts.groupBy(basket).agg(F.flatten(in_order["items"]).alias("items"))
 
 
+def without_lone_lines(lines: DataFrame, basket: str) -> DataFrame:
+    """The lines that share their basket with another, computed once. In most shops they are the few."""
+    lines = materialize(lines)
+    shared = Lookup.of(lines.groupBy(basket).count().where("count > 1").select(basket), basket)
+    return materialize(shared.mark(lines, "_is_shared").where("_is_shared").select(*lines.columns))
+
+
 def ordered_pair_counts(
     lines: DataFrame, basket: str, item: str, position: str, stretch_bits: int = STRETCH_BITS
 ) -> DataFrame:
@@ -38,7 +46,7 @@ def ordered_pair_counts(
     a single task, counting goes by levels: level 0 counts within stretches of positions, level 1 treats each
     stretch as one position and counts between them, and so on. Two lines meet on exactly one level.
     """
-    lines = materialize(lines.select(basket, item, position).toDF("basket", "second_item", "position"))
+    lines = without_lone_lines(lines.select(basket, item, position).toDF("basket", "second_item", "position"), "basket")
     first, last = (bound or 0 for bound in lines.agg(F.min("position"), F.max("position")).first())
     level_count = max(1, math.ceil((last - first).bit_length() / stretch_bits))
     places = [F.shiftright(F.col("position") - first, level * stretch_bits) for level in range(level_count)]

@@ -3,7 +3,8 @@
 With A the basket-by-item matrix of line counts, the pair counts are the cells of the product A'A. A self-join
 would shuffle a row for every two items of a basket. This is a blocked matrix product instead:
 
-1. Items are hashed into blocks, which cuts every basket into fragments no longer than a block.
+1. Items are hashed into blocks, which cuts every basket into fragments no longer than a block. There are as few
+   blocks as give every core a tile and let a tile fit in memory, since each further block adds to the shuffle.
 2. Two blocks make a tile of the product. A fragment goes only to the tiles that its basket touches, so a very
    long basket is spread over many tasks.
 3. A tile that receives too much, as that of a best-seller does, is split into shards by basket.
@@ -14,6 +15,7 @@ would shuffle a row for every two items of a basket. This is a blocked matrix pr
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -29,12 +31,19 @@ ITEMS_PER_BLOCK = 2_000
 ENTRIES_PER_SHARD = 4_000_000
 
 _TILE = ["low_block", "high_block"]
+_SHARD = [*_TILE, "shard"]
 
 
-def _fragments(lines: DataFrame, items_per_block: int) -> DataFrame:
+def _block_count(lines: DataFrame, items_per_block: int, entries_per_shard: int) -> int:
+    """Blocks shrink until a tile fits one shard, but not below `items_per_block`, where shards become cheaper."""
+    line_count, item_count = lines.agg(F.count("*"), F.approx_count_distinct("item")).first()
+    for_cores = math.ceil(math.sqrt(2 * lines.sparkSession.sparkContext.defaultParallelism))
+    return max(for_cores, math.ceil(min(3 * line_count / entries_per_shard, item_count / items_per_block)))
+
+
+def _fragments(lines: DataFrame, blocks: int) -> DataFrame:
     """Per basket and block: its items there, their line counts, and all blocks that the basket touches."""
-    item_count = lines.agg(F.approx_count_distinct("item")).first()[0]
-    block = F.pmod(F.xxhash64("item"), F.lit(max(1, math.ceil(item_count / items_per_block))))
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks))
     # Once repeats are counted, no basket is longer than the assortment, and one shuffle serves both steps below.
     entries = lines.groupBy("basket", "item").agg(F.count("*").alias("lines")).repartition("basket")
     fragments = entries.groupBy("basket", block.alias("block")).agg(
@@ -43,8 +52,11 @@ def _fragments(lines: DataFrame, items_per_block: int) -> DataFrame:
     return fragments.withColumn("touched", F.collect_list("block").over(Window.partitionBy("basket")))
 
 
-def _sharded_tiles(fragments: DataFrame, entries_per_shard: int) -> DataFrame:
-    """Address each fragment to its tiles, and within a crowded tile to one shard."""
+def sharded_tiles(
+    lines: DataFrame, items_per_block: int = ITEMS_PER_BLOCK, entries_per_shard: int = ENTRIES_PER_SHARD
+) -> DataFrame:
+    """Cut lines of ``basket`` and ``item`` into fragments, each addressed to its tiles and to one shard of each."""
+    fragments = materialize(_fragments(lines, _block_count(lines, items_per_block, entries_per_shard)))
     addressed = fragments.withColumn("other", F.explode("touched")).select(
         F.least("block", "other").alias("low_block"),
         F.greatest("block", "other").alias("high_block"),
@@ -72,13 +84,15 @@ def top_partners(
     sizes bound a task's memory and never change the result.
     """
     ship_with_tasks(tile_product.__name__)
-    multiply_shard = tile_product.multiply_shard
+    multiply_shard, at_once = tile_product.multiply_shard, tile_product.PRODUCTS_AT_ONCE
 
-    def multiply(shard: pa.Table) -> pa.Table:
-        return multiply_shard(shard, count)
+    def multiply(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return multiply_shard(pa.Table.from_batches(list(shard)), count, at_once)
 
-    lines = lines.select(basket, item).toDF("basket", "item").dropna()
-    tiles = _sharded_tiles(materialize(_fragments(lines, items_per_block)), entries_per_shard)
-    cells = tiles.groupBy(*_TILE, "shard").applyInArrow(multiply, tile_product.CELL_SCHEMA)
+    spark, lines = lines.sparkSession, lines.select(basket, item).toDF("basket", "item").dropna()
+    tiles = sharded_tiles(lines, items_per_block, entries_per_shard)
+    # A tile's work is far more than its bytes suggest, so its partitions must not be coalesced by size.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cells = tiles.repartition(tasks, *_SHARD).groupBy(*_SHARD).applyInArrow(multiply, tile_product.CELL_SCHEMA)
     summed = cells.groupBy("item", "partner").agg(F.sum("pair_count").alias("pair_count"))
     return top_rows_per_group(summed, "item", [F.desc("pair_count"), "partner"], count)

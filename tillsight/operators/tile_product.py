@@ -1,14 +1,20 @@
-"""The step of `cooccurrence` that runs inside a task: multiplying out one shard of one tile."""
+"""The step of `cooccurrence` that runs inside a task: multiplying out one shard of one tile.
+
+The product is built a few rows at a time and holds only its non-zero cells, so time and memory follow the pairs
+that occur and not the size of the tile.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CELL_SCHEMA = "item string, partner string, pair_count bigint"
 
-_PRODUCTS_AT_ONCE = 1_000_000
+PRODUCTS_AT_ONCE = 500_000
 
 
 class _Side:
@@ -20,50 +26,68 @@ class _Side:
         items = pc.struct_field(entries, "item")
         lengths = pc.list_value_length(fragments["entries"]).to_numpy()
         self.names = pc.unique(items).sort()
-        self.item = pc.index_in(items, self.names).to_numpy()
+        self.item = pc.index_in(items, self.names).to_numpy().astype(np.int64)
         self.lines = pc.struct_field(entries, "lines").to_numpy()
         self.basket = np.repeat(fragments["basket_no"].to_numpy(), lengths)
 
 
-def _multiply(left: _Side, right: _Side) -> np.ndarray:
-    """The dense product of two sparse blocks, accumulated in slices of bounded size."""
-    tile = np.zeros(len(left.names) * len(right.names), dtype=np.int64)
+def _summed(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, with their sums: by counting where they lie close together, else by sorting."""
+    lowest, span = cells.min(), np.ptp(cells) + 1
+    if span <= 2 * len(cells):
+        sums = np.zeros(span, np.int64)
+        np.add.at(sums, cells - lowest, amounts)
+        occupied = np.flatnonzero(sums)
+        return occupied + lowest, sums[occupied]
+    order = np.argsort(cells)
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order[firsts]], np.add.reduceat(amounts[order], firsts)
+
+
+def _is_among_best(rows: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray:
+    """Mark the `count` largest sums of each row, the first among equals, by bisecting for the least of them."""
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+    sizes = np.diff(firsts, append=len(rows))
+    least, most = np.ones(len(firsts), np.int64), np.maximum.reduceat(sums, firsts)
+    while (least < most).any():
+        middle = (least + most + 1) // 2
+        enough = np.add.reduceat(sums >= np.repeat(middle, sizes), firsts) >= count
+        least, most = np.where(enough, middle, least), np.where(enough, most, middle - 1)
+    above, level = sums > np.repeat(least, sizes), sums == np.repeat(least, sizes)
+    level_so_far = np.cumsum(level)
+    last_admitted = level_so_far[firsts] - level[firsts] + count - np.add.reduceat(above, firsts)
+    return above | (level & (level_so_far <= np.repeat(last_admitted, sizes)))
+
+
+def _multiply(left: _Side, right: _Side, best: int | None, at_once: int) -> Iterator[pa.RecordBatch]:
+    """The non-zero cells of the left items' rows, or only the best of each. Partners are sorted, which settles ties."""
     starts = np.searchsorted(right.basket, left.basket, "left")
     widths = np.searchsorted(right.basket, left.basket, "right") - starts
-    borders = np.flatnonzero(np.diff(np.cumsum(widths) // _PRODUCTS_AT_ONCE)) + 1
-    for part in np.split(np.arange(len(widths)), borders):
-        width = widths[part]
-        from_left = np.repeat(part, width)
-        from_right = np.arange(len(from_left)) + np.repeat(starts[part] - np.cumsum(width) + width, width)
-        cells = left.item[from_left].astype(np.int64) * len(right.names) + right.item[from_right]
-        np.add.at(tile, cells, left.lines[from_left] * right.lines[from_right])
-    return tile.reshape(len(left.names), len(right.names))
-
-
-def _cells(tile: np.ndarray, items: pa.Array, partners: pa.Array, best: int | None) -> pa.Table:
-    """The non-zero cells of a tile, or only the best of each row. Partners are sorted, which settles ties."""
-    wanted = tile > 0
-    if best is not None:
-        np.put_along_axis(wanted, np.argsort(-tile, axis=1, kind="stable")[:, best:], False, axis=1)
-    rows, columns = np.nonzero(wanted)
-    return pa.table(
-        {"item": items.take(rows), "partner": partners.take(columns), "pair_count": tile[rows, columns]}
-    )
-
-
-def multiply_shard(shard: pa.Table, count: int) -> pa.Table:
+    by_item = np.argsort(left.item)
+    run_of_item = np.cumsum(np.bincount(left.item, widths)) // at_once
+    for run in np.split(by_item, np.flatnonzero(np.diff(run_of_item[left.item[by_item]])) + 1):
+        width = widths[run]
+        from_right = np.arange(width.sum()) + np.repeat(starts[run] - np.cumsum(width) + width, width)
+        if not len(from_right):
+            continue
+        cells = np.repeat(left.item[run] * len(right.names), width) + right.item[from_right]
+        cells, sums = _summed(cells, np.repeat(left.lines[run], width) * right.lines[from_right])
+        rows, columns = np.divmod(cells, len(right.names))
+        if left is right:
+            sums[rows == columns] = 0
+        wanted = np.flatnonzero(sums if best is None else _is_among_best(rows, sums, best))
+        items, partners = left.names.take(rows[wanted]), right.names.take(columns[wanted])
+        yield pa.record_batch({"item": items, "partner": partners, "pair_count": sums[wanted]})
+
+
+def multiply_shard(shard: pa.Table, count: int, at_once: int = PRODUCTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The pair counts of one shard, from the side of both items."""
     basket_numbers = pc.index_in(shard["basket"], pc.unique(shard["basket"]))
     shard = shard.append_column("basket_no", basket_numbers)
     best = count if shard["shard_count"][0].as_py() == 1 else None
 
     low = _Side(shard, "low_block")
-    if shard["low_block"][0] == shard["high_block"][0]:
-        tile = _multiply(low, low)
-        np.fill_diagonal(tile, 0)
-        return _cells(tile, low.names, low.names, best)
-    high = _Side(shard, "high_block")
-    tile = _multiply(low, high)
-    return pa.concat_tables(
-        [_cells(tile, low.names, high.names, best), _cells(tile.T, high.names, low.names, best)]
-    )
+    high = low if shard["low_block"][0] == shard["high_block"][0] else _Side(shard, "high_block")
+    yield from _multiply(low, high, best, at_once)
+    if high is not low:
+        yield from _multiply(high, low, best, at_once)
