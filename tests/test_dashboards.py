@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import by_key, saved
 from tillsight.dashboards import garden, houses
@@ -57,6 +58,14 @@ def test_the_heat_map_has_the_conditions_in_their_set_order(house_sales):
     assert heat_map.collect() == [(4, "Fair", None, None, None, 16.0, None)]
 
 
+def test_the_heat_map_keeps_unlisted_conditions_after_the_others(house_sales):
+    renamed = F.expr("CASE price WHEN 1 THEN 'Not inspected' WHEN 31 THEN 'good' ELSE 'Good' END")
+    grid = houses.rating_grid(house_sales.withColumn("condition_rating", renamed), HouseFilters(living_area=(0, 9999)))
+    heat_map = houses.rating_heat_map(grid)
+    assert heat_map.columns[-4:] == ["Good", "Very Good", "Not inspected", "good'"]
+    assert heat_map.first()[-4:] == (16, None, 1, 31)
+
+
 def test_a_refresh_replaces_the_previous_month(spark, house_sales, tmp_path):
     source, output = saved(house_sales, tmp_path / "houses.parquet"), str(tmp_path / "sheets")
     refresh_house_dashboard(spark, source, output)

@@ -96,9 +96,19 @@ def rating_grid(sales: DataFrame, filters: HouseFilters = HouseFilters()) -> Dat
 
 
 def rating_heat_map(grid: DataFrame) -> DataFrame:
-    """The mean prices of `rating_grid` with a column per listed condition, both axes in their set order."""
-    wide = grid.groupBy("view_order", "view_rating").pivot("condition_rating", list(CONDITION_ORDER))
-    return wide.max("avg_price").orderBy(F.asc_nulls_last("view_order"), "view_rating")
+    """The mean prices of `rating_grid` with a column per condition. On both axes, unlisted ratings come last.
+
+    Column names must differ in more than case, so a condition whose name is taken gets a prime.
+    """
+    grid = materialize(grid)
+    unlisted = grid.where("condition_order IS NULL").agg(F.collect_set("condition_rating")).first()[0]
+    conditions, names = [*CONDITION_ORDER, *sorted(unlisted)], ["view_order", "view_rating"]
+    for name in conditions:
+        while name.lower() in map(str.lower, names):
+            name += "'"
+        names.append(name)
+    wide = grid.groupBy(*names[:2]).pivot("condition_rating", conditions).max("avg_price")
+    return wide.toDF(*names).orderBy(F.asc_nulls_last("view_order"), "view_rating")
 
 
 def _with_empty_bins(cells: DataFrame, lowest: int, highest: int) -> DataFrame:
