@@ -12,8 +12,9 @@ from tillsight.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # Short queries spend their time compiling and allocating, so make both cheap.

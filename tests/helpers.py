@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillsight.operators.frames import literal_rows
 from tillsight.schemas import RAW_LINES, STORED_LINES
+from tillsight.session import session_settings
 
 ORDINARY_LINE = {
     "invoice_no": "1",
@@ -112,3 +114,31 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 def physical_plan(frame: DataFrame) -> str:
     """What ``explain("formatted")`` would print."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object], source: str, log_folder: Path) -> int:
+    """How many rows an action reads from the files whose path contains `source`, by an event log of its own."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    log_folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = (jvm.java.net.URI(log_folder.as_uri()), settings, context.hadoopConfiguration())
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), *place)
+    logger.start()
+    context.addSparkListener(logger)
+    try:
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+
+    def row_counters(node: dict) -> set[int]:
+        own = node["metrics"] if source in node["metadata"].get("Location", "") else []
+        found = {metric["accumulatorId"] for metric in own if metric["name"] == "number of output rows"}
+        return found.union(*map(row_counters, node["children"]))
+
+    events = list(map(json.loads, (log_folder / "events").read_bytes().splitlines()))
+    counters = set().union(*(row_counters(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event))
+    tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+    return sum(int(update["Update"]) for task in tasks for update in task["Accumulables"] if update["ID"] in counters)

@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.helpers import stored_lines
-from tillsight.models import lifetimes
+from tests.helpers import saved, stored_lines
+from tillsight.jobs.customers import forecast_lifetime_value
+from tillsight.models import lifetimes, likelihood
 from tillsight.models.lifetimes import LifetimeModel
 from tillsight.models.purchase_outlook import expected_purchases
 from tillsight.plans.customers.queries import clv_model_backtest, clv_probabilistic_model
@@ -69,7 +70,21 @@ def test_nothing_is_expected_where_nobody_ever_came_back(spark):
     assert LifetimeModel.fit(patterns).forecast(patterns).toPandas().predicted_clv.between(0, 0.01).all()
 
 
-def test_held_out_months_are_foreseen_roughly(spark, medium_data):
+def test_held_out_months_are_foreseen_roughly_and_better_than_by_a_steady_pace(spark, medium_data):
     totals = clv_model_backtest(spark, medium_data).toPandas().sum()
     assert totals.predicted_purchases == pytest.approx(totals.actual_purchases, rel=0.3)
     assert totals.predicted_revenue == pytest.approx(totals.actual_revenue, rel=0.3)
+    assert totals.model_error < totals.steady_error
+
+
+def test_a_forecast_notes_unbounded_parameters_and_is_not_published_unsettled(spark, tmp_path, monkeypatch):
+    rows = ({"customer_id": key, "invoice_date": f"200{key}-01-01 10:00"} for key in range(9))
+    lines = saved(stored_lines(spark, rows), tmp_path / "lines.parquet")
+    monkeypatch.setattr(likelihood, "_FARTHEST_FROM_START", 1.0)
+    ending = forecast_lifetime_value(spark, lines, str(tmp_path / "bounded")).notes["parameters"]
+    assert ending["settled"] and "alpha" in ending["at_limit"]
+
+    monkeypatch.setattr(likelihood, "MAX_PASSES", 1)
+    with pytest.raises(likelihood.FitError):
+        forecast_lifetime_value(spark, lines, str(tmp_path / "unsettled"))
+    assert not (tmp_path / "unsettled").exists()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.schemas import MONEY_PLACES
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -34,14 +37,29 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
+def amount_per(amount: Column | str, count: Column | str) -> Column:
+    """An exact amount over a count, as a double that is the same for equal quotients such as 0.30 / 3 and 0.10 / 1.
+
+    Both sides are made whole numbers first, so that the division is the only step that rounds.
+    """
+    unit = Decimal(10**MONEY_PLACES)
+    return ratio(_column(amount) * unit, _column(count) * unit)
+
+
 def mean(value: Column | str) -> Column:
-    """Aggregate: the mean as a double. Spark's ``avg`` would round a mean of money to six places."""
-    return ratio(F.sum(value), F.count(value))
+    """Aggregate: the mean as a double. Spark's ``avg`` would round a mean of money to a few places."""
+    return amount_per(F.sum(value), F.count(value))
+
+
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether two values differ. The variance of a constant is rounding noise, not always 0."""
+    return F.min(value) < F.max(value)
 
 
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson correlation over the rows that have both values; null if either is constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    both_vary = varies(F.when(y.isNotNull(), x)) & varies(F.when(x.isNotNull(), y))
+    return F.when(both_vary, F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))))
 
 
 def nan_to_null(value: Column) -> Column:

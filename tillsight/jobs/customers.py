@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.models.lifetimes import LifetimeModel, purchase_patterns
+from tillsight.models.likelihood import FitError
 from tillsight.operators.profiling import first_rows, missing_values
-from tillsight.retail import customers, overview, rfm
-from tillsight.retail.customer_value import CustomerValue
+from tillsight.retail import cards, customers, overview, rfm
+from tillsight.retail.churn import CHURN_AFTER_DAYS, LABEL
+from tillsight.retail.customer_value import CustomerValue, Scenario
 from tillsight.retail.lifetime_value import HORIZON_MONTHS, MONTHLY_DISCOUNT_RATE
+from tillsight.retail.segment_history import segment_history, segment_moves
 from tillsight.sources.inputs import read_stored_lines
-from tillsight.sources.versions import Version, new_draft, publish_reports
+from tillsight.sources.versions import Version, current_version, new_draft, publish_reports
 
 KEY_FINDINGS = "key_findings"
 CUSTOMER_SUMMARY = "customer_summary"
@@ -21,6 +26,9 @@ SEGMENT_SUMMARY = "segment_summary"
 HIGH_VALUE = "high_value_customers"
 WIN_BACK = "at_risk_high_value"
 FORECAST = "forecast"
+CUSTOMER_REPORT = "customer_report"
+SEGMENT_HISTORY, SEGMENT_MOVES = "segment_history", "segment_moves"
+CUSTOMER_CARDS, PRODUCT_CARDS = "customer_cards", "product_cards"
 
 
 def explore_lines(spark: SparkSession, lines: str, output: str) -> Version:
@@ -58,9 +66,18 @@ def export_win_back_list(spark: SparkSession, lines: str, output: str) -> Versio
     return publish_reports(spark, output, _win_back_reports(CustomerValue.of(read_stored_lines(spark, lines))))
 
 
-def export_value_reports(spark: SparkSession, lines: str, output: str) -> Version:
+def export_value_reports(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    reference_date: datetime | None = None,
+    quantiles: int = rfm.QUINTILES,
+    months: int = HORIZON_MONTHS,
+    discount_rate: float = MONTHLY_DISCOUNT_RATE,
+) -> Version:
     """Report segments and lifetime value with both campaign lists; an empty win-back list is left out."""
-    value = CustomerValue.of(read_stored_lines(spark, lines))
+    scenario = Scenario(reference_date, quantiles, months, discount_rate)
+    value = CustomerValue.of(read_stored_lines(spark, lines), scenario)
     reports = {
         CUSTOMER_VALUE: value.combined_report(),
         SEGMENT_SUMMARY: rfm.segment_summary(value.customers),
@@ -71,6 +88,50 @@ def export_value_reports(spark: SparkSession, lines: str, output: str) -> Versio
     return publish_reports(spark, output, reports)
 
 
+def export_customer_report(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    reference_date: datetime | None = None,
+    quantiles: int = rfm.QUINTILES,
+    months: int = HORIZON_MONTHS,
+    discount_rate: float = MONTHLY_DISCOUNT_RATE,
+    threshold_days: int = CHURN_AFTER_DAYS,
+) -> Version:
+    """Report every customer's scores, segment, value and churn status under one set of settings."""
+    scenario = Scenario(reference_date, quantiles, months, discount_rate, threshold_days)
+    report = CustomerValue.of(read_stored_lines(spark, lines), scenario).everyone().select(
+        "customer_id", *rfm.MEASURES, *rfm.SCORES, "segment", "predicted_clv", "value_segment", LABEL
+    )
+    return publish_reports(spark, output, {CUSTOMER_REPORT: report})
+
+
+def rebuild_segment_history(spark: SparkSession, lines: str, output: str) -> Version:
+    """Store every customer's segment at each month's end, and report how many moved between segments."""
+    draft = new_draft(spark, output)
+    draft.write_table(SEGMENT_HISTORY, segment_history(read_stored_lines(spark, lines)))
+    draft.write_report(SEGMENT_MOVES, segment_moves(draft.preview().read(SEGMENT_HISTORY)))
+    return draft.publish()
+
+
+def publish_cards(spark: SparkSession, lines: str, output: str) -> Version:
+    """Store every customer's and every product's card, in the order of their keys so that one is quickly found."""
+    rows, draft = read_stored_lines(spark, lines), new_draft(spark, output)
+    of_customers = cards.customer_cards(rows).orderBy("customer_id")
+    draft.write_tables({CUSTOMER_CARDS: of_customers, PRODUCT_CARDS: cards.product_cards(rows).orderBy("stock_code")})
+    return draft.publish()
+
+
+def customer_card(spark: SparkSession, published: str, customer_id: int) -> DataFrame:
+    """One customer's card with their top five products, from the output of `publish_cards`; none if unknown."""
+    return current_version(spark, published).read(CUSTOMER_CARDS).where(F.col("customer_id") == customer_id)
+
+
+def product_card(spark: SparkSession, published: str, stock_code: str) -> DataFrame:
+    """One product's card with its top five countries, from the output of `publish_cards`; none if unknown."""
+    return current_version(spark, published).read(PRODUCT_CARDS).where(F.col("stock_code") == stock_code)
+
+
 def forecast_lifetime_value(
     spark: SparkSession,
     lines: str,
@@ -78,9 +139,14 @@ def forecast_lifetime_value(
     months: int = HORIZON_MONTHS,
     discount_rate: float = MONTHLY_DISCOUNT_RATE,
 ) -> Version:
-    """Store every customer's value under the probabilistic model, and note its fitted parameters."""
+    """Store every customer's value under the probabilistic model, and note how its fit ended.
+
+    The notes hold the parameters, and name those that the data could not pin down. An unsettled fit is an error.
+    """
     patterns = purchase_patterns(read_stored_lines(spark, lines))
     model = LifetimeModel.fit(patterns)
+    if not model.settled:
+        raise FitError(f"Nothing was published in {output}, because the fit did not settle: {model}")
     draft = new_draft(spark, output)
     draft.write_table(FORECAST, model.forecast(patterns, months, discount_rate))
     return draft.publish(parameters=asdict(model))

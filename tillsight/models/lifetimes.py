@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.distributions import log_gamma
+from tillsight.functions.numbers import ratio
 from tillsight.models import purchase_outlook
-from tillsight.models.likelihood import maximise_likelihood
+from tillsight.models.likelihood import Fit, maximise_likelihood
 from tillsight.operators.frames import overall
 from tillsight.operators.joins import Lookup
 from tillsight.retail.lifetime_value import DAYS_PER_MONTH, HORIZON_MONTHS, MONTHLY_DISCOUNT_RATE, discount_factors
@@ -51,7 +52,7 @@ def _log_odds_of_having_left(r: Column, alpha: Column, a: Column, b: Column) ->
     return F.when(repeats > 0, F.log(a) - F.log(b + (repeats - 1)) + (r + repeats) * silence).otherwise(-float("inf"))
 
 
-def _fit_purchases(patterns: DataFrame) -> dict[str, float]:
+def _fit_purchases(patterns: DataFrame) -> Fit:
     # Customers with the same three day counts are alike to the model, so the calendar bounds these rows.
     kinds = patterns.groupBy("repeat_purchases", "active_days", "observed_days").agg(F.count("*").alias("weight"))
     r, alpha, a, b = map(F.col, ("r", "alpha", "a", "b"))
@@ -64,7 +65,7 @@ def _fit_purchases(patterns: DataFrame) -> dict[str, float]:
     return maximise_likelihood(materialize(kinds), pace + staying + either_fate, start)
 
 
-def _fit_spend(patterns: DataFrame) -> dict[str, float]:
+def _fit_spend(patterns: DataFrame) -> Fit:
     revenue, purchases = F.col("revenue"), F.col("repeat_purchases") + 1
     paying = patterns.where(revenue > 0)
     kinds = paying.groupBy("repeat_purchases", "revenue").agg(F.count("*").alias("weight"))
@@ -79,13 +80,15 @@ def _fit_spend(patterns: DataFrame) -> dict[str, float]:
         - (shape + q) * F.log(v + revenue)
     )
     typical_spend = paying.agg(F.exp(F.avg(F.log(revenue / purchases)))).first()[0] or 1.0
-    fitted = maximise_likelihood(materialize(kinds), log_likelihood, {"p": 2.0, "q_excess": 2.0, "v": typical_spend})
-    return {"p": fitted["p"], "q": fitted["q_excess"] + 1, "v": fitted["v"]}
+    return maximise_likelihood(materialize(kinds), log_likelihood, {"p": 2.0, "q_excess": 2.0, "v": typical_spend})
 
 
 @dataclass(frozen=True)
 class LifetimeModel:
-    """The fitted parameters, under the names they have in the papers. Time is in days."""
+    """The fitted parameters, under the names they have in the papers, and how their fit ended.
+
+    Time is in days. A parameter is `at_limit` if the data do not bound it, as when nobody ever came back.
+    """
 
     r: float
     alpha: float
@@ -94,6 +97,8 @@ class LifetimeModel:
     p: float
     q: float
     v: float
+    settled: bool = True
+    at_limit: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, patterns: DataFrame) -> LifetimeModel:
@@ -101,7 +106,9 @@ class LifetimeModel:
         purchases, spend = concurrently(
             patterns.sparkSession, lambda: _fit_purchases(patterns), lambda: _fit_spend(patterns)
         )
-        return cls(**purchases, **spend)
+        p, q_excess, v = spend.parameters.values()
+        ending = {"settled": purchases.settled and spend.settled, "at_limit": purchases.at_limit + spend.at_limit}
+        return cls(**purchases.parameters, p=p, q=q_excess + 1, v=v, **ending)
 
     def probability_active(self) -> Column:
         """The chance that a customer has not left."""
@@ -154,6 +161,8 @@ def backtest(lines: DataFrame, months: int = 6, top_group: int = 7) -> DataFrame
     """Fit on all but the last months, and set the forecast for them beside what customers then really did.
 
     One row per number of repeat purchases before the cutoff; the row of `top_group` includes all higher ones.
+    ``steady_purchases`` is the plain projection, in which everyone keeps their pace, and the two ``_error`` columns
+    sum each customer's squared error in purchases.
     """
     day = F.col("invoice_date").cast("date")
     cutoff = F.date_sub(F.lit(lines.agg(F.max(day)).first()[0]), months * DAYS_PER_MONTH)
@@ -162,6 +171,7 @@ def backtest(lines: DataFrame, months: int = 6, top_group: int = 7) -> DataFrame
     later = lines.where(day > cutoff).groupBy("customer_id").agg(
         F.count_distinct(day).alias("later_purchases"), F.sum("total_price").cast("double").alias("later_revenue")
     )
+    steady = ratio("repeat_purchases", "observed_days", default=0) * (months * DAYS_PER_MONTH)
     return (
         forecast.join(later, "customer_id", "left")
         .fillna(0, ["later_purchases", "later_revenue"])
@@ -172,5 +182,8 @@ def backtest(lines: DataFrame, months: int = 6, top_group: int = 7) -> DataFrame
             F.sum("later_purchases").alias("actual_purchases"),
             F.sum("predicted_clv").alias("predicted_revenue"),
             F.sum("later_revenue").alias("actual_revenue"),
+            F.sum(steady).alias("steady_purchases"),
+            F.sum((F.col("expected_purchases") - F.col("later_purchases")) ** 2).alias("model_error"),
+            F.sum((steady - F.col("later_purchases")) ** 2).alias("steady_error"),
         )
     )

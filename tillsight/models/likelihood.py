@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Callable, Mapping
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,18 @@ _LEAST_CURVATURE = 1e-7
 _LEAST_GAIN_PER_ROW = 1e-7
 
 
+class FitError(RuntimeError):
+    """A fit ran out of passes before it settled."""
+
+
+class Fit(NamedTuple):
+    """Where a search ended, whether it had settled, and the parameters that ran to the edge of its range."""
+
+    parameters: dict[str, float]
+    settled: bool = True
+    at_limit: tuple[str, ...] = ()
+
+
 def _local_shape(
     evaluate: Callable[[np.ndarray], np.ndarray], centre: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -45,14 +57,14 @@ def _uphill_step(gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
     return directions @ np.clip(lengths, -_LONGEST_STEP, _LONGEST_STEP)
 
 
-def maximise_likelihood(rows: DataFrame, log_likelihood: Column, start: Mapping[str, float]) -> dict[str, float]:
+def maximise_likelihood(rows: DataFrame, log_likelihood: Column, start: Mapping[str, float]) -> Fit:
     """The parameters under which the rows are most likely; `start` itself if there are no rows.
 
     `rows` should be materialized and have a ``weight``, and `log_likelihood` refers to the parameters as columns.
     Each step of the search is one pass over the rows, which returns a few dozen numbers.
     """
     if rows.isEmpty():
-        return dict(start)
+        return Fit(dict(start))
     mean_log_likelihood = F.sum(F.col("weight") * log_likelihood) / F.sum("weight")
 
     def evaluate(points: np.ndarray) -> np.ndarray:
@@ -64,9 +76,10 @@ def maximise_likelihood(rows: DataFrame, log_likelihood: Column, start: Mapping[
     origin = position = np.log(list(start.values()))
     best, gradient, hessian = _local_shape(evaluate, position)
     step = _uphill_step(gradient, hessian)
+    settled = False
     for _ in range(MAX_PASSES):
         step = np.clip(position + step, origin - _FARTHEST_FROM_START, origin + _FARTHEST_FROM_START) - position
-        if gradient @ step < _LEAST_GAIN_PER_ROW:
+        if settled := bool(gradient @ step < _LEAST_GAIN_PER_ROW):
             break
         value, *derivatives = _local_shape(evaluate, position + step)
         if value > best:
@@ -74,6 +87,5 @@ def maximise_likelihood(rows: DataFrame, log_likelihood: Column, start: Mapping[
             step = _uphill_step(*derivatives)
         else:
             step = step / 4
-    else:
-        warnings.warn(f"The fit of {', '.join(start)} had not settled after {MAX_PASSES} passes.", stacklevel=2)
-    return dict(zip(start, np.exp(position).tolist()))
+    at_limit = (name for name, moved in zip(start, position - origin) if abs(moved) > _FARTHEST_FROM_START - _PROBE)
+    return Fit(dict(zip(start, np.exp(position).tolist())), settled, tuple(at_limit))

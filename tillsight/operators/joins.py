@@ -52,11 +52,3 @@ class Lookup:
         """Add a column that is true on the rows with a listed key, and false on the others."""
         joined = self._left_join(frame, self.rows.select(*self.keys, F.lit(True).alias(flag)))
         return joined.withColumn(flag, F.col(flag).isNotNull())
-
-    def narrow_if_cheap(self, frame: DataFrame) -> DataFrame:
-        """At least the rows with a listed key: exactly those if that takes no shuffle, else all of them.
-
-        This is for rows that are about to be aggregated by the key, which shrinks them more cheaply than a
-        shuffled join would, and without sending a very frequent key to a single task.
-        """
-        return frame.join(F.broadcast(self.rows), self.keys, "left_semi") if self.is_small else frame

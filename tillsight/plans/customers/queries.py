@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,10 @@ from tillsight.operators.frames import as_doubles, labelled, stack
 from tillsight.operators.profiling import value_counts
 from tillsight.operators.ranking import with_top_rank
 from tillsight.retail import customers, lifetime_value, rfm
-from tillsight.retail.customer_value import MARKED_CUSTOMERS, CustomerValue
+from tillsight.retail.cards import card_entries
+from tillsight.retail.customer_value import MARKED_CUSTOMERS, CustomerValue, Scenario
 from tillsight.retail.rollups import purchase_history
+from tillsight.session import concurrently
 from tillsight.sources.inputs import TRANSACTIONS, read_transactions, table_path
 from tillsight.sources.scratch import scratch_folder
 
@@ -149,3 +154,26 @@ def clv_probabilistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def clv_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well that model, fitted without the last six months, foresees their purchases and revenue."""
     return lifetimes.backtest(read_transactions(spark, data_dir))
+
+
+def customer_scenario_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's report under the standard settings, and under a custom set that looks a month ahead."""
+    latest = read_transactions(spark, data_dir).agg(F.max("invoice_date")).first()[0]
+    custom = Scenario(latest and latest + timedelta(days=30), 4, months=6, discount_rate=0.02, threshold_days=180)
+
+    def report(name: str, scenario: Scenario) -> DataFrame:
+        reports = jobs.export_customer_report(spark, *_job_paths(spark, data_dir), **asdict(scenario))
+        return labelled(reports.read(jobs.CUSTOMER_REPORT).drop("frequency", "monetary"), scenario=name)
+
+    return stack(concurrently(spark, lambda: report("standard", Scenario()), lambda: report("custom", custom)))
+
+
+def segment_migration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's segment as it stood at each month's end, beside that of the month before."""
+    return as_doubles(jobs.rebuild_segment_history(spark, *_job_paths(spark, data_dir)).read(jobs.SEGMENT_HISTORY))
+
+
+def drilldown_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored customer and product cards, with a row for each entry of their top five."""
+    published = jobs.publish_cards(spark, *_job_paths(spark, data_dir))
+    return as_doubles(card_entries(published.read(jobs.CUSTOMER_CARDS), published.read(jobs.PRODUCT_CARDS)))

@@ -47,8 +47,7 @@ def retail_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines each cleaning rule removes, in order."""
-    raw = read_table(spark, data_dir, RAW_EXPORT)
-    return cleaning.audit(raw, cleaning.fit_rules(raw))
+    return cleaning.Screening.of(read_table(spark, data_dir, RAW_EXPORT)).audit()
 
 
 def cleaned_export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +102,12 @@ def retail_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(reports.read(end_to_end.CUSTOMER_REPORT))
 
 
+def retail_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each uploaded retail file's records on their way through cleaning into the warehouse."""
+    accounts = end_to_end.load_files(spark, table_path(data_dir, "upload_files"), scratch_folder(spark, "retail"))
+    return as_doubles(accounts.read(end_to_end.FILE_ACCOUNT))
+
+
 def fact_table_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a copy arranged for lookups: all lines with the newest line's customer, product, invoice or date."""
     lines = table_path(data_dir, TRANSACTIONS)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import timestamp_literal
 from tillsight.functions.numbers import mean, percent, total
 from tillsight.operators.frames import side_by_side, stack
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.operators.ranking import in_top_fraction, rank_in_summary, with_top_rank
-from tillsight.retail import lifetime_value, rfm
+from tillsight.retail import churn, lifetime_value, rfm
 from tillsight.retail.customers import TOP_CUSTOMER_FRACTION
 from tillsight.retail.rollups import purchase_history
 from tillsight.session import concurrently
@@ -25,23 +27,43 @@ RETENTION_UPLIFT = 0.15
 MARKED_CUSTOMERS = 10
 
 
+@dataclass(frozen=True)
+class Scenario:
+    """The settings of an analysis. A reference date ends recency, observation and silence, but filters no lines."""
+
+    reference_date: date | None = None
+    quantiles: int = rfm.QUINTILES
+    months: int = lifetime_value.HORIZON_MONTHS
+    discount_rate: float = lifetime_value.MONTHLY_DISCOUNT_RATE
+    threshold_days: int = churn.CHURN_AFTER_DAYS
+
+    def projected(self, customers: DataFrame) -> DataFrame:
+        """The repeat buyers of a purchase history, with their value over this horizon."""
+        buyers = lifetime_value.repeat_buyers(customers, self.reference_date)
+        return lifetime_value.with_projection(buyers, self.months, self.discount_rate)
+
+
+STANDARD = Scenario()
+
+
 @dataclass(frozen=True)
 class CustomerValue:
     """All `customers` with their segments, and the repeat `buyers` among them with their predicted value."""
 
     customers: DataFrame
     buyers: DataFrame
+    scenario: Scenario = STANDARD
 
     @classmethod
-    def of(cls, lines: DataFrame) -> CustomerValue:
+    def of(cls, lines: DataFrame, scenario: Scenario = STANDARD) -> CustomerValue:
         """Read the lines once. Value is added to the segmented rows, so the two need no join."""
         history = purchase_history(lines)
         customers, tier = concurrently(
             lines.sparkSession,
-            lambda: rfm.segmented(history),
-            lambda: lifetime_value.value_tier(lifetime_value.projected(history)),
+            lambda: rfm.segmented(history, scenario.reference_date, scenario.quantiles),
+            lambda: lifetime_value.value_tier(scenario.projected(history)),
         )
-        return cls(customers, lifetime_value.projected(customers).withColumn("value_segment", tier))
+        return cls(customers, scenario.projected(customers).withColumn("value_segment", tier), scenario)
 
     @property
     def is_high_value(self) -> Column:
@@ -57,8 +79,10 @@ class CustomerValue:
         return F.col("segment").isin(*QUIET_SEGMENTS) & (F.col("monetary") > quartile[0].lower)
 
     def everyone(self) -> DataFrame:
-        """The buyers together with the one-time customers, whose value columns are null."""
-        return stack([self.buyers, self.customers.where(F.col("orders") <= 1)])
+        """The buyers together with the one-time customers, whose value columns are null, and who has churned."""
+        now = F.coalesce(timestamp_literal(self.scenario.reference_date), "observed_until")
+        has_churned = churn.has_churned(F.col("last_purchase"), now, self.scenario.threshold_days)
+        return stack([self.buyers, self.customers.where(F.col("orders") <= 1)]).withColumn(churn.LABEL, has_churned)
 
     def combined_report(self) -> DataFrame:
         """Measures, scores, segment, predicted value and tier of every repeat buyer."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.conditions import first_match, position_in
 from tillsight.functions.dates import elapsed_days, timestamp_literal
-from tillsight.functions.numbers import ratio
+from tillsight.functions.numbers import amount_per, ratio
 from tillsight.operators.quantiles import exact_quantiles
 
 HORIZON_MONTHS = 12
@@ -31,7 +31,7 @@ def historic_value(history: DataFrame) -> DataFrame:
         "first_purchase",
         "last_purchase",
         F.col("lifespan_days").alias("customer_lifespan_days"),
-        ratio("revenue", "orders").alias("avg_order_value"),
+        amount_per("revenue", "orders").alias("avg_order_value"),
     )
 
 
@@ -45,7 +45,7 @@ def repeat_buyers(history: DataFrame, observation_end: date | None = None) -> Da
     return history.where(F.col("orders") > 1).withColumns(
         {
             "repeat_orders": F.col("orders") - 1,
-            "monetary_value": ratio("revenue", "orders"),
+            "monetary_value": amount_per("revenue", "orders"),
             "t_days": elapsed_days(F.col("first_purchase"), end),
         }
     )

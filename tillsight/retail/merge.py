@@ -1,8 +1,10 @@
-"""Working out what a batch of new and re-sent invoices changes in the warehouse."""
+"""Working out what a batch of new and re-sent invoices changes in the warehouse.
+
+Only the lines of the months that change are read. The rest is known from the warehouse's monthly subtotals.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.frames import conform, labelled, stack
 from tillsight.operators.joins import Lookup
-from tillsight.retail import customers, products
+from tillsight.retail.subtotals import customer_measures, product_measures
 from tillsight.schemas import FACT_TABLE
-from tillsight.sources.scratch import materialize
-from tillsight.sources.warehouse import Warehouse
+from tillsight.sources.scratch import stored
+from tillsight.sources.warehouse import BY_CUSTOMER, BY_INVOICE, BY_PRODUCT, Warehouse
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,7 @@ class InvoiceMerge:
     """The effect on a warehouse of a batch whose lines replace all stored lines of the same invoices.
 
     `months` are the parts of the fact table that change, and `lines` is their whole new content. `changes` has
-    the keys of the lines that come, with ``sign`` 1, and of those that go, with -1.
+    the lines that come, with ``sign`` 1, and those that go, with -1.
     """
 
     before: Warehouse
@@ -37,9 +39,9 @@ class InvoiceMerge:
         """
         invoices, is_resent = Lookup.of_values(batch, "invoice_no"), F.col("is_resent")
         stored_months = (
-            invoices.mark(warehouse.transactions, "is_resent")
+            invoices.mark(warehouse.subtotals(BY_INVOICE), "is_resent")
             .groupBy("year_month")
-            .agg(F.bool_or(is_resent), F.max(F.when(~is_resent, F.col("transaction_id"))))
+            .agg(F.bool_or(is_resent), F.max(F.when(~is_resent, F.col("last_id"))))
             .collect()
         )
         batch_months = dict(batch.groupBy("year_month").agg(F.min("row_seq")).collect())
@@ -49,40 +51,31 @@ class InvoiceMerge:
         new_id = F.col("row_seq") - min(batch_months.values(), default=0) + last_kept + 1
         added = conform(batch.withColumn("transaction_id", new_id), FACT_TABLE)
         affected = invoices.mark(warehouse.lines_of_months(months), "is_resent")
-        changes = stack([labelled(added, sign=1), labelled(affected.where(is_resent), sign=-1)])
-        return cls(
-            warehouse,
-            months,
-            lines=stack([added, affected.where(~is_resent).drop("is_resent")]),
-            changes=materialize(changes.select("sign", "invoice_no", "customer_id", "stock_code")),
-        )
+        old = affected.withColumn("sign", -is_resent.cast("int")).drop("is_resent")
+        signed = stored(stack([labelled(added, sign=1), old]))
+        return cls(warehouse, months, lines=signed.where("sign >= 0").drop("sign"), changes=signed.where("sign != 0"))
 
-    def _refreshed(
-        self, stored: DataFrame, key: str, orders: str, roll_up: Callable[[DataFrame], DataFrame], facts: DataFrame
-    ) -> DataFrame:
-        """A dimension whose touched rows are rolled up anew from the merged facts, while the others stay.
+    def _refreshed(self, dimension: DataFrame, key: str, orders: str, measures: DataFrame) -> DataFrame:
+        """A dimension whose touched rows take their measures from the merged subtotals, while the others stay.
 
-        Invoices come and go whole, so the order count follows from the changes alone. That spares the one measure
-        which would shuffle the fact table; the others are summed up where the lines lie.
+        Invoices come and go whole, so the order count follows from the changes alone.
         """
         invoices = self.changes.select(key, "invoice_no", "sign").distinct()
-        gains = invoices.groupBy(key).agg(F.sum("sign").alias("gain"))
-        counts = gains.join(stored, key, "left").select(
+        gains = stored(invoices.groupBy(key).agg(F.sum("sign").alias("gain")))
+        counts = gains.join(dimension, key, "left").select(
             key, (F.coalesce(orders, F.lit(0)) + F.col("gain")).alias(orders)
         )
-        touched = Lookup.of_values(self.changes, key)
-        renewed = roll_up(touched.narrow_if_cheap(facts)).drop(orders).join(counts, key)
-        return stack([stored.join(touched.rows, key, "left_anti"), renewed])
+        return stack([dimension.join(gains, key, "left_anti"), measures.join(counts, key)])
 
-    def customer_dimension(self, merged_facts: DataFrame) -> DataFrame:
+    def customer_dimension(self, after: Warehouse) -> DataFrame:
         """The customers after the merge; one who is left without lines is gone."""
-        stored = self.before.customers
-        return self._refreshed(stored, "customer_id", "total_transactions", customers.dimension, merged_facts)
+        measures = customer_measures(after.subtotals(BY_CUSTOMER))
+        return self._refreshed(self.before.customers, "customer_id", "total_transactions", measures)
 
-    def product_dimension(self, merged_facts: DataFrame) -> DataFrame:
+    def product_dimension(self, after: Warehouse) -> DataFrame:
         """The products after the merge."""
-        stored = self.before.products
-        return self._refreshed(stored, "stock_code", "num_transactions", products.dimension, merged_facts)
+        measures = product_measures(after.subtotals(BY_PRODUCT))
+        return self._refreshed(self.before.products, "stock_code", "num_transactions", measures)
 
     def customer_statuses(self) -> DataFrame:
         """The customers who gain or lose a line, with ``status`` new if they were unknown, else touched."""

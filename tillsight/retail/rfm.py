@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillsight.functions.conditions import how_many
+from tillsight.functions.conditions import all_of, how_many
 from tillsight.functions.dates import elapsed_days, timestamp_literal
 from tillsight.functions.numbers import mean
 from tillsight.operators.frames import long_form
-from tillsight.operators.quantiles import SKETCH_ACCURACY, Number
+from tillsight.operators.quantiles import SKETCH_ACCURACY
 from tillsight.operators.ranking import percent_of_summary, rank_in_summary
 from tillsight.operators.selection import comes_after, rows_at_ranks
 
@@ -47,10 +47,8 @@ LAST_SEGMENT = "Lost"
 # An estimated border divides the customers that tie on it in steps of this many.
 _TIE_STEPS = 500
 
-# Sketches work in doubles, which cannot tell larger ids apart.
-_LARGEST_SKETCHED_ID = 2**53
-
-Borders = Mapping[str, Sequence[Row]]
+# Per measure, the ``value`` and ``tie`` of each border, as rows or as struct columns.
+Borders = Mapping[str, Sequence[Row | Column]]
 
 
 def with_metrics(history: DataFrame, reference_date: date | None = None) -> DataFrame:
@@ -63,45 +61,54 @@ def with_metrics(history: DataFrame, reference_date: date | None = None) -> Data
     return history.withColumns({"recency": recency, "frequency": F.col("orders"), "monetary": F.col("revenue")})
 
 
-def exact_borders(metrics: DataFrame, quantiles: int = QUINTILES) -> Borders:
-    """Per measure, the last customer of every quantile but the top one, by value and then by id."""
+def exact_borders(metrics: DataFrame, quantiles: int = QUINTILES, by: Sequence[str] = ()) -> Borders:
+    """Per measure, the last customer of every quantile but the top one, by value and then by id.
+
+    With a few groups `by` which to divide the customers, each has its own borders, named ``group:measure``.
+    """
 
     def border_ranks(size: int) -> list[int]:
         return [step * (size - 1) // quantiles + 1 for step in range(1, quantiles)]
 
     keyed = metrics.withColumns({"tie": F.col("customer_id"), "weight": F.lit(1)})
-    values = long_form(keyed, {name: F.col(name) for name in MEASURES}, keep=["tie", "weight"])
-    found = rows_at_ranks(values, ["value", "tie"], border_ranks)
+    values = long_form(keyed, {name: F.col(name) for name in MEASURES}, keep=["tie", "weight", *by])
+    found = rows_at_ranks(values.withColumn("series", F.concat_ws(":", *by, "series")), ["value", "tie"], border_ranks)
     return {name: [rows.at[rank] for rank in border_ranks(rows.size)] for name, rows in found.items()}
 
 
 def estimated_borders(metrics: DataFrame, quantiles: int = QUINTILES) -> Borders:
-    """`exact_borders` to within about a thousandth of the customers, from two passes and no shuffle.
+    """`exact_borders` to within about a thousandth of the customers, from three passes and no shuffle.
 
     The first pass sketches the border values. Very many customers can tie on one, as those with a single order
-    do, so the second sketches the ids among them, to find where the border runs through the tie.
+    do, so the others sketch the ids among them, to find where the border runs through the tie. Sketches work in
+    doubles, so the ids are taken in two halves of 32 bits.
     """
-    fractions = [step / quantiles for step in range(1, quantiles)]
-    first = metrics.agg(
-        F.count("*").alias("size"),
-        F.bool_and(F.col("customer_id").between(-_LARGEST_SKETCHED_ID, _LARGEST_SKETCHED_ID)).alias("fits"),
-        *(F.percentile_approx(name, fractions, SKETCH_ACCURACY).alias(name) for name in MEASURES),
-    ).first()
-    if not first.fits:
-        return exact_borders(metrics, quantiles)
-
+    cuts = [(name, step / quantiles) for name in MEASURES for step in range(1, quantiles)]
+    fractions = [fraction for _, fraction in cuts[: quantiles - 1]]
+    sketches = (F.percentile_approx(name, fractions, SKETCH_ACCURACY) for name in MEASURES)
+    size, *values = metrics.agg(F.count("*"), *sketches).first()
+    if not size:
+        return {}
+
+    halves = [F.shiftright(F.col("customer_id").cast("bigint"), 32), F.pmod("customer_id", F.lit(2**32))]
     steps = F.lit(np.linspace(0, 1, _TIE_STEPS + 1))
 
-    def tie_at(measure: Column, value: Number) -> Column:
-        tied_ids = F.percentile_approx(F.when(measure == value, F.col("customer_id")), steps, SKETCH_ACCURACY)
-        return F.struct(F.count_if(measure < value), F.count_if(measure == value), tied_ids)
-
-    cuts = [(name, value, fraction) for name in MEASURES for value, fraction in zip(first[name], fractions)]
-    ties = metrics.agg(*(tie_at(F.col(name), value) for name, value, _ in cuts)).first()
+    def look_closer(measure: str, known: list) -> Column:
+        """Among those who tie on all known keys but the last: who is below that, who ties, and their next key."""
+        *earlier, (key, value) = zip([F.col(measure), *halves], known)
+        near = all_of(column == found for column, found in earlier)
+        next_keys = F.percentile_approx(F.when(near & (key == value), halves[len(earlier)]), steps, SKETCH_ACCURACY)
+        return F.struct(F.count_if(near & (key < value)), F.count_if(near & (key == value)), next_keys)
+
+    keys, ranks = [[value] for listed in values for value in listed], [fraction * size for _, fraction in cuts]
+    for _ in halves:
+        ties = metrics.agg(*(look_closer(name, known) for (name, _), known in zip(cuts, keys))).first()
+        for place, (below, tied, next_keys) in enumerate(ties):
+            ranks[place] = min(tied, max(0, ranks[place] - below))
+            keys[place].append(next_keys[round(ranks[place] / tied * _TIE_STEPS)] if tied else 0)
     borders = {name: [] for name in MEASURES}
-    for (name, value, fraction), (below, tied, ids) in zip(cuts, ties):
-        share = min(1, max(0, (fraction * first.size - below) / max(tied, 1)))
-        borders[name].append(Row(value=value, tie=ids[round(share * _TIE_STEPS)] if tied else 0))
+    for (name, _), (value, high, low) in zip(cuts, keys):
+        borders[name].append(Row(value=value, tie=(high << 32) + low))
     return borders
 
 
@@ -110,7 +117,11 @@ def with_scores(metrics: DataFrame, quantiles: int = QUINTILES, exact: bool = Tr
 
     Equal recencies score alike. Equal frequencies or amounts are divided by id, to keep quantiles equal in size.
     """
-    borders = (exact_borders if exact else estimated_borders)(metrics, quantiles)
+    return scored_by(metrics, (exact_borders if exact else estimated_borders)(metrics, quantiles), quantiles)
+
+
+def scored_by(metrics: DataFrame, borders: Borders, quantiles: int = QUINTILES) -> DataFrame:
+    """`with_scores` for borders that are already known."""
 
     def by_rank(measure: str) -> Column:
         return 1 + how_many(comes_after(F.col(measure), F.col("customer_id"), at) for at in borders.get(measure, ()))
@@ -140,9 +151,9 @@ def with_segment(scored: DataFrame, segments: Mapping[str, ScoreRanges] = SEGMEN
     return scored.withColumn("segment", F.get(F.lit(np.array(names)), (r * QUINTILES + f) * QUINTILES + m))
 
 
-def segmented(history: DataFrame) -> DataFrame:
-    """A purchase history with measures, exact quintile scores and segments."""
-    return with_segment(with_scores(with_metrics(history)))
+def segmented(history: DataFrame, reference_date: date | None = None, quantiles: int = QUINTILES) -> DataFrame:
+    """A purchase history with measures, exact quantile scores and segments."""
+    return with_segment(with_scores(with_metrics(history, reference_date), quantiles))
 
 
 def segment_summary(customers: DataFrame) -> DataFrame:

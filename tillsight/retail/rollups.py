@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import elapsed_days, timestamp_literal
-from tillsight.functions.numbers import mean, ratio
+from tillsight.functions.numbers import amount_per, mean, varies
 from tillsight.sources.scratch import materialize
 
 PURCHASE_MEASURES = ("orders", "revenue", "first_purchase", "last_purchase", "lifespan_days")
@@ -41,7 +41,7 @@ def customer_rollup(lines: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
         mean("total_price").alias("mean_line_value"),
-        F.stddev_samp("total_price").alias("line_value_std"),
+        (F.stddev_samp("total_price") * varies("total_price").cast("int")).alias("line_value_std"),
         F.min("total_price").alias("min_line_value"),
         F.max("total_price").alias("max_line_value"),
     )
@@ -51,7 +51,7 @@ def customer_rollup(lines: DataFrame) -> DataFrame:
         totals.join(products, "customer_id", "left")
         .join(countries, "customer_id", "left")
         .withColumn("lifespan_days", elapsed_days(F.col("first_purchase"), F.col("last_purchase")))
-        .withColumn("mean_invoice_value", ratio("revenue", "orders"))
+        .withColumn("mean_invoice_value", amount_per("revenue", "orders"))
     )
 
 

@@ -14,10 +14,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-# Money is held to the cent in decimals, so sums do not depend on the order of addition.
-PRICE = DecimalType(12, 2)
-LINE_VALUE = DecimalType(18, 2)
-REVENUE = DecimalType(28, 2)
+# Money is held in decimals, so sums do not depend on the order of addition. Prices can be fractions of a cent.
+MONEY_PLACES = 8
+PRICE = DecimalType(10 + MONEY_PLACES, MONEY_PLACES)
+LINE_VALUE = DecimalType(16 + MONEY_PLACES, MONEY_PLACES)
+REVENUE = DecimalType(26 + MONEY_PLACES, MONEY_PLACES)
 
 
 def _table(**columns: DataType) -> StructType:
@@ -79,6 +80,31 @@ PRODUCT_DIMENSION = _table(
     num_transactions=LongType(),
 )
 
+# What the lines of each month add up to, so that a merge need not read the months it leaves alone.
+INVOICE_MONTHS = _table(year_month=StringType(), invoice_no=StringType(), last_id=LongType(), revenue=REVENUE)
+
+CUSTOMER_MONTHS = _table(
+    year_month=StringType(),
+    customer_id=LongType(),
+    country=StringType(),
+    first_id=LongType(),
+    first_purchase=TimestampNTZType(),
+    last_purchase=TimestampNTZType(),
+    revenue=REVENUE,
+    valued_lines=LongType(),
+)
+
+PRODUCT_MONTHS = _table(
+    year_month=StringType(),
+    stock_code=StringType(),
+    description=StringType(),
+    first_id=LongType(),
+    items=LongType(),
+    revenue=REVENUE,
+    price_sum=REVENUE,
+    priced_lines=LongType(),
+)
+
 # The headers of each kind of source file, and the columns that they fill.
 RETAIL_HEADERS = {
     "InvoiceNo": "invoice_no",

@@ -1,18 +1,22 @@
 """Opening a job's input, in whichever of its usual forms the path holds it.
 
 The output folder of another job is recognised by its published version. Where source files are the alternative,
-a Parquet table is recognised by a path that ends in ``.parquet``.
+a Parquet table is recognised by a path, or by files in it, whose name ends in ``.parquet``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from tillsight.functions.numbers import is_finite
 from tillsight.functions.parsing import parse_integer
 from tillsight.operators.ordering import with_row_sequence
-from tillsight.schemas import RAW_LINES, RETAIL_HEADERS, SHOP_HEADERS, SPEND_HEADERS
+from tillsight.schemas import PRICE, RAW_LINES, RETAIL_HEADERS, SHOP_HEADERS, SPEND_HEADERS
 from tillsight.sources.csv_files import headed_columns, read_csv, with_file_order
+from tillsight.sources.storage import StoragePath
+from tillsight.sources.uploads import decode_retail_files
 from tillsight.sources.versions import find_version
 from tillsight.sources.warehouse import Warehouse
 
@@ -21,9 +25,12 @@ RAW_EXPORT = "retail_raw"
 RECORDS = "records"
 SHOP_FILE_SCHEMA = ", ".join(f"`{header}` string" for header in SHOP_HEADERS)
 
+# A float may differ from the decimal that it stands for by this share.
+_FLOAT_NOISE = 1e-14
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or not StoragePath(spark, path).files("*.parquet").isEmpty()
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -47,25 +54,64 @@ def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if warehouse is None else Warehouse(warehouse).transactions
 
 
+def _price(export: DataFrame) -> tuple[Column, Column]:
+    """An export's price as an exact decimal, and whether it is a number that `PRICE` cannot hold unchanged."""
+    given, price = export.schema["unit_price"].dataType, F.col("unit_price")
+    if isinstance(given, DecimalType):
+        if given.scale <= PRICE.scale and given.precision - given.scale <= PRICE.precision - PRICE.scale:
+            return price, F.lit(False)
+    elif given.typeName() != "double":
+        price = price.cast("string")
+    exact, number = price.try_cast(PRICE), price.try_cast("double")
+    is_unchanged = F.abs(exact.cast("double") - number) <= _FLOAT_NOISE * F.abs(number)
+    return exact, is_finite(number).eqNullSafe(True) & ~is_unchanged.eqNullSafe(True)
+
+
+def has_unfit_price(export: DataFrame) -> Column:
+    """True where a price is too large, or has too many decimals, to be stored without changing it."""
+    return _price(export)[1]
+
+
 def as_raw_lines(export: DataFrame) -> DataFrame:
     """Give an export that has a ``row_seq`` the declared names and types; what does not fit, NaN too, is null.
 
     Its columns may bear the files' own headers, and ids and quantities may be floats or text such as ``123.0``.
+    A price is never rounded: one that `has_unfit_price` is an error.
     """
     export = export.withColumnsRenamed(RETAIL_HEADERS)
     texts = {name for name, data_type in export.dtypes if data_type == "string"}
-    whole_numbers = {name: parse_integer(F.col(name)) for name in ("quantity", "customer_id") if name in texts}
-    declared = (F.col(field.name).try_cast(field.dataType) for field in RAW_LINES)
-    return export.withColumns(whole_numbers).select(*declared)
+    price, is_unfit = _price(export)
+    refusal = F.raise_error(F.concat(F.col("unit_price").cast("string"), F.lit(f" is no {PRICE.simpleString()}")))
+    columns = {field.name: F.col(field.name).try_cast(field.dataType) for field in RAW_LINES}
+    columns |= {name: parse_integer(F.col(name)) for name in ("quantity", "customer_id") if name in texts}
+    columns["unit_price"] = F.when(is_unfit, refusal).otherwise(price)
+    return export.withColumns(columns).select(*columns)
+
+
+def file_order(spark: SparkSession, dropped_files: str) -> str:
+    """The column that says which dropped file is first: its id among uploads, its path in a folder."""
+    return "file_id" if _is_parquet(spark, dropped_files) else "file_name"
+
+
+def read_export_records(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered records of a table, of the output folder of the file ingest, or of workbooks and CSV files."""
+    if ingested := find_version(spark, path):
+        records, order = ingested.read(RECORDS), ingested.notes.get("file_order", "file_name")
+    elif _is_parquet(spark, path):
+        return spark.read.parquet(path).withColumnsRenamed(RETAIL_HEADERS)
+    else:
+        records, order = decode_retail_files(read_dropped_files(spark, path, "retail")).records, "file_name"
+    return with_row_sequence(records, parts=[order, "sheet_no"], position="record_no")
 
 
 def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
-    """Raw invoice lines, from a table or from the output folder of the file ingest."""
-    ingested = find_version(spark, path)
-    if ingested is None:
-        return as_raw_lines(spark.read.parquet(path))
-    sheets = ["file_name", "file_id", "sheet_no"]
-    return as_raw_lines(with_row_sequence(ingested.read(RECORDS), parts=sheets, position="record_no"))
+    """Raw invoice lines, from anything that `read_export_records` takes."""
+    return as_raw_lines(read_export_records(spark, path))
+
+
+def read_foreign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Invoice lines from UTF-8 CSV that another tool wrote, under the source files' headers or the table's names."""
+    return as_raw_lines(with_file_order(read_csv(spark, path).drop("row_seq")))
 
 
 def read_house_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -76,10 +122,9 @@ def read_house_sales(spark: SparkSession, path: str) -> DataFrame:
 
 def read_dropped_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Whole files: those of one feed in a table of uploads, or all in a folder, identified by their paths."""
-    if _is_parquet(path):
+    if _is_parquet(spark, path):
         return spark.read.parquet(path).where(F.col("feed") == feed)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
+    return StoragePath(spark, path).files().select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("content").alias("file_bytes"),
@@ -91,7 +136,7 @@ def read_shop_rows(spark: SparkSession, path: str, split_files: bool = False) ->
 
     `split_files` lets many tasks share a large file, which is right only if no field holds a line break.
     """
-    if _is_parquet(path):
+    if _is_parquet(spark, path):
         return spark.read.parquet(path)
     rows = with_file_order(read_csv(spark, path, SHOP_FILE_SCHEMA, enforceSchema=False, multiLine=not split_files))
     return rows.select("row_seq", "source_file", *headed_columns(SHOP_HEADERS))
@@ -103,7 +148,7 @@ def read_member_spend(spark: SparkSession, path: str, infer_types: bool = False)
     The five measures of a CSV file are read as doubles, unless their types are to be inferred from the data.
     Its rows are numbered unless it has a ``row_seq`` of its own.
     """
-    if _is_parquet(path):
+    if _is_parquet(spark, path):
         return spark.read.parquet(path)
     rows = read_csv(spark, path, inferSchema=infer_types)
     numbered = rows if "row_seq" in rows.columns else with_file_order(rows)

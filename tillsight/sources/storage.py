@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,15 @@ class StoragePath:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def files(self, pattern: str = "*") -> DataFrame:
+        """The data files at or below this path. Their ``content`` is read only if it is selected."""
+        return self.spark.read.load(self.location, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
     def fingerprint(self) -> str:
-        """Text that changes when the file, or the set of files in the folder, does."""
-        file_system, path = self._resolve()
-        content = file_system.getContentSummary(path)
-        modified = file_system.getFileStatus(path).getModificationTime()
-        return f"{self.location} files={content.getFileCount()} bytes={content.getLength()} at={modified}"
+        """Text that changes when, and only when, a file at or below this path is added, removed or rewritten."""
+        each_file = F.xxhash64("path", "length", "modificationTime")
+        count, digest = self.files().agg(F.count("*"), F.bit_xor(each_file)).first()
+        return f"{self.location} files={count} digest={digest}"
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

@@ -126,6 +126,11 @@ def new_draft(spark: SparkSession, folder: str) -> Draft:
     return draft
 
 
+def published_paths(folder: StoragePath) -> list[StoragePath]:
+    """Where every published version of a folder lies, oldest first."""
+    return [folder / name for name in _version_names(folder) if (folder / name / _MARKER).exists()]
+
+
 def find_version(spark: SparkSession, folder: str) -> Version | None:
     """The current version of a folder, if one has been published."""
     root = StoragePath(spark, folder)

@@ -1,7 +1,7 @@
 """The stored star schema: a fact table of invoice lines, with customer and product dimensions.
 
 The three tables change together, as one version of the warehouse folder. A version writes only the months of
-the fact table that changed, and notes which earlier version holds each of the others.
+the fact table that changed, with their subtotals, and notes which earlier version holds each of the others.
 """
 
 from __future__ import annotations
@@ -14,14 +14,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillsight import schemas
 from tillsight.functions.dates import calendar_columns, timestamp_literal
 from tillsight.operators.frames import conform, stack
-from tillsight.schemas import CUSTOMER_DIMENSION, FACT_TABLE, PRODUCT_DIMENSION
+from tillsight.schemas import FACT_TABLE
 from tillsight.sources.storage import StoragePath
 from tillsight.sources.versions import Draft, Version, current_version, find_version, new_draft
 
 FACTS, CUSTOMERS, PRODUCTS = "transactions", "customers", "products"
-TABLES = {FACTS: FACT_TABLE, CUSTOMERS: CUSTOMER_DIMENSION, PRODUCTS: PRODUCT_DIMENSION}
+TABLES = {FACTS: FACT_TABLE, CUSTOMERS: schemas.CUSTOMER_DIMENSION, PRODUCTS: schemas.PRODUCT_DIMENSION}
+
+BY_INVOICE, BY_CUSTOMER, BY_PRODUCT = "invoice_months", "customer_months", "product_months"
+SUBTOTALS = {
+    BY_INVOICE: schemas.INVOICE_MONTHS,
+    BY_CUSTOMER: schemas.CUSTOMER_MONTHS,
+    BY_PRODUCT: schemas.PRODUCT_MONTHS,
+}
 
 LOOKUP_COLUMNS = {
     "customer": "customer_id",
@@ -69,13 +77,22 @@ class Warehouse:
             version = draft.publish(months={draft.name: []})
         return cls(version)
 
-    @property
-    def transactions(self) -> DataFrame:
+    def _by_month(self, table: str, schema: StructType) -> DataFrame:
+        """A table of which each month is read from the version that holds it."""
+        folder = self.version.folder
         parts = (
-            folder.spark.read.schema(FACT_TABLE).parquet(str(folder)).where(_in_months(months))
-            for folder, months in zip(self._fact_folders(), self.version.notes["months"].values())
+            folder.spark.read.schema(schema).parquet(str(folder / name / table)).where(_in_months(months))
+            for name, months in self.version.notes["months"].items()
         )
-        return stack(parts).select(*FACT_TABLE.names)
+        return stack(parts).select(*schema.names)
+
+    def subtotals(self, table: str) -> DataFrame:
+        """One of the `SUBTOTALS`, for all months."""
+        return self._by_month(table, SUBTOTALS[table])
+
+    @property
+    def transactions(self) -> DataFrame:
+        return self._by_month(FACTS, FACT_TABLE)
 
     @property
     def customers(self) -> DataFrame:
