@@ -9,9 +9,7 @@ from tillsight.operators.cooccurrence import top_partners
 from tillsight.operators.frames import as_doubles
 from tillsight.retail import overview, periods, products
 from tillsight.sources.inputs import TRANSACTIONS, read_transactions, table_path
-from tillsight.sources.scratch import scratch_folder
-
-FIRST_YEAR_OF_COHORT = range(13)
+from tillsight.sources.scratch import materialize, scratch_folder
 
 
 def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.cohort_counts(read_transactions(spark, data_dir))
 
 
-def cohort_first_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cohort's customers in its first month and the twelve calendar months after, as a wide matrix."""
+def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cohort matrix: each cohort's size, and its customers at every 30-day index as a list."""
+    return periods.cohort_rows(cohort_retention(spark, data_dir))
+
+
+def cohort_calendar_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cohort's customers in its first month and every calendar month after, as a wide matrix."""
     counts = periods.cohort_counts(read_transactions(spark, data_dir), calendar_months=True)
-    return periods.cohort_matrix(counts, FIRST_YEAR_OF_COHORT)
+    return periods.cohort_matrix(materialize(counts))

@@ -124,10 +124,21 @@ def cohort_counts(lines: DataFrame, calendar_months: bool = False) -> DataFrame:
     return counts.select(period_label(F.col("cohort"), "M").alias("cohort_month"), "cohort_index", "customers")
 
 
-def cohort_matrix(counts: DataFrame, indexes: Sequence[int] | None = None) -> DataFrame:
-    """`cohort_counts` with a column per index, by default every one that occurs; empty cells are null."""
-    columns = None if indexes is None else list(indexes)
-    return counts.groupBy("cohort_month").pivot("cohort_index", columns).sum("customers").orderBy("cohort_month")
+def cohort_matrix(counts: DataFrame) -> DataFrame:
+    """`cohort_counts` with a column for every index that occurs; empty cells are null."""
+    return counts.groupBy("cohort_month").pivot("cohort_index").sum("customers").orderBy("cohort_month")
+
+
+def cohort_rows(counts: DataFrame) -> DataFrame:
+    """`cohort_counts` as one list per cohort, from index 0 to the highest that any reaches; empty cells are null."""
+    cells = F.map_from_entries(F.collect_list(F.struct("cohort_index", "customers"))).alias("cells")
+    cohorts = counts.groupBy("cohort_month").agg(cells, F.max("cohort_index").alias("last"))
+    indexes = F.sequence(F.lit(0), F.max("last").over(Window.partitionBy()))
+    return cohorts.withColumn("indexes", indexes).select(
+        "cohort_month",
+        F.col("cells")[0].alias("cohort_size"),
+        F.transform("indexes", lambda index: F.col("cells")[index]).alias("customers"),
+    )
 
 
 def weekly_rhythm(lines: DataFrame) -> DataFrame:
