@@ -6,11 +6,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, by_key, roc_auc, saved, stored_lines
 from tillsight.jobs import churn as jobs
-from tillsight.models import churn_models, splits
+from tillsight.models import churn_models, logistic, splits
 from tillsight.models.churn_models import ChurnModel, TrainingSet
 from tillsight.plans.churn import queries
 from tillsight.plans.statements import sql_for
@@ -29,6 +30,10 @@ def fitted(spark, medium_data, tmp_path_factory) -> dict:
     fitting = (
         queries.churn_model_matrix,
         queries.churn_logistic_regression,
+        queries.churn_random_forest,
+        queries.churn_gradient_boosting,
+        queries.churn_model_comparison,
+        queries.churn_feature_importance,
         queries.churn_forward_model,
         queries.churn_forward_curves,
         queries.churn_saved_model_scoring,
@@ -103,6 +108,33 @@ def test_each_model_is_accurate_reports_so_and_scores_alike_when_reloaded(spark,
     assert kind == churn_models.LOGISTIC or sum(model.importances().values()) == pytest.approx(1)
 
 
+def test_a_logistic_fit_notes_whether_it_converged(spark, fitted, small_data, tmp_path, monkeypatch):
+    ending = fitted[churn_models.LOGISTIC].notes["logistic"]
+    assert ending["converged"] and ending["passes"] <= 15
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    cut_short = jobs.train_churn_model(spark, table_path(small_data, TRANSACTIONS), str(tmp_path))
+    assert not cut_short.notes["logistic"]["converged"]
+
+
+def test_the_tree_queries_score_by_models_of_the_right_class_size_and_weights(fitted):
+    kinds = {queries.churn_random_forest: churn_models.FOREST, queries.churn_gradient_boosting: churn_models.BOOSTING}
+    forest, boosting = (ChurnModel.load(fitted[kind]).classifier for kind in kinds.values())
+    assert isinstance(forest, RandomForestClassificationModel) and isinstance(boosting, GBTClassificationModel)
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getWeightCol()) == (100, 10, "weight")
+    assert (boosting.treeWeights[1:], boosting.getMaxDepth(), boosting.isSet("weightCol")) == ([0.1] * 99, 5, False)
+    for query, kind in kinds.items():
+        expected = by_key(fitted[kind].read(jobs.SCORES), "customer_id", churn.PROBABILITY)
+        assert by_key(fitted[query], "customer_id", churn.PROBABILITY) == pytest.approx(expected)
+
+
+def test_the_comparison_and_the_importances_are_those_of_the_single_models(fitted):
+    for kind in churn_models.MODEL_TYPES:
+        compared = fitted[queries.churn_model_comparison].where(F.col("model") == kind).first()
+        assert compared[1:5] == pytest.approx(tuple(fitted[kind].read("test_metrics").first()))
+        listed = fitted[queries.churn_feature_importance].where(F.col("model") == kind)
+        assert by_key(listed, "feature", "importance") == pytest.approx(ChurnModel.load(fitted[kind]).importances())
+
+
 def test_an_untrained_country_scores_like_the_baseline_among_awkward_names(spark, edge_data):
     training = TrainingSet.of(queries.churn_features(spark, edge_data))
     model = churn_models.fit_model(training, churn_models.LOGISTIC)

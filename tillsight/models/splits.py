@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.conditions import any_of
+from tillsight.operators.ordering import with_global_rank
 from tillsight.operators.selection import comes_after, rows_at_ranks
 
 SPLIT, TRAIN, TEST = "split", "train", "test"
@@ -46,6 +47,17 @@ def with_stratified_split(
     return _with_split(frame, any_of(held_out))
 
 
+def with_stratified_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from 1, dealing out each class in a seeded order, so that its folds differ by one row at most."""
+    ranked = with_global_rank(frame, [label, _draw(key, seed), key])
+    return ranked.select(*frame.columns, ((F.col("rank_no") - 1) % folds + 1).cast("int").alias("fold"))
+
+
+def with_fold_held_out(frame: DataFrame, fold: int) -> DataFrame:
+    """Add ``split``, holding out one fold."""
+    return _with_split(frame, F.col("fold") == fold)
+
+
 def training_rows(frame: DataFrame) -> DataFrame:
     """The rows that a model may learn from."""
     return frame.where(F.col(SPLIT) == TRAIN)

@@ -67,9 +67,9 @@ def in_top_fraction(frame: DataFrame, measure: str, key: str, fraction: float) -
     return ~comes_after(-F.col(measure), F.col(key), borders[0]) if borders else F.lit(False)
 
 
-def most_frequent(frame: DataFrame, column: str, count: int) -> list:
-    """The `count` non-null values that stand on the most rows; ties go to the lowest value."""
-    frequencies = frame.where(F.col(column).isNotNull()).groupBy(column).count()
+def most_frequent(frame: DataFrame, column: str, count: int, weight: Column | int = 1) -> list:
+    """The `count` non-null values on the most rows, each counting `weight` times; ties go to the lowest value."""
+    frequencies = frame.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum(F.lit(weight)).alias("count"))
     return [row[column] for row in frequencies.orderBy(F.desc("count"), column).take(count)]
 
 

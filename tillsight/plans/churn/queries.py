@@ -98,6 +98,11 @@ def churn_forward_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_curves(held_out_rows(churn_forward_model(spark, data_dir)), LABEL, PROBABILITY)
 
 
+def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's chance of not buying in the next 90 days under each model, fitted on the other four folds."""
+    return jobs.cross_validate_churn(spark, *_job_paths(spark, data_dir)).read(jobs.SCORES)
+
+
 def churn_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the raw export, scored by a model that was saved after training on the stored lines."""
     lines, model = _job_paths(spark, data_dir)

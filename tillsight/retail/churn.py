@@ -18,6 +18,8 @@ from tillsight.functions.numbers import ratio
 from tillsight.operators.frames import as_doubles, named, overall
 from tillsight.operators.ranking import collapse_rare, most_frequent
 from tillsight.retail.rollups import customer_rollup
+from tillsight.retail.subtotals import first_known
+from tillsight.sources.scratch import materialize
 
 CHURN_AFTER_DAYS = 90
 COUNTRIES_KEPT = 10
@@ -58,18 +60,18 @@ def has_churned(last_purchase: Column, now: Column, threshold_days: int = CHURN_
     return _flag(elapsed_days(last_purchase, now) > threshold_days)
 
 
-def _labelled_customers(lines: DataFrame, threshold_days: int, reference_date: date | None = None) -> DataFrame:
-    now = overall(lines, F.max("invoice_date")) if reference_date is None else timestamp_literal(reference_date)
+def _labelled(customers: DataFrame, now: Column, threshold_days: int) -> DataFrame:
     silence = (F.col("last_purchase"), F.col("now"))
-    customers = customer_rollup(lines).withColumn("now", now)
-    return customers.withColumns({"recency_days": elapsed_days(*silence), LABEL: has_churned(*silence, threshold_days)})
+    measures = {"recency_days": elapsed_days(*silence), LABEL: has_churned(*silence, threshold_days)}
+    return customers.withColumn("now", now).withColumns(measures)
 
 
 def labels(
     lines: DataFrame, threshold_days: int = CHURN_AFTER_DAYS, reference_date: date | None = None
 ) -> DataFrame:
     """Mark who has been silent for longer than the threshold, by default as of the table's last purchase."""
-    return _labelled_customers(lines, threshold_days, reference_date).select(
+    now = overall(lines, F.max("invoice_date")) if reference_date is None else timestamp_literal(reference_date)
+    return _labelled(customer_rollup(lines), now, threshold_days).select(
         "customer_id",
         F.col("last_purchase").alias("last_purchase_date"),
         F.col("recency_days").alias("days_since_last_purchase"),
@@ -77,10 +79,10 @@ def labels(
     )
 
 
-def behaviour(lines: DataFrame, threshold_days: int = CHURN_AFTER_DAYS) -> DataFrame:
-    """The `NUMERIC_FEATURES` and the label of every customer. The "order value" features describe lines."""
+def _numeric_features() -> list[Column]:
     recency = F.col("recency_days")
     derived = {
+        "recency_days": recency,
         "frequency": F.col("orders"),
         "monetary": F.col("revenue"),
         "avg_order_value": F.col("mean_line_value"),
@@ -98,15 +100,44 @@ def behaviour(lines: DataFrame, threshold_days: int = CHURN_AFTER_DAYS) -> DataF
         "purchased_last_30_days": _flag(recency <= 30),
         "purchased_last_60_days": _flag(recency <= 60),
     }
-    customers = _labelled_customers(lines, threshold_days)
-    return customers.select("customer_id", "country", "recency_days", *named(derived), LABEL)
+    return named(derived)
+
+
+def behaviour(lines: DataFrame, threshold_days: int = CHURN_AFTER_DAYS) -> DataFrame:
+    """The `NUMERIC_FEATURES` and the label of every customer. The "order value" features describe lines."""
+    customers = _labelled(customer_rollup(lines), overall(lines, F.max("invoice_date")), threshold_days)
+    return customers.select("customer_id", "country", *_numeric_features(), LABEL)
 
 
-def features(lines: DataFrame, threshold_days: int = CHURN_AFTER_DAYS) -> DataFrame:
-    """The model's input: `behaviour`, with countries outside the ten with most lines merged into one."""
-    country = collapse_rare(F.col("country"), most_frequent(lines, "country", COUNTRIES_KEPT))
-    customers = behaviour(lines, threshold_days)
-    return as_doubles(customers.select("customer_id", *NUMERIC_FEATURES, country.alias(COUNTRY_FEATURE), LABEL))
+def features_from(
+    customers: DataFrame,
+    markets: DataFrame,
+    threshold_days: int = CHURN_AFTER_DAYS,
+    reference_date: date | None = None,
+) -> DataFrame:
+    """`features` from a roll-up of the customers, and from stored rows per customer and ``country``.
+
+    Those rows have the number of ``lines``, their ``first_id`` and their ``last_purchase``.
+    """
+    largest = most_frequent(markets, "country", COUNTRIES_KEPT, weight=F.col("lines"))
+    located = customers.drop("country").join(markets.groupBy("customer_id").agg(first_known("country")), "customer_id")
+    labelled = _labelled(located, overall(markets, F.max("last_purchase")), threshold_days)
+    label = has_churned(F.col("last_purchase"), F.coalesce(timestamp_literal(reference_date), "now"), threshold_days)
+    country = collapse_rare(F.col("country"), largest).alias(COUNTRY_FEATURE)
+    return as_doubles(labelled.select("customer_id", *_numeric_features(), country, label.alias(LABEL)))
+
+
+def features(lines: DataFrame, threshold_days: int = CHURN_AFTER_DAYS, reference_date: date | None = None) -> DataFrame:
+    """The model's input: `behaviour`, with countries outside the ten with most lines merged into one.
+
+    A reference date moves only the label; recency always runs to the table's last purchase.
+    """
+    markets = lines.groupBy("customer_id", "country").agg(
+        F.count("*").alias("lines"),
+        F.min("transaction_id").alias("first_id"),
+        F.max("invoice_date").alias("last_purchase"),
+    )
+    return features_from(customer_rollup(lines), materialize(markets), threshold_days, reference_date)
 
 
 def forward_features(lines: DataFrame, horizon_days: int = CHURN_AFTER_DAYS) -> DataFrame:
