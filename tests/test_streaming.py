@@ -7,10 +7,18 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import by_key, raw_lines, stored_lines
+from tests.helpers import assert_same_rows, by_key, raw_lines, rows_scanned, saved, stored_lines
+from tillsight.jobs.churn import train_churn_model
+from tillsight.models.churn_models import ChurnModel
+from tillsight.operators.frames import stack
+from tillsight.plans.streams.queries import stream_churn_scoring
+from tillsight.retail import churn, cleaning
 from tillsight.schemas import SHOP_HEADERS
-from tillsight.sources.inputs import TRANSACTIONS, table_path
-from tillsight.streaming.backfill import table_as_landing
+from tillsight.sources.inputs import RAW_EXPORT, TRANSACTIONS, read_table, table_path
+from tillsight.sources.versions import Draft
+from tillsight.streaming import backfill
+from tillsight.streaming.backfill import shop_rows_as_landing, table_as_landing
+from tillsight.streaming.churn_risk import LiveChurnRisk
 from tillsight.streaming.files import Landing, await_all
 from tillsight.streaming.retail import LineIntake, LiveCustomers, LiveDailyMetrics
 from tillsight.streaming.shop import LiveShopSales
@@ -34,8 +42,8 @@ def test_intake_tidies_good_lines_and_quarantines_bad_ones_once_each(spark, land
     deliver(job, landing, raw_lines(spark, [{"description": " MUG\t"}, {"invoice_no": "C1"}]))
     deliver(job, landing, raw_lines(spark, [{"row_seq": 3, "invoice_date": None}]))
     await_all(job.start(landing))
-    assert job.accepted.read().select("description", "year_month").collect() == [("MUG", "2011-06")]
-    assert by_key(job.quarantine.read(), "row_seq", "reason") == {2: "cancelled", 3: "missing_required"}
+    assert job.accepted().select("description", "year_month").collect() == [("MUG", "2011-06")]
+    assert by_key(job.quarantined(), "row_seq", "reason") == {2: "cancelled", 3: "missing_required"}
 
 
 def test_customers_are_current_after_each_batch_and_across_snapshots(spark, landing, tmp_path):
@@ -85,7 +93,7 @@ def test_shop_files_are_read_once_and_an_old_one_corrects_its_month(spark, landi
         ("2021-01", "Port Ash (OZ)", 2, 0.4),
         ("2021-02", "Unknown", 1, 5.0),
     ]
-    (dropped,) = job.dropped.read().collect()
+    (dropped,) = job.dropped().collect()
     assert dropped.reason == "incomplete" and dropped.source_file.endswith("01.csv")
 
 
@@ -97,3 +105,45 @@ def test_a_backfill_takes_several_batches_and_leaves_the_session_as_it_was(spark
     await_all(LiveDailyMetrics(spark, str(tmp_path)).start(landing))
     assert len(list(tmp_path.glob("*/changes/batch_id=*"))) == 3
     assert spark.conf.getAll == settings
+
+
+def test_a_partitioned_table_is_read_in_place_once_and_in_batches_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "BATCH_BYTES_PER_CORE", 1)
+    table, job = str(tmp_path / "table"), LineIntake(spark, str(tmp_path / "job"))
+    raw_lines(spark, ({"country": country} for country in "ABC")).write.partitionBy("country").parquet(table)
+    landing = table_as_landing(spark, table, batches=1)
+    assert rows_scanned(spark, lambda: await_all(job.start(landing)), table, tmp_path / "log") == 3
+    assert job.log.latest.notes["batch_id"] == 2
+    assert by_key(job.accepted(), "row_seq", "country") == {1: "A", 2: "B", 3: "C"}
+
+
+def test_the_shop_stream_parses_each_line_once(spark, small_data, tmp_path):
+    rows, job = read_table(spark, small_data, "shop_order_rows"), LiveShopSales(spark, str(tmp_path / "job"))
+    landing = shop_rows_as_landing(rows, batches=1)
+    assert rows_scanned(spark, lambda: await_all(job.start(landing)), landing.folder, tmp_path / "log") == rows.count()
+
+
+def test_live_risk_survives_a_stop_and_sets_aside_what_is_already_stored(spark, landing, tmp_path, monkeypatch):
+    history, model = saved(stored_lines(spark, [{}]), tmp_path / "history.parquet"), str(tmp_path / "model")
+    train_churn_model(spark, history, model)
+    job = LiveChurnRisk(spark, str(tmp_path / "job"), history, model)
+    deliver(job, landing, raw_lines(spark, [{}, {"invoice_no": "2"}, {"invoice_no": "C2"}]))
+
+    later = [{"row_seq": 4, "invoice_no": "2", "stock_code": "B"}]
+    later += [{"row_seq": 5, "invoice_no": "3", "customer_id": 2, "invoice_date": "2011-09-09 12:00"}]
+    with monkeypatch.context() as patches, pytest.raises(StreamingQueryException):
+        patches.delattr(Draft, "publish")
+        deliver(job, landing, raw_lines(spark, later))
+    assert job.read().first()[:6] == (1, 0, 2, 2, 1, 0)
+    await_all(job.start(landing))
+    assert sorted(row[:6] for row in job.read().collect()) == [(1, 100, 2, 3, 2, 1), (2, 0, 1, 1, 1, 0)]
+    assert by_key(job.set_aside(), "row_seq", "reason") == {1: "already_stored", 3: "cancelled"}
+
+
+def test_live_risk_ends_as_scoring_all_lines_at_once(spark, small_data, tmp_path):
+    history, raw = (read_table(spark, small_data, table) for table in (TRANSACTIONS, RAW_EXPORT))
+    new = cleaning.clean_lines(raw, cleaning.intake_rules()).join(history, "invoice_no", "left_anti")
+    features = churn.features(stack([history, new.withColumn("transaction_id", new.row_seq + 10**12)]))
+    model = ChurnModel.load(train_churn_model(spark, table_path(small_data, TRANSACTIONS), str(tmp_path)))
+    live = stream_churn_scoring(spark, small_data).withColumnRenamed("actual_churn", churn.LABEL).drop("risk_category")
+    assert_same_rows(live.collect(), model.score(features).select(*live.columns).collect())

@@ -10,7 +10,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from tillsight.jobs import churn, customers, dashboards, end_to_end, ingest, loa
 from tillsight.plans.catalogue import named_queries, public_functions
 from tillsight.session import build_session
 from tillsight.sources.versions import Version, new_draft
+from tillsight.streaming.churn_risk import LiveChurnRisk
 from tillsight.streaming.files import Landing, await_all
 from tillsight.streaming.retail import LineIntake, LiveCustomers, LiveDailyMetrics
 from tillsight.streaming.shop import LiveShopSales
@@ -49,10 +50,26 @@ def stream(
     files_per_batch: int | None = None,
     interval: str | None = None,
     state_partitions: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Take in the new files of a landing folder: once, or for good at an interval such as "1 minute"."""
     job = STREAMS[name](spark, output)
-    await_all(job.start(Landing(landing, files_per_batch, interval, state_partitions)))
+    await_all(job.start(Landing(landing, files_per_batch, interval, state_partitions, bytes_per_batch)))
+    return job.read()
+
+
+def stream_churn_risk(
+    spark: SparkSession,
+    history: str,
+    model: str,
+    landing: str,
+    output: str,
+    interval: str | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep every customer's churn risk current, from stored lines, a saved model and a landing folder of raw lines."""
+    job = LiveChurnRisk(spark, output, history, model)
+    await_all(job.start(Landing(landing, interval=interval, bytes_per_batch=bytes_per_batch)))
     return job.read()
 
 
@@ -63,7 +80,7 @@ def _argument_settings(hint: type) -> dict:
         return {"type": members[0], "nargs": len(members)}
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}
-    return {"type": date.fromisoformat if members[0] is date else members[0]}
+    return {"type": members[0].fromisoformat if members[0] in (date, datetime) else members[0]}
 
 
 def _add_command(add_parser: Callable[..., argparse.ArgumentParser], job: Callable, **choices: list[str]) -> None:
@@ -91,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         for job in public_functions(module).values():
             _add_command(commands.add_parser, job)
     _add_command(commands.add_parser, stream, name=list(STREAMS))
+    _add_command(commands.add_parser, stream_churn_risk)
     _add_command(commands.add_parser, query, name=sorted(named_queries()))
     return parser
 

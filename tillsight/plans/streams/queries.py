@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.jobs.churn import train_churn_model
 from tillsight.operators.frames import as_doubles
 from tillsight.sources.inputs import RAW_EXPORT, TRANSACTIONS, read_table, table_path
 from tillsight.sources.scratch import scratch_folder
 from tillsight.streaming.backfill import shop_rows_as_landing, table_as_landing
+from tillsight.streaming.churn_risk import LiveChurnRisk
 from tillsight.streaming.files import Landing, StreamingJob, await_all
 from tillsight.streaming.retail import LineIntake, LiveCustomers, LiveDailyMetrics
 from tillsight.streaming.shop import LiveShopSales
 
 
-def _catch_up(spark: SparkSession, job_type: type[StreamingJob], landing: Landing) -> DataFrame:
-    job = job_type(spark, scratch_folder(spark, "stream"))
+def _catch_up(spark: SparkSession, job_type: type[StreamingJob], landing: Landing, *inputs: str) -> DataFrame:
+    job = job_type(spark, scratch_folder(spark, "stream"), *inputs)
     await_all(job.start(landing))
     return as_doubles(job.read())
 
@@ -38,3 +40,10 @@ def stream_shop_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's sales per month and city, as kept current file by file."""
     landing = shop_rows_as_landing(read_table(spark, data_dir, "shop_order_rows"))
     return _catch_up(spark, LiveShopSales, landing)
+
+
+def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's churn risk under a model of the stored lines, as kept current while the raw export arrives."""
+    history, model = table_path(data_dir, TRANSACTIONS), scratch_folder(spark, "model")
+    train_churn_model(spark, history, model)
+    return _catch_up(spark, LiveChurnRisk, table_as_landing(spark, table_path(data_dir, RAW_EXPORT)), history, model)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +15,33 @@ from tillsight.sources.scratch import scratch_folder
 from tillsight.sources.storage import StoragePath
 from tillsight.streaming.files import Landing
 
-BATCHES = 3
+LEAST_BATCHES = 3
+BATCH_BYTES_PER_CORE = 2**28
 INPUT_BYTES_PER_STATE_PARTITION = 2**31
 
 
 def _in_batches(spark: SparkSession, folder: str, batches: int) -> Landing:
-    """Size the batches by the number of files, and the state by their bytes, but use every core."""
-    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    file_count, size = files.agg(F.count("*"), total("length")).first()
-    partitions = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION)
-    return Landing(folder, files_per_batch=max(1, math.ceil(file_count / batches)), state_partitions=partitions)
-
-
-def table_as_landing(spark: SparkSession, table: str, batches: int = BATCHES) -> Landing:
-    """A Parquet table as a landing folder that is worked off in about that many batches.
-
-    The table is read in place, unless it has too few files or keeps columns in the names of subfolders.
-    """
+    """Size the state by the files' bytes, and the batches too: at least so many, and a bounded amount per core."""
+    location, cores = StoragePath(spark, folder), spark.sparkContext.defaultParallelism
+    size = location.files().agg(total("length")).first()[0]
+    return Landing(
+        folder,
+        bytes_per_batch=max(1, min(math.ceil(size / batches), cores * BATCH_BYTES_PER_CORE)),
+        state_partitions=max(cores, size // INPUT_BYTES_PER_STATE_PARTITION),
+    )
+
+
+def table_as_landing(spark: SparkSession, table: str, batches: int = LEAST_BATCHES) -> Landing:
+    """A Parquet table as a landing folder. It is read in place, unless it has fewer files than batches."""
     rows = spark.read.parquet(table)
-    if len(rows.inputFiles()) >= batches and not StoragePath(spark, table).children("*=*"):
-        return _in_batches(spark, table, batches)
+    if len(rows.inputFiles()) >= batches:
+        return replace(_in_batches(spark, table, batches), partitioned=bool(StoragePath(spark, table).children("*=*")))
     copy = scratch_folder(spark, "landing")
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy)
     return _in_batches(spark, copy, batches)
 
 
-def shop_rows_as_landing(rows: DataFrame, batches: int = BATCHES) -> Landing:
+def shop_rows_as_landing(rows: DataFrame, batches: int = LEAST_BATCHES) -> Landing:
     """The shop's merged lines as CSV files again, with a subfolder for each original file."""
     folder = scratch_folder(rows.sparkSession, "landing")
     headed = rows.select("source_file", *(F.col(name).alias(header) for header, name in SHOP_HEADERS.items()))

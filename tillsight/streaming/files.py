@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillsight.operators.frames import literal_rows
 from tillsight.sources.storage import StoragePath
+from tillsight.sources.versions import Draft, Version, find_version, new_draft, published_paths
 
 
 @dataclass(frozen=True)
@@ -21,19 +23,23 @@ class Landing:
     one it works off what is there and stops, which suits a scheduler. Either way it resumes where it left off.
 
     `state_partitions` is the number of tasks that share an aggregation's state, by default the session's shuffle
-    partitions. Spark fixes it when the stream first starts.
+    partitions. Spark fixes it when the stream first starts. A batch is bounded by files or by bytes, not by both.
+    In a `partitioned` folder, the names of the subfolders hold columns.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
     state_partitions: int | None = None
+    bytes_per_batch: int | None = None
+    partitioned: bool = False
 
     def reader(self, spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", not self.partitioned)
         # By default Spark ignores a file that is a week older than the newest, but late files must count.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        bounds = {"maxFilesPerTrigger": self.files_per_batch, "maxBytesPerTrigger": self.bytes_per_batch}
+        return reader.options(**{name: bound for name, bound in bounds.items() if bound})
 
     def paced(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
@@ -56,19 +62,41 @@ class StreamingJob(ABC):
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A table that a stream adds rows to. Spark's file sink logs each batch, so a restart repeats none."""
+class BatchLog:
+    """Several tables that one stream feeds, from a single reading of its files.
 
-    folder: StoragePath
+    Each batch publishes one version of the folder, so its tables appear together. A batch that is repeated after a
+    stop finds itself published and is skipped; one that stopped halfway was never seen.
+    """
 
-    def start(self, rows: DataFrame, landing: Landing) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("checkpointLocation", str(self.folder / "checkpoint"))
-        return landing.paced(writer).start(str(self.folder / "rows"))
+    folder: StoragePath
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The rows of all finished batches. Before the first of them, the table can only be read by schema."""
-        reader = self.folder.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(str(self.folder / "rows"))
+    @property
+    def latest(self) -> Version | None:
+        return find_version(self.folder.spark, str(self.folder))
+
+    def start(self, rows: DataFrame, landing: Landing, write: Callable[[DataFrame, Draft], None]) -> StreamingQuery:
+        """Let `write` add each batch's tables to a draft. An empty batch creates them, if the log is new."""
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            latest = self.latest
+            if latest is None or latest.notes["batch_id"] < batch_id:
+                draft = new_draft(self.folder.spark, str(self.folder))
+                batch.persist()
+                try:
+                    write(batch, draft)
+                finally:
+                    batch.unpersist()
+                draft.publish(batch_id=batch_id)
+
+        commit(literal_rows(self.folder.spark, [], rows.schema.toDDL()), batch_id=-1)
+        writer = rows.writeStream.foreachBatch(commit)
+        return landing.paced(writer).start(checkpointLocation=str(self.folder / "checkpoint"))
+
+    def appended(self, table: str) -> DataFrame:
+        """The rows that all published batches have added to a table."""
+        paths = (str(path / table) for path in published_paths(self.folder))
+        return self.folder.spark.read.schema(self.latest.read(table).schema).parquet(*paths)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillsight.functions.conditions import first_broken
 from tillsight.functions.dates import period_label, period_start
@@ -14,7 +13,8 @@ from tillsight.operators.frames import conform, overall, stack
 from tillsight.retail import cleaning
 from tillsight.retail.churn import CHURN_AFTER_DAYS, LABEL, has_churned
 from tillsight.schemas import CUSTOMER_DIMENSION, RAW_LINES, STORED_LINES
-from tillsight.streaming.files import AppendTable, Landing, StreamingJob
+from tillsight.sources.versions import Draft
+from tillsight.streaming.files import BatchLog, Landing, StreamingJob
 from tillsight.streaming.upserts import UpsertTable, aggregate_with_distinct
 
 
@@ -26,22 +26,25 @@ class LineIntake(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.accepted = AppendTable(self.folder / "accepted")
-        self.quarantine = AppendTable(self.folder / "quarantine")
+        self.log = BatchLog(self.folder)
 
     def start(self, landing: Landing) -> list[StreamingQuery]:
-        raw = landing.reader(self.spark, RAW_LINES).parquet(landing.folder)
-        rules = cleaning.line_rules() | {"missing_required": cleaning.fits_fact_table()}
+        return [self.log.start(landing.reader(self.spark, RAW_LINES).parquet(landing.folder), landing, self._write)]
+
+    def _write(self, raw: DataFrame, draft: Draft) -> None:
+        rules = cleaning.intake_rules()
         rejected = raw.withColumn("reason", first_broken(rules)).dropna(subset="reason")
-        return [
-            self.accepted.start(cleaning.clean_lines(raw, rules), landing),
-            self.quarantine.start(rejected, landing),
-        ]
+        draft.write_tables({"accepted": cleaning.clean_lines(raw, rules), "quarantine": rejected})
+
+    def accepted(self) -> DataFrame:
+        return self.log.appended("accepted")
+
+    def quarantined(self) -> DataFrame:
+        return self.log.appended("quarantine")
 
     def read(self) -> DataFrame:
         """What has been stored so far: lines and their value per month and outcome."""
-        with_reason = StructType([*RAW_LINES, StructField("reason", StringType())])
-        lines = stack([self.accepted.read(RAW_LINES), self.quarantine.read(with_reason)])
+        lines = stack([self.accepted(), self.quarantined()])
         months = lines.groupBy(period_start(F.col("invoice_date"), "M").alias("month"), "reason").agg(
             F.count("*").alias("row_count"), total(cleaning.line_value()).alias("amount")
         )

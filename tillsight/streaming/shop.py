@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.dates import period_label
+from tillsight.operators.frames import conform, stack
 from tillsight.schemas import SHOP_HEADERS
 from tillsight.shop.preparation import dropped_rows, prepare_sales
 from tillsight.shop.reports import money_sum
 from tillsight.sources.csv_files import READ_OPTIONS, headed_columns
 from tillsight.sources.inputs import SHOP_FILE_SCHEMA
-from tillsight.streaming.files import AppendTable, Landing, StreamingJob
-from tillsight.streaming.upserts import UpsertTable
+from tillsight.sources.versions import Draft
+from tillsight.streaming.files import BatchLog, Landing, StreamingJob
 
 UNKNOWN_CITY = "Unknown"
 
+_KEYS = ("year_month", "city")
+
 
 class LiveShopSales(StreamingJob):
     """Keeps sales per month and city current, and sets aside the lines that are not sales.
@@ -26,14 +29,17 @@ class LiveShopSales(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.summary = UpsertTable(self.folder / "summary", keys=["year_month", "city"])
-        self.dropped = AppendTable(self.folder / "dropped")
+        self.log = BatchLog(self.folder)
 
     def start(self, landing: Landing) -> list[StreamingQuery]:
         reader = landing.reader(self.spark, SHOP_FILE_SCHEMA).options(**READ_OPTIONS, enforceSchema=False)
         rows = reader.csv(landing.folder).select(
             F.col("_metadata.file_path").alias("source_file"), *headed_columns(SHOP_HEADERS)
         )
+        return [self.log.start(rows, landing, self._write)]
+
+    def _write(self, rows: DataFrame, draft: Draft) -> None:
+        """Add a batch to the summary, which is small and all sums, so the stream needs no state of its own."""
         months = (
             prepare_sales(rows)
             .fillna({"city": UNKNOWN_CITY})
@@ -44,7 +50,12 @@ class LiveShopSales(StreamingJob):
                 money_sum("sales").alias("sales"),
             )
         )
-        return [self.summary.start(months, landing), self.dropped.start(dropped_rows(rows), landing)]
+        parts = stack([months, earlier.read("summary")]) if (earlier := self.log.latest) else months
+        summary = parts.groupBy(*_KEYS).agg(*(F.sum(name).alias(name) for name in months.drop(*_KEYS).columns))
+        draft.write_tables({"summary": conform(summary, months.schema), "dropped": dropped_rows(rows)})
+
+    def dropped(self) -> DataFrame:
+        return self.log.appended("dropped")
 
     def read(self) -> DataFrame:
-        return self.summary.read()
+        return self.log.latest.read("summary")
