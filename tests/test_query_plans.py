@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, rows_scanned
+from tillsight.jobs import loading
 from tillsight.plans.catalogue import named_queries
 from tillsight.retail import churn, cleaning, customers, products
-from tillsight.sources.inputs import RAW_EXPORT, read_table, read_transactions
+from tillsight.sources.inputs import RAW_EXPORT, TRANSACTIONS, read_table, read_transactions, table_path
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -73,3 +74,25 @@ def test_a_dashboards_period_reaches_the_scan(plan_of, name, column):
 
 def test_shop_text_is_parsed_once(plan_of):
     assert plan_of("shop_sales_report").count("RLIKE(trim(price_each") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("retail_clean", RAW_EXPORT, 4),
+        ("cleaning_audit", RAW_EXPORT, 1),
+        ("business_summary", TRANSACTIONS, 2),
+        ("churn_features", TRANSACTIONS, 3),
+        ("segment_migration_history", TRANSACTIONS, 1),
+    ],
+)
+def test_how_often_a_query_reads_its_table(spark, small_data, tmp_path, name, table, scans):
+    scanned = rows_scanned(spark, lambda: named_queries()[name](spark, small_data).collect(), table, tmp_path / "log")
+    assert scanned == scans * read_table(spark, small_data, table).count()
+
+
+def test_the_load_parses_its_csv_once(spark, small_data, tmp_path):
+    cleaned, warehouse = str(tmp_path / "cleaned"), str(tmp_path / "warehouse")
+    lines = loading.clean_export(spark, table_path(small_data, RAW_EXPORT), cleaned, summarise=False)
+    scanned = rows_scanned(spark, lambda: loading.load_warehouse(spark, cleaned, warehouse), cleaned, tmp_path / "log")
+    assert scanned == lines.read(loading.CLEANED).count()
