@@ -1,27 +1,75 @@
-"""Joins against a table whose size is only known at run time."""
+"""Joins against a table with one row per key, whose size and hot keys are only known at run time."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import total
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, stored
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 # What a row costs in a broadcast hash table, beyond its values.
 _BYTES_PER_ENTRY = 64
 
+ROWS_PER_LANE = 1_000
+
+# A key that is not among so many largest holds less than a thousandth of the rows.
+_MOST_HOT_KEYS = _MOST_LANES = 1_024
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The few keys with the most rows, each with the number of lanes over which a shuffled join spreads it."""
+
+    lanes: DataFrame | None
+    keys: list[str]
+
+    @classmethod
+    def among(cls, sizes: DataFrame, size: str, *keys: str) -> HotKeys:
+        """Pick them from a table that has each key's number of rows."""
+        lanes = F.least(F.ceil(F.col(size) / ROWS_PER_LANE), F.lit(_MOST_LANES)).alias("_lanes")
+        largest = sizes.where(F.col(size) > ROWS_PER_LANE).orderBy(F.desc(size)).limit(_MOST_HOT_KEYS)
+        listed = largest.select(F.struct(*keys).alias("_hot"), lanes)
+        found = listed.toArrow()
+        return cls(sizes.sparkSession.createDataFrame(found, listed.schema) if found.num_rows else None, list(keys))
+
+    @classmethod
+    def of(cls, frame: DataFrame, *keys: str) -> HotKeys:
+        """Find them by counting a frame's rows."""
+        return cls.among(frame.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows", *keys)
+
+    def join(self, frame: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join in which the rows of a hot key are salted, and meet a copy of its row in each lane."""
+        if self.lanes is None:
+            return frame.join(per_key, self.keys, how)
+        lanes = F.coalesce("_lanes", F.lit(1))
+
+        def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+            marked = side.join(F.broadcast(self.lanes), F.struct(*self.keys) == F.col("_hot"), "left")
+            return marked.withColumn("_lane", lane).drop("_hot", "_lanes")
+
+        # The salt must be the same when a task is retried, and the partition spreads even identical rows.
+        salt = F.xxhash64(F.struct(*frame.columns).cast("string"), F.spark_partition_id())
+        copies = in_lanes(per_key, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return in_lanes(frame, F.pmod(salt, lanes)).join(copies, [*self.keys, "_lane"], how).drop("_lane")
+
+
+def with_group_rows(frame: DataFrame, groups: DataFrame, size: str, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to the summaries of their groups, which have each group's `size`, salting the largest groups."""
+    groups = stored(groups)
+    return HotKeys.among(groups, size, *keys).join(frame, groups, how)
+
 
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, computed once and measured.
 
     While it is small it is broadcast, so the large side of a join is not shuffled at all. Beyond the limit the
-    join is a shuffled one, in which adaptive execution splits the partitions of very frequent keys.
+    join is a shuffled one, in which the other side's very frequent keys are salted.
     """
 
     rows: DataFrame
@@ -42,7 +90,9 @@ class Lookup:
         return cls.of(frame.select(key).distinct(), key)
 
     def _left_join(self, frame: DataFrame, rows: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(rows) if self.is_small else rows, self.keys, "left")
+        if self.is_small:
+            return frame.join(F.broadcast(rows), self.keys, "left")
+        return HotKeys.of(frame, *self.keys).join(frame, rows, "left")
 
     def add_to(self, frame: DataFrame) -> DataFrame:
         """Add this table's other columns, which are null where a key is not listed."""
