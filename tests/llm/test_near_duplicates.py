@@ -73,7 +73,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 140)), (500, 500)]
     found = connected_components(literal_rows(spark, links, "a long, b long"))
     expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 140), 999], 100)
-    assert by_key(found, "node", "component") == expected
+    assert by_key(found.rows, "node", "component") == expected
 
 
 def test_awkward_rows_and_pairs_on_either_side_of_the_threshold(spark):
@@ -83,7 +83,7 @@ def test_awkward_rows_and_pairs_on_either_side_of_the_threshold(spark):
     assert_exact(spark, rows, Similarity(shingle_words=4))
 
 
-def test_a_crowd_of_near_copies_and_a_shared_passage_in_tiles_of_a_few_members(spark, many_partitions):
+def test_a_crowd_of_near_copies_and_a_shared_passage_in_tiles_of_a_few_members(spark, nothing_is_small):
     draw = random.Random(3)
     original, passage = prose(draw, 120).split(), prose(draw, 60)
 

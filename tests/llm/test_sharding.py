@@ -52,7 +52,7 @@ def test_propagation_cuts_far_fewer_links_than_the_start(spark):
     assert cut_links(sweeps=4) < cut_links(sweeps=0) / 2.5
 
 
-def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark, many_partitions):
+def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark, nothing_is_small):
     rows = [(doc_id, "copy" if doc_id % 3 == 0 else f"{doc_id:04d}") for doc_id in range(1200)]
     placed = shard_documents(documents(spark, rows)).collect()
     ids = by_shard(placed, "doc_id").values()

@@ -1,6 +1,7 @@
 """Connected components by hooking, pointer jumping and contraction, in a logarithmic number of steps.
 
-Neighbours are only ever aggregated, never listed, so a node with very many links needs no more memory than another.
+Neighbours are only ever aggregated, never listed, and labels are broadcast or joined with salt, so a node with very
+many links burdens no single task.
 """
 
 from __future__ import annotations
@@ -8,36 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import Lookup
 from tillsight.sources.scratch import stored
 
 
-def relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
+def relabel(frame: DataFrame, column: str, components: Lookup) -> DataFrame:
     """Replace the nodes in a column by their components; a node that is not listed is its own."""
-    renames = components.select(F.col("node").alias(column), F.col("component").alias("_renamed"))
-    joined = frame.join(renames, column, "left")
-    return joined.withColumn(column, F.coalesce("_renamed", column)).select(*frame.columns)
+    joined = components.add_to(frame.select(F.struct("*").alias("row"), F.col(column).alias("node")))
+    return joined.select(F.col("row").withField(column, F.coalesce("component", "node")).alias("row")).select("row.*")
 
 
-def _flattened(parents: DataFrame) -> DataFrame:
+def _flattened(hooks: DataFrame) -> Lookup:
     """Point every node of a forest at its root, halving the depth in each step."""
-    parents = stored(parents)
     while True:
-        jumped = stored(relabel(parents.withColumn("parent", F.col("component")), "component", parents))
+        parents = Lookup.of(hooks, "node")
+        jumped = stored(relabel(parents.rows.withColumn("parent", F.col("component")), "component", parents))
         if jumped.where("parent != component").isEmpty():
             return parents
-        parents = jumped.drop("parent")
+        hooks = jumped.drop("parent")
 
 
-def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def connected_components(links: DataFrame, known: Lookup | None = None) -> Lookup:
     """The ``component``, named after its least node, of every other ``node`` in the links ``a``-``b``.
 
     To add links to an earlier result, pass that as `known` and let the links join its components.
     """
-    edges = stored(links.where("a != b"))
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0) if known is None else known
+    edges = stored(links.select("a", "b").where("a != b"))
+    labels = edges.toDF("node", "component").limit(0) if known is None else known.rows
     while not edges.isEmpty():
         hooks = edges.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("component"))
         roots = _flattened(hooks)
-        labels = relabel(labels, "component", roots).unionByName(roots)
+        labels = relabel(labels, "component", roots).unionByName(roots.rows)
         edges = stored(relabel(relabel(edges, "a", roots), "b", roots).where("a != b").distinct())
-    return stored(labels)
+    return Lookup.of(labels, "node")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.documents import kept_documents, row_key, text_bytes
 from tillsight.llm.tasks import PerWorker, map_columns
 from tillsight.operators.frames import named
-from tillsight.operators.joins import Lookup
+from tillsight.operators.joins import Lookup, with_group_rows
 from tillsight.sources.scratch import stored
 
 MODULUS = 2**61 - 1
@@ -95,7 +95,7 @@ def _with_leaders(rows: DataFrame) -> DataFrame:
     """Add the ``leader`` and ``group_size`` of each row's group. Only groups of several rows are joined."""
     itself = F.struct("key", "row_no")
     groups = rows.groupBy(*_GROUP).agg(F.max(itself).alias("leader"), F.count("*").alias("group_size"))
-    joined = rows.join(stored(groups.where("group_size > 1")), _GROUP, "left")
+    joined = with_group_rows(rows, groups.where("group_size > 1"), "group_size", _GROUP, "left")
     return joined.withColumns({"leader": F.coalesce("leader", itself), "group_size": F.nvl("group_size", F.lit(1))})
 
 

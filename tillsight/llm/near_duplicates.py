@@ -19,12 +19,13 @@ from tillsight.llm.documents import kept_documents, row_key, text_bytes
 from tillsight.llm.set_sketch import REGISTER, SetSketcher, shingle_hashes
 from tillsight.llm.similarity_tiles import MEMBER_LOAD, Similarity, Tiles
 from tillsight.llm.tasks import map_columns
-from tillsight.operators.joins import Lookup
-from tillsight.session import concurrently
+from tillsight.operators.joins import Lookup, with_group_rows
 from tillsight.sources.scratch import stored
 
 DEFAULT_SIMILARITY = Similarity()
 
+_BUCKET = ["band", "bucket"]
+
 
 def sketch_documents(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: ``key``, the text's SHA-256 ``digest``, ``n_shingles`` and the sketch's ``registers``."""
@@ -44,8 +45,8 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands)))))
     bucket = F.xxhash64(F.substring("registers", F.col("band") * width + 1, width))
     entries = banded.select("band", bucket.alias("bucket"), "node", "n_shingles")
-    buckets = entries.groupBy("band", "bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return entries.join(stored(buckets.where("size > 1")), ["band", "bucket"])
+    buckets = entries.groupBy(*_BUCKET).agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
+    return with_group_rows(entries, buckets.where("size > 1"), "size", _BUCKET)
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -55,32 +56,33 @@ def _stars(members: DataFrame) -> DataFrame:
     return followers.withColumns(roles)
 
 
-def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+def _open_buckets(members: DataFrame, components: Lookup) -> DataFrame:
     """The buckets that, without their pivot, still hold several components. All but the largest of those probe."""
     followers = members.where("size > 2 AND node != pivot").select("band", "bucket", "node", "n_shingles")
     labelled = stored(relabel(followers.withColumn("component", F.col("node")), "component", components))
-    parts = labelled.groupBy("band", "bucket", "component").count()
-    buckets = parts.groupBy("band", "bucket").agg(
-        F.max_by("component", "count").alias("largest"), F.count("*").alias("parts")
+    parts = labelled.groupBy(*_BUCKET, "component").count()
+    buckets = parts.groupBy(*_BUCKET).agg(
+        F.max_by("component", "count").alias("largest"), F.count("*").alias("parts"), F.sum("count").alias("size")
     )
-    mixed = labelled.join(stored(buckets.where("parts > 1").drop("parts")), ["band", "bucket"])
-    return mixed.withColumn("probes", F.col("component") != F.col("largest")).drop("largest")
+    mixed = with_group_rows(labelled, buckets.where("parts > 1"), "size", _BUCKET)
+    return mixed.select(*labelled.columns, (F.col("component") != F.col("largest")).alias("probes"))
 
 
 def _dealt_to_tiles(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each group into a grid: rows are blocks of its probing members, columns are blocks of all its members."""
     groups = stored(groups)
-    load = F.col("n_shingles") + MEMBER_LOAD
-    grids = groups.groupBy("band", "bucket").agg(
-        F.ceil(F.sum(F.when(F.col("probes"), F.least(load / similarity.tile_load, F.lit(1))))).alias("rows"),
-        F.ceil(F.sum(F.least(load / similarity.tile_load, F.lit(1)))).alias("columns"),
+    share = F.least((F.col("n_shingles") + MEMBER_LOAD) / similarity.tile_load, F.lit(1))
+    grids = groups.groupBy(*_BUCKET).agg(
+        F.count("*").alias("size"),
+        F.ceil(F.sum(F.when(F.col("probes"), share))).alias("rows"),
+        F.ceil(F.sum(share)).alias("columns"),
     )
     rows, columns = F.col("rows"), F.col("columns")
     row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.hash("node"), columns)
     down = F.sequence(column, column + (rows - 1) * columns, columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
     cells = F.when(F.col("probes"), F.array_union(down, across)).otherwise(down)
-    dealt = groups.join(stored(grids), ["band", "bucket"]).withColumn("cell", F.explode(cells))
+    dealt = with_group_rows(groups, grids, "size", _BUCKET).withColumn("cell", F.explode(cells))
     return dealt.select(
         F.struct("band", "bucket", "cell").alias("tile"),
         *("node", "component", "n_shingles", "probes"),
@@ -109,7 +111,7 @@ def _links(groups: DataFrame, suspects: DataFrame, similarity: Similarity) -> Da
     return _as_tiles(doubtful.join(suspects.select("node", "text"), "node")).mapInArrow(verify, "a long, b long")
 
 
-def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> Lookup:
     """The component of every node that is linked to a smaller one."""
     members = stored(_shared_buckets(nodes, similarity))
     in_company = nodes.join(members.select("node").distinct(), "node")
@@ -130,18 +132,16 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """
     rows = stored(sketch_documents(documents, similarity).withColumn("row_no", F.monotonically_increasing_id()))
     itself = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key", "row_no")
-    worded = rows.where("n_shingles > 0")
-    distinct = worded.groupBy("digest", "n_shingles", "registers").agg(F.min(itself).alias("head"))
+    distinct = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "registers").agg(
+        F.min(itself).alias("head"), F.count("*").alias("copies")
+    )
     nodes = stored(distinct.withColumns({"node": F.col("head.row_no"), "key": F.col("head.key")}))
 
-    components = _components(documents, nodes, similarity)
-    labelled = relabel(nodes.select("digest", "head", F.col("node").alias("component")), "component", components)
-    texts, heads = concurrently(
-        documents.sparkSession,
-        lambda: stored(labelled.drop("head")),
-        lambda: stored(labelled.groupBy("component").agg(F.min("head").alias("head"))),
-    )
-    headed = rows.join(stored(texts.join(heads, "component")), "digest", "left")
+    texts = nodes.select("digest", "copies", "head", F.col("node").alias("component"))
+    texts = stored(relabel(texts, "component", _components(documents, nodes, similarity)))
+    heads = texts.groupBy("component").agg(F.min("head").alias("head"), F.sum("copies").alias("size"))
+    in_company = with_group_rows(texts.drop("head"), heads.where("size > 1"), "size", ["component"])
+    headed = with_group_rows(rows.drop("registers"), in_company, "copies", ["digest"], "left")
     return headed.withColumn("head", F.coalesce("head", itself)).select(
         "key.doc_id",
         "n_shingles",

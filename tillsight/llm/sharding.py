@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.documents import document_id, text_bytes
 from tillsight.operators.frames import literal_rows, named
+from tillsight.operators.joins import HotKeys, with_group_rows
 from tillsight.operators.ordering import with_global_rank, with_running_totals
 from tillsight.sources.scratch import stored
 
@@ -64,9 +65,21 @@ def _loads(labels: DataFrame, shards: int) -> list[int]:
     return [sizes.get(shard, 0) for shard in range(shards)]
 
 
-def _wishes(labels: DataFrame, edges: DataFrame, seed: Column) -> DataFrame:
+@dataclass(frozen=True)
+class _Graph:
+    """Every link in both directions, from a ``node`` to a ``neighbour``, and the nodes that have very many."""
+
+    edges: DataFrame
+    hubs: HotKeys
+
+    def send(self, messages: DataFrame) -> DataFrame:
+        """Deliver a copy of each ``node``'s row to every neighbour, which becomes the copy's ``node``."""
+        return self.hubs.join(self.edges, messages).drop("node").withColumnRenamed("neighbour", "node")
+
+
+def _wishes(labels: DataFrame, graph: _Graph, seed: Column) -> DataFrame:
     """The nodes that have more neighbours in a ``target`` shard than in their own, with the ``gain``."""
-    around = edges.join(labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
+    around = graph.send(labels.select("node", F.col("shard").alias("target")))
     votes = around.groupBy("node", "target").count().join(labels, "node")
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     wishes = votes.groupBy("node", "size", "shard").agg(
@@ -77,11 +90,11 @@ def _wishes(labels: DataFrame, edges: DataFrame, seed: Column) -> DataFrame:
     return wishes.where("gain > 0")
 
 
-def _without_conflicts(wishes: DataFrame, edges: DataFrame) -> DataFrame:
+def _without_conflicts(wishes: DataFrame, graph: _Graph) -> DataFrame:
     """Where a node would move to the shard that its neighbour leaves, the one with fewer links goes first."""
-    rivals = wishes.select(F.col("node").alias("neighbour"), F.struct("shard", "target", "turn").alias("rival"))
+    rivals = graph.send(wishes.select("node", F.struct("shard", "target", "turn").alias("rival")))
     clash = (F.col("target") == F.col("rival.shard")) | (F.col("shard") == F.col("rival.target"))
-    beaten = edges.join(wishes, "node").join(rivals, "neighbour").where(clash & (F.col("rival.turn") < F.col("turn")))
+    beaten = graph.hubs.join(rivals, wishes).where(clash & (F.col("rival.turn") < F.col("turn")))
     return wishes.join(beaten.select("node").distinct(), "node", "left_anti")
 
 
@@ -122,16 +135,16 @@ def granted_moves(bundles: Sequence[Row], loads: Sequence[int], quota: Quota) ->
             after[[bundle.shard, bundle.target]] += bundle.size, -bundle.size
 
 
-def _propagated(labels: DataFrame, edges: DataFrame, quota: Quota, balance: Balance) -> DataFrame:
+def _propagated(labels: DataFrame, graph: _Graph, quota: Quota, balance: Balance) -> DataFrame:
     """Sweep until nobody wants to move or can. Only totals per pair of shards, merit and lane are collected."""
     lanes = max(1, _BUNDLES_PER_MERIT // balance.shards**2)
     idle = 0
     for sweep in range(balance.sweeps):
-        wishes = stored(_wishes(labels, edges, F.lit([balance.seed, sweep])))
+        wishes = stored(_wishes(labels, graph, F.lit([balance.seed, sweep])))
         if idle == _IDLE_SWEEPS or wishes.isEmpty():
             break
         merit, lane = F.least(F.floor(F.log2("gain")), F.lit(_TOP_MERIT)), F.pmod("turn.lot", F.lit(lanes))
-        movers = stored(_without_conflicts(wishes, edges).withColumns({"merit": merit, "lane": lane}))
+        movers = stored(_without_conflicts(wishes, graph).withColumns({"merit": merit, "lane": lane}))
         bundles = movers.groupBy(*_BUNDLE).agg(F.sum("size").alias("size"))
         granted = granted_moves(bundles.collect(), _loads(labels, balance.shards), quota)
         idle = 0 if granted else idle + 1
@@ -150,15 +163,15 @@ def partition_graph(nodes: DataFrame, links: DataFrame, balance: Balance = DEFAU
     """
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = stored(links.where("a != b").select(F.inline(ends)).toDF("node", "neighbour"))
-    linked = edges.select("node", F.lit(True).alias("linked")).distinct()
-    nodes = stored(nodes.select("node", "size").join(linked, "node", "left").fillna({"linked": False}))
+    degrees = nodes.select("node", "size").join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left")
+    nodes = stored(degrees.withColumn("linked", F.col("degree").isNotNull()))
     totals = dict(nodes.groupBy("linked").sum("size").collect())
     bound, free = totals.get(True, 0), totals.get(False, 0)
     mean = (bound + free) / balance.shards
     quota = Quota(mean * (1 - balance.slack), mean * (1 + balance.slack), spare=free)
 
     start = _poured(nodes.where("linked"), levelling_rooms([0] * balance.shards, bound), balance.seed)
-    labels = _propagated(stored(start), edges, quota, balance)
+    labels = _propagated(stored(start), _Graph(edges, HotKeys.among(nodes, "degree", "node")), quota, balance)
     rooms = levelling_rooms(_loads(labels, balance.shards), free)
     return labels.unionByName(_poured(nodes.where("NOT linked"), rooms, balance.seed)).select("node", "shard")
 
@@ -177,12 +190,14 @@ def shard_documents(
         F.struct(document_id(), (F.length(text_bytes()).cast("bigint") + 1).alias("size"), *named(carry or {})),
         F.xxhash64(text_bytes()),
         F.unhex(F.sha2(text_bytes(), 256)) if group is None else group,
-    ).toDF("row", "variant", "group")
-    ranked = with_global_rank(stored(described), ["row.doc_id", "variant", "group"])
+        F.monotonically_increasing_id(),
+    ).toDF("row", "variant", "group", "row_no")
+    ranked = with_global_rank(stored(described), ["row.doc_id", "variant", "group", "row_no"])
     rows = stored(ranked.select(F.col("rank_no").alias("node"), "row", "group"))
 
     groups = rows.groupBy("group").agg(F.min("node").alias("a"), F.count("*").alias("members"))
-    links = rows.join(stored(groups.where("members > 1")), "group").select("a", F.col("node").alias("b"))
+    members = rows.select("group", F.col("node").alias("b"))
+    links = with_group_rows(members, groups.where("members > 1"), "members", ["group"])
     placed = stored(rows.drop("group").join(partition_graph(rows.select("node", "row.size"), links, balance), "node"))
 
     in_order = with_global_rank(placed, ["shard", "node"])
