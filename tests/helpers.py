@@ -134,7 +134,8 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object], source: str,
         logger.stop()
 
     def row_counters(node: dict) -> set[int]:
-        own = node["metrics"] if source in node["metadata"].get("Location", "") else []
+        reads_rows = source in node["metadata"].get("Location", "") and "binaryFile" not in node["nodeName"]
+        own = node["metrics"] if reads_rows else []
         found = {metric["accumulatorId"] for metric in own if metric["name"] == "number of output rows"}
         return found.union(*map(row_counters, node["children"]))
 

@@ -1,6 +1,6 @@
 """The probabilistic lifetime model, on customers simulated from known parameters and on held-out months."""
 
-from dataclasses import asdict
+from dataclasses import astuple
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,8 @@ def simulated() -> pd.DataFrame:
 
 
 def test_the_fit_recovers_the_parameters(spark, simulated):
-    assert asdict(LifetimeModel.fit(spark.createDataFrame(simulated))) == pytest.approx(asdict(TRUTH), rel=0.15)
+    *parameters, settled, at_limit = astuple(LifetimeModel.fit(spark.createDataFrame(simulated)))
+    assert parameters == pytest.approx(astuple(TRUTH)[:-2], rel=0.15) and settled and not at_limit
 
 
 def test_the_forecast_matches_what_follows(spark, simulated):
