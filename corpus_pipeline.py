@@ -7,6 +7,8 @@ repeat or lack an id, and no rows give no rows; the operators in ``tillsight.llm
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.llm import presets
@@ -17,6 +19,7 @@ from tillsight.llm.pieces import encode_pieces
 from tillsight.llm.similarity_tiles import Similarity
 from tillsight.llm.toxicity import drop_toxic
 from tillsight.llm.vocabularies import vocabulary_path
+from tillsight.session import build_session
 from tillsight.sources.inputs import read_table
 from tillsight.sources.scratch import stored
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokenised rows")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
