@@ -75,14 +75,18 @@ class Lookup:
     rows: DataFrame
     keys: list[str]
     is_small: bool
+    matches: str | None = None
 
     @classmethod
-    def of(cls, frame: DataFrame, *keys: str) -> Lookup:
-        """Measure a frame that has no key twice."""
+    def of(cls, frame: DataFrame, *keys: str, matches: str | None = None) -> Lookup:
+        """Measure a frame that has no key twice.
+
+        If a column says how many rows each key `matches` on the other side, that side is not scanned to count them.
+        """
         rows = materialize(frame)
         as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
         size = rows.agg(total(F.octet_length(as_text) + _BYTES_PER_ENTRY)).first()[0]
-        return cls(rows, list(keys), size <= BROADCAST_LIMIT_BYTES)
+        return cls(rows, list(keys), size <= BROADCAST_LIMIT_BYTES, matches)
 
     @classmethod
     def of_values(cls, frame: DataFrame, key: str) -> Lookup:
@@ -92,7 +96,8 @@ class Lookup:
     def _left_join(self, frame: DataFrame, rows: DataFrame) -> DataFrame:
         if self.is_small:
             return frame.join(F.broadcast(rows), self.keys, "left")
-        return HotKeys.of(frame, *self.keys).join(frame, rows, "left")
+        hot = HotKeys.among(self.rows, self.matches, *self.keys) if self.matches else HotKeys.of(frame, *self.keys)
+        return hot.join(frame, rows, "left")
 
     def add_to(self, frame: DataFrame) -> DataFrame:
         """Add this table's other columns, which are null where a key is not listed."""
