@@ -37,8 +37,10 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Only the keys that lose a row are looked up. If they are few enough to broadcast, the texts are not shuffled.
     """
-    per_key = verdicts.groupBy("key").agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"))
-    losing = Lookup.of(per_key.where(~F.col("all_stay")).drop("all_stay"), "key")
+    per_key = verdicts.groupBy("key").agg(
+        F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"), F.count("*").alias("repeats")
+    )
+    losing = Lookup.of(per_key.where(~F.col("all_stay")).drop("all_stay"), "key", matches="repeats")
     marked = with_decisions(documents, row_key(), losing)
     untouched = marked.where(F.col("one_stays").isNull()).select("row.*")
     if losing.rows.where("one_stays").isEmpty():

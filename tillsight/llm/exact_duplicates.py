@@ -105,7 +105,8 @@ def _unlike_their_leader(documents: DataFrame, suspects: DataFrame, chunk_bytes:
     A large group is dealt into lanes, and each lane streams past its own copy of the leader's chunk.
     """
     lanes = F.least(F.ceil(F.col("group_size") / _TEXTS_PER_LANE), F.lit(_MOST_LANES)).alias("lanes")
-    members = Lookup.of(suspects.select("key", F.col("leader.key").alias("leader"), lanes).distinct(), "key")
+    per_key = suspects.groupBy("key", F.col("leader.key").alias("leader"), lanes).count()
+    members = Lookup.of(per_key, "key", matches="count")
     texts = members.add_to(documents.select(row_key(), text_bytes().alias("body"))).where("lanes IS NOT NULL")
     chunks = _chunks(texts, "body", chunk_bytes).distinct()
     leads = F.col("key") == F.col("leader")

@@ -136,6 +136,7 @@ def mixed_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
     mean number of copies, and a text without words is left out.
     """
     copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")
-    decisions = Lookup.of(mix_sources(documents, recipe).groupBy("key").agg(copies).where("copies > 0"), "key")
+    per_key = mix_sources(documents, recipe).groupBy("key").agg(copies, F.count("*").alias("repeats"))
+    decisions = Lookup.of(per_key.where("copies > 0 OR repeats > 1"), "key", matches="repeats")
     chosen = with_decisions(documents, _key(), decisions).where("copies > 0")
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -115,7 +115,7 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     """The component of every node that is linked to a smaller one."""
     members = stored(_shared_buckets(nodes, similarity))
     in_company = nodes.join(members.select("node").distinct(), "node")
-    wanted = Lookup.of(in_company.select("key", "node"), "key")
+    wanted = Lookup.of(in_company.select("key", "node", "copies"), "key", matches="copies")
     texts = wanted.add_to(documents.select(row_key(), text_bytes().alias("text"))).where("node IS NOT NULL")
     suspects = stored(texts.select("node", "text").distinct().join(nodes.select("node", "registers"), "node"))
     around_pivots = connected_components(_links(_stars(members), suspects, similarity))
