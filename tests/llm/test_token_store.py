@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from tests.helpers import by_key
 from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, bag, documents, prose, table
 from tillsight.llm import presets, queries
-from tillsight.llm.token_store import TextEncoder, TokenStore
+from tillsight.llm.text_encoder import TextEncoder
+from tillsight.llm.token_store import TokenStore
 from tillsight.llm.vocabularies import WordCache, vocabulary_path
 from tillsight.llm.wavelet_matrix import WaveletMatrix
 
@@ -40,6 +41,7 @@ def pair(request) -> tuple[TextEncoder, Tokenizer]:
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
 @example(texts=AWKWARD_TEXTS[1:])
+@example(texts=[f"{chr(code)} a{chr(code)}b!? ab{chr(code)}" for code in range(256)])
 def test_the_encoder_equals_the_tokenizer(pair, texts):
     encoder, tokenizer = pair
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -14,17 +14,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tillsight.llm.documents import document_id, valid_text
-from tillsight.llm.tasks import SLICE_BYTES, PerWorker, offsets_of, runs
-from tillsight.llm.vocabularies import WordCache
+from tillsight.llm.tasks import PerWorker, offsets_of
+from tillsight.llm.text_encoder import TextEncoder
 from tillsight.llm.wavelet_matrix import COUNT, WORD, BitPlane, WaveletMatrix
 from tillsight.operators.joins import Lookup
 from tillsight.operators.ordering import with_running_totals
@@ -34,38 +32,6 @@ SHARD_TOKENS = 2**21
 _SHARD = "shard long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>, ranks array<binary>"
 _MANIFEST = "shard long, n_ids long, shard_start long"
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": "1", "parquet.enable.dictionary": "false"}
-_PROBE = "  One word,\tit's  2 - or 34 more!\n\nÉté\x0b中文\x0c.\r\nx "
-
-
-class TextEncoder:
-    """A tokenizer of the tokenizers library. If it drops white space and ends tokens there, words are cached."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words = WordCache(self._encode_words)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added])
-        self._by_word = self._encode_text(probe) == sum(self._encode_words(probe.split()), [])
-
-    def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids, borders = encoded.ids, np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(borders.tolist())]
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, without special tokens around them."""
-        if not self._by_word:
-            yield from (np.array(self._encode_text(text.as_py()), np.int32) for text in texts)
-            return
-        for start, end in runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-            words = pc.ascii_split_whitespace(texts[start:end])
-            ids, borders = self._words.encode(words.flatten())
-            yield from (ids[first:last] for first, last in pairwise(borders[words.offsets]))
 
 
 @dataclass(frozen=True)
@@ -133,7 +99,8 @@ class TokenStore:
                 yield from zip(batch["doc_id"].to_pylist(), encoder.get().encode(batch["text"]), strict=True)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, run in enumerate(_filled(encoded(batches), shard_tokens), TaskContext.get().partitionId() << 32):
+            first_number = TaskContext.get().partitionId() << 32
+            for number, run in enumerate(_filled(encoded(batches), shard_tokens), first_number):
                 doc_ids, texts = zip(*run)
                 matrix = WaveletMatrix.of(np.concatenate([part for ids in texts for part in (ids, closing)]))
                 shard = Shard(number, pa.array(doc_ids), offsets_of([len(ids) + 1 for ids in texts]), matrix)
@@ -175,8 +142,8 @@ class TokenStore:
 
     def with_start(self, rows: DataFrame) -> DataFrame:
         """Replace ``shard`` and ``offset`` by ``start``, the position in the whole store. Narrow the rows first."""
-        located = Lookup.of(self.manifest.select("shard", "shard_start"), "shard").add_to(rows)
-        return located.withColumn("start", F.col("shard_start") + F.col("offset")).drop("shard", "shard_start", "offset")
+        located = Lookup.of(self.manifest.select("shard", "shard_start"), "shard").add_to(rows).drop("shard")
+        return located.withColumn("start", F.col("shard_start") + F.col("offset")).drop("shard_start", "offset")
 
     def documents(self) -> DataFrame:
         """Per document: ``shard``, ``doc_id``, ``offset`` there, ``n_tokens``, and ``ids`` as little-endian uint32."""
@@ -207,7 +174,7 @@ class TokenStore:
         return self.with_start(self._from_each(self.shards, locate, "doc_id long, place long, offset long"))
 
     def tokens(self, start: int, end: int) -> DataFrame:
-        """The ``token_id`` at each ``position`` of a window, such as one training sequence. Only its shards are read."""
+        """The ``token_id`` at each ``position`` of a window, such as a training sequence, from its shards alone."""
         first = F.col("shard_start")
         overlapping = self.manifest.where((first < end) & (first + F.col("n_ids") > start))
         starts = dict(overlapping.select("shard", "shard_start").collect())
