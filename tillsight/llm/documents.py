@@ -1,4 +1,4 @@
-"""What the operators share: reading a document, naming a row, storing a step and applying decisions."""
+"""What the operators share: reading a document, naming a row and applying decisions."""
 
 from __future__ import annotations
 
@@ -27,11 +27,6 @@ def row_key(*more: Column) -> Column:
     return F.struct(document_id(), F.xxhash64(text_bytes(), *more).alias("variant")).alias("key")
 
 
-def with_decisions(documents: DataFrame, key: Column, decisions: Lookup) -> DataFrame:
-    """Each document as a struct ``row``, so that none of its names can clash, beside the decision on its key."""
-    return decisions.add_to(documents.select(F.struct("*").alias("row"), key))
-
-
 def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One document, with all its columns, for each ``key`` that has a verdict with ``kept`` true.
 
@@ -41,7 +36,8 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.max("kept").alias("one_stays"), F.min("kept").alias("all_stay"), F.count("*").alias("repeats")
     )
     losing = Lookup.of(per_key.where(~F.col("all_stay")).drop("all_stay"), "key", matches="repeats")
-    marked = with_decisions(documents, row_key(), losing)
+    # Inside a struct, none of a document's names can clash with those used here.
+    marked = losing.add_to(documents.select(F.struct("*").alias("row"), row_key()))
     untouched = marked.where(F.col("one_stays").isNull()).select("row.*")
     if losing.rows.where("one_stays").isEmpty():
         return untouched

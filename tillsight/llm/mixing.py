@@ -21,9 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.apportionment import capped_shares, shard_quotas
-from tillsight.llm.documents import row_key, valid_text, with_decisions
+from tillsight.llm.documents import row_key, valid_text
 from tillsight.operators.frames import literal_rows
-from tillsight.operators.joins import Lookup
 from tillsight.operators.ordering import with_running_totals
 from tillsight.sources.scratch import stored
 
@@ -65,8 +64,15 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
-def _key() -> Column:
-    return row_key(_source())
+def _turn(recipe: Recipe) -> Column:
+    """What orders a document in its source's ring."""
+    key = row_key(_source())
+    return F.struct(F.xxhash64(F.lit(recipe.seed), key).alias("lot"), key).alias("turn")
+
+
+def _with_source_rows(frame: DataFrame, per_source: DataFrame) -> DataFrame:
+    named = F.broadcast(per_source.withColumnRenamed("source", "name"))
+    return frame.join(named, F.col("source").eqNullSafe(F.col("name")))
 
 
 def source_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -95,48 +101,56 @@ def source_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return literal_rows(sizes.sparkSession, rows, _QUOTAS).withColumn("block_tokens", F.lit(block))
 
 
-def _passed(read: Column) -> Column:
-    """How many of a document's words go by, repeats counted, when so many words of its ring are read."""
-    ring = F.greatest("source_size", F.lit(1))
-    start = F.col("running_size") - F.col("size") - F.col("words_before")
-    in_last_lap = F.least(F.greatest(read % ring - start, F.lit(0)), "size")
-    return F.call_function("div", read, ring) * F.col("size") + in_last_lap
+def _rings(documents: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each document's ``size`` and its ``start`` in its ring, in words, beside its source's quotas."""
+    size = F.regexp_count(valid_text(), F.lit(_WORD)).cast("bigint").alias("size")
+    sizes = stored(documents.select(_turn(recipe), _source(), size, F.monotonically_increasing_id().alias("row_no")))
+    in_order = with_running_totals(sizes, [F.col("source").asc_nulls_last(), "turn", "row_no"], ["size"])
+    placed = _with_source_rows(in_order, source_quotas(sizes, recipe))
+    return placed.withColumn("start", F.col("running_size") - F.col("size") - F.col("words_before"))
+
+
+def _at_border(shard: Column | int) -> tuple[Column, Column]:
+    """The whole laps of the ring, and the further words, that have been read when a shard starts."""
+    read, ring = F.col("borders")[shard], F.greatest("source_size", F.lit(1))
+    return F.call_function("div", read, ring), read % ring
+
+
+def _passed(shard: Column | int) -> Column:
+    """How many of a document's words have gone by when a shard starts, repeats counted."""
+    laps, further = _at_border(shard)
+    return laps * F.col("size") + F.least(F.greatest(further - F.col("start"), F.lit(0)), "size")
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per document, with the words that the mix takes of it in all (``taken``) and in each shard.
 
-    It also has the document's ``size`` in words, its ``source`` with that one's ``source_size`` and ``target``,
-    and the row's ``key``. A null source is a source of its own. A null or blank text has size 0, and nothing of it
-    is taken. Rows that repeat or lack an id count one by one, and no rows give no rows. Reruns agree, whatever
-    the partitioning.
+    It also has the document's ``size`` in words, and its ``source`` with that one's ``source_size`` and ``target``.
+    A null source is a source of its own. A null or blank text has size 0, and nothing of it is taken. Rows that
+    repeat or lack an id count one by one, and no rows give no rows. Reruns agree, whatever the partitioning.
     """
-    size = F.regexp_count(valid_text(), F.lit(_WORD)).cast("bigint").alias("size")
-    sizes = stored(documents.select(_key(), _source(), size, F.monotonically_increasing_id().alias("row_no")))
-    quotas = source_quotas(sizes, recipe).withColumnRenamed("source", "name")
-    shuffled = sizes.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key"))
-    rings = with_running_totals(shuffled, [F.col("source").asc_nulls_last(), "lot", "key", "row_no"], ["size"])
-    placed = rings.join(F.broadcast(quotas), F.col("source").eqNullSafe(F.col("name")))
-
-    def taken(first_shard: Column | int, end_shard: Column | int) -> Column:
-        return _passed(F.col("borders")[end_shard]) - _passed(F.col("borders")[first_shard])
-
-    return placed.select(
-        *("key.doc_id", "size", "source_size", "target"),
-        taken(0, recipe.shards).alias("taken"),
-        F.transform("quotas", lambda _, shard: taken(shard, shard + 1)).alias("taken_by_shard"),
-        *("source", "key"),
+    return _rings(documents, recipe).select(
+        *("turn.key.doc_id", "size", "source_size", "target"),
+        (_passed(recipe.shards) - _passed(0)).alias("taken"),
+        F.transform("quotas", lambda _, shard: _passed(shard + 1) - _passed(shard)).alias("taken_by_shard"),
+        "source",
     )
 
 
 def mixed_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix as whole documents with all their columns, each as often as it is taken.
+    """The mix as whole documents with all their columns, each as often as its middle is taken.
 
-    A document at an end of its source's run counts if at least half of it is taken. Repeated rows share their
-    mean number of copies, and a text without words is left out.
+    It is enough to know the two documents at which each source's run starts and ends, so no text is shuffled at
+    any size. Repeated rows fare like the first of them, and a text without words is left out.
     """
-    copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")
-    per_key = mix_sources(documents, recipe).groupBy("key").agg(copies, F.count("*").alias("repeats"))
-    decisions = Lookup.of(per_key.where("copies > 0 OR repeats > 1"), "key", matches="repeats")
-    chosen = with_decisions(documents, _key(), decisions).where("copies > 0")
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    (first_lap, start), (last_lap, end) = _at_border(0), _at_border(recipe.shards)
+    middle, turn = F.col("start") + F.col("size") / 2, F.col("turn")
+    runs = _rings(documents, recipe).groupBy("source").agg(
+        F.max(last_lap - first_lap).alias("laps"),
+        F.max(F.when(middle < start, turn)).alias("before_start"),
+        F.max(F.when(middle < end, turn)).alias("before_end"),
+    )
+    worded = documents.where(valid_text().rlike(_WORD)).select(F.struct("*").alias("row"), _source(), _turn(recipe))
+    reached, skipped = (F.when(turn <= F.col(last), 1).otherwise(0) for last in ("before_end", "before_start"))
+    copies = F.array_repeat(F.lit(0), (F.col("laps") + reached - skipped).cast("int"))
+    return _with_source_rows(worded, runs).withColumn("copy", F.explode(copies)).select("row.*")
