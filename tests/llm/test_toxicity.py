@@ -10,9 +10,9 @@ import pytest
 
 from tests.helpers import roc_auc
 from tests.llm.corpus import awkward_rows, bag, documents, prose, table
-from tillsight.llm import queries, toxicity
+from tillsight.llm import queries
 from tillsight.llm.crf import Crf
-from tillsight.llm.toxicity import Sample, drop_toxic, score_toxicity, train_toxicity
+from tillsight.llm.toxicity import Sample, drop_toxic, labelled_sample, score_toxicity, train_toxicity
 from tillsight.llm.word_features import WordReader
 from tillsight.operators.frames import literal_rows
 
@@ -99,12 +99,11 @@ def test_marked_spans_label_the_words(spark):
     assert [span[:2] for span in trained.judge(WordReader(), ["bada vex"])[1][0]] == [(5, 8)]
 
 
-def test_the_sample_keeps_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity.ToxicityModel, "fit", lambda texts, toxic, *_: (texts, toxic))
-    rows = [(doc_id, "x" * (10 if doc_id % 2 else 30)) for doc_id in range(100)]
+def test_the_sample_keeps_its_bounds(spark):
+    rows = [(doc_id, "x" * (30, 10, 90, 10)[doc_id % 4]) for doc_id in range(100)]
     labels = spark.range(100).selectExpr("id AS doc_id", "id % 2 AS toxic")
-    texts, toxic = train_toxicity(documents(spark, rows), labels, Sample(documents=5, text_bytes=100))
-    assert bag(zip(map(len, texts), toxic)) == {(10, True): 5, (30, False): 3}
+    drawn = labelled_sample(documents(spark, rows), labels, Sample(documents=5, text_bytes=100, longest_text=50))
+    assert bag(drawn.selectExpr("length(text)", "toxic")) == {(10, True): 5, (30, False): 3}
 
 
 def test_without_rows_or_labels_nothing_is_toxic(spark):

@@ -74,13 +74,17 @@ def _row_sizes(column: pa.Array) -> np.ndarray:
     return measure(column).fill_null(0).to_numpy().astype(np.int64)
 
 
-def map_columns(
-    frame: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], outputs: str, limit: int = SLICE_BYTES
-) -> DataFrame:
+def bounded_slices(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task, whole, in slices that hold about `SLICE_BYTES` in these columns."""
+    for batch in batches:
+        for start, end in runs(sum(_row_sizes(batch[name]) for name in columns), SLICE_BYTES):
+            yield batch.slice(start, end - start)
+
+
+def map_columns(frame: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], outputs: str) -> DataFrame:
     """Replace the input columns, row for row, by those declared in `outputs`; the other columns pass through.
 
-    `compute` gets one Arrow array per input, about `limit` bytes of whole rows at a time, and returns one
-    sequence per output.
+    `compute` gets one Arrow array per input, a bounded slice at a time, and returns one sequence per output.
     """
     kept = [field for field in frame.schema if field.name not in inputs]
     added = StructType.fromDDL(outputs)
@@ -88,11 +92,9 @@ def map_columns(
     types = to_arrow_schema(added).types
 
     def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, end in runs(sum(_row_sizes(batch[name]) for name in inputs), limit):
-                rows = batch.slice(start, end - start)
-                results = zip(compute(*(rows[name] for name in inputs)), types, strict=True)
-                columns = [pa.array(values, kind) for values, kind in results]
-                yield pa.record_batch([*(rows[field.name] for field in kept), *columns], names=schema.names)
+        for rows in bounded_slices(batches, inputs):
+            results = zip(compute(*(rows[name] for name in inputs)), types, strict=True)
+            columns = [pa.array(values, kind) for values, kind in results]
+            yield pa.record_batch([*(rows[field.name] for field in kept), *columns], names=schema.names)
 
     return frame.mapInArrow(each_batch, schema)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.conditions import any_of
 from tillsight.llm.documents import document_id, valid_text
-from tillsight.llm.tasks import PerWorker, map_columns
-from tillsight.llm.toxicity_model import ToxicityModel
+from tillsight.llm.tasks import PerWorker, bounded_slices, map_columns
+from tillsight.llm.toxicity_model import MODEL_SCHEMA, ToxicityModel
 from tillsight.llm.word_features import WordReader
 from tillsight.operators.frames import stack
-from tillsight.operators.ordering import up_to_current_row
 from tillsight.sources.scratch import stored
 
 THRESHOLD = 0.5
@@ -24,14 +26,16 @@ _VERDICT = "score double, spans array<struct<start:long,end:long,probability:dou
 
 @dataclass(frozen=True)
 class Sample:
-    """The bounds on what a model is fitted from, which is all that is ever collected.
+    """The bounds on what the one task that fits a model holds.
 
-    Each class gives at most `documents` whole texts and `text_bytes` bytes, drawn by the seed. Their words show
-    the cues and calibrate the score; the CRF's weights are fitted on at most `chain_words` of them.
+    Each class gives at most `documents` whole texts and `text_bytes` bytes, drawn by the seed from the texts of up
+    to `longest_text` bytes. Their words show the cues and calibrate the score; the CRF's weights are fitted on at
+    most `chain_words` of them.
     """
 
     documents: int = 5_000
     text_bytes: int = 10 * 2**20
+    longest_text: int = 2**19
     chain_words: int = 200_000
     seed: int = 0
 
@@ -39,7 +43,8 @@ class Sample:
 DEFAULT_SAMPLE = Sample()
 
 
-def _labelled_sample(documents: DataFrame, labels: DataFrame, sample: Sample) -> pa.Table:
+def labelled_sample(documents: DataFrame, labels: DataFrame, sample: Sample) -> DataFrame:
+    """The ``text``, ``toxic`` and ``spans`` of the drawn documents, and the ``lot`` that orders them."""
     marks = F.col("spans") if "spans" in labels.columns else F.lit(None)
     given = labels.select(document_id(), F.col("toxic").cast("boolean"), marks.cast(_MARKS).alias("spans"))
     verdicts = given.dropna(subset="toxic").groupBy("doc_id").agg(F.max(F.struct("toxic", "spans")).alias("verdict"))
@@ -49,11 +54,13 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, sample: Sample) ->
 
     texts = documents.select(document_id(), valid_text()).join(F.broadcast(drawn), "doc_id")
     first_text = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    texts = texts.withColumns({"place": first_text, "size": F.octet_length("text")})
-    texts = stored(texts.where((F.col("place") == 1) & (F.col("size") <= sample.text_bytes)))
-    filled = F.sum("size").over(up_to_current_row(Window.partitionBy("toxic").orderBy("lot")))
-    fitting = texts.select("doc_id", filled.alias("filled")).where(F.col("filled") <= sample.text_bytes)
-    return texts.join(F.broadcast(fitting), "doc_id").select("lot", "text", "toxic", "spans").toArrow().sort_by("lot")
+    texts = texts.withColumns({"place": first_text, "size": F.octet_length("text").cast("bigint")})
+    texts = stored(texts.where((F.col("place") == 1) & (F.col("size") <= sample.longest_text)))
+    sizes = texts.select("lot", "toxic", "size").toArrow().to_pandas().sort_values("lot")
+    fitting = sizes[sizes.groupby("toxic")["size"].cumsum() <= sample.text_bytes]
+    last_lots = fitting.groupby("toxic")["lot"].max().items()
+    fits = any_of((F.col("toxic") == toxic) & (F.col("lot") <= last) for toxic, last in last_lots)
+    return texts.where(fits).select("lot", "text", "toxic", "spans")
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, sample: Sample = DEFAULT_SAMPLE) -> ToxicityModel:
@@ -63,19 +70,19 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: Sample = DEF
     toxic words are inferred from how toxic and clean documents differ. Null labels and ids are ignored, a document
     labelled both ways is toxic, and of several texts with one id one is used. Without labels nothing is toxic.
     """
-    rows = _labelled_sample(documents, labels, sample).to_pydict()
-    marked = [spans and [(span["start"], span["end"]) for span in spans] for spans in rows["spans"]]
-    return ToxicityModel.fit(rows["text"], rows["toxic"], marked, sample.chain_words, sample.seed)
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["lot"])
+        texts, toxic = ([row[name] for row in rows] for name in ("text", "toxic"))
+        marked = [row["spans"] and [(span["start"], span["end"]) for span in row["spans"]] for row in rows]
+        yield ToxicityModel.fit(texts, toxic, marked, sample.chain_words, sample.seed).to_row()
 
-def _judged(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    tools = PerWorker(texts.sparkSession, lambda: (model, WordReader()))
+    fitted = labelled_sample(documents, labels, sample).coalesce(1).mapInArrow(fit, MODEL_SCHEMA).toArrow()
+    return ToxicityModel.from_row(fitted if fitted.num_rows else next(fit(iter(()))))
 
-    def judge(batch: pa.Array) -> tuple:
-        tagger, reader = tools.get()
-        return tagger.judge(reader, batch.to_pylist())
 
-    return map_columns(texts, ["text"], judge, _VERDICT)
+def _judge(documents: DataFrame, model: ToxicityModel) -> PerWorker:
+    return PerWorker(documents.sparkSession, lambda: partial(model.judge, WordReader()))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -84,10 +91,20 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text decides. A null or empty one has no spans and the score of no evidence. A very long one is tagged
     whole, as consecutive chains. Repeated rows and null ids are scored like any other, and no rows give no rows.
     """
-    return _judged(documents.select(document_id(), valid_text()), model)
+    judge, texts = _judge(documents, model), documents.select(document_id(), valid_text())
+    return map_columns(texts, ["text"], lambda batch: judge.get()(batch.to_pylist()), _VERDICT)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below the threshold, with all their columns. Nothing is shuffled."""
-    judged = _judged(documents.select(F.struct("*").alias("row"), valid_text()), model)
-    return judged.where(F.col("score") < threshold).select("row.*")
+    # Spark cannot hand every column name to Python, so the columns travel under their positions.
+    numbered = documents.toDF(*(f"c{place}" for place in range(len(documents.columns))))
+    judge, column = _judge(documents, model), numbered.columns[documents.columns.index("text")]
+
+    def harmless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in bounded_slices(batches, [column]):
+            texts = [(text or b"").decode(errors="replace") for text in rows[column].cast("binary").to_pylist()]
+            scores, _ = judge.get()(texts)
+            yield rows.filter(scores < threshold)
+
+    return numbered.mapInArrow(harmless, numbered.schema).toDF(*documents.columns)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 from tillsight.llm.crf import Crf, minimise
 from tillsight.llm.tasks import runs
@@ -14,6 +16,10 @@ from tillsight.llm.word_features import PASSAGE_CHARACTERS, WordReader, Words, p
 
 Spans = Sequence[tuple[int, int]]
 
+MODEL_SCHEMA = (
+    "features array<long>, weights array<double>, bias double, transitions array<double>, calibration array<double>"
+)
+
 _WORDS_PER_CHAIN = 8
 _CALIBRATION_PENALTY = 0.3
 
@@ -104,6 +110,18 @@ class ToxicityModel:
 
         return cls(crf, minimise(loss, evidence.shape[1]))
 
+    def to_row(self) -> pa.RecordBatch:
+        """The model as one row of `MODEL_SCHEMA`, to send or to store."""
+        weights = self.crf.weights
+        columns = {"features": weights.index.to_numpy().view(np.int64), "weights": weights.to_numpy()}
+        columns |= {"bias": self.crf.bias, "transitions": self.crf.transitions.ravel(), "calibration": self.calibration}
+        return pa.record_batch({name: [value] for name, value in columns.items()})
+
+    @classmethod
+    def from_row(cls, row: pa.RecordBatch | pa.Table) -> ToxicityModel:
+        features, weights, bias, transitions, calibration = row.to_pandas().iloc[0]
+        return cls(Crf(pd.Series(weights, features.view(np.uint64)), bias, transitions.reshape(2, 2)), calibration)
+
     def judge(self, reader: WordReader, texts: Sequence[str]) -> tuple[np.ndarray, list[list]]:
         """Each text's probability of being toxic, and its toxic spans as start, end and mean marginal."""
         evidence, spans = _tag(self.crf, reader, texts)
