@@ -33,6 +33,9 @@ _WITHOUT_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
 
+# Segmenting a word is cheap, so only the most common ones are worth their memory.
+_CACHED_WORDS = 170_000
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer message."""
@@ -78,7 +81,7 @@ class PieceCodec:
         self._normaliser = Normaliser(character_map, rules.get(_LEADING_SPACE, 1), rules.get(_SQUEEZE_SPACES, 1))
         self._processor = SentencePieceProcessor(model_proto=model)
         segmenter = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISER)
-        self._words = WordCache(lambda words: segmenter.encode(words, num_threads=1))
+        self._words = WordCache(lambda words: segmenter.encode(words, num_threads=1), _CACHED_WORDS)
 
         pieces = [segmenter.id_to_piece(piece).replace(WORD_MARK, " ") for piece in range(len(segmenter))]
         widths = (1 if segmenter.is_byte(number) else len(piece.encode()) for number, piece in enumerate(pieces))

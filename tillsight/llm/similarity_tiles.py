@@ -20,6 +20,7 @@ from tillsight.llm.tasks import flat_bytes, offsets_of, ranges, runs
 # A member weighs as much as its shingles, and this many more for its sketch.
 MEMBER_LOAD = 128
 
+_LOAD_AT_ONCE = 2**17
 _PAIRS_PER_STEP = 2**14
 
 
@@ -55,10 +56,10 @@ class Tiles:
 
     @classmethod
     def of(cls, batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Tiles]:
-        """All tiles of a task, in portions of about one full tile."""
+        """All tiles of a task, large ones alone and small ones together."""
         for batch in batches:
             loads = offsets_of(batch["members"].flatten().field("n_shingles").to_numpy() + MEMBER_LOAD)
-            for start, end in runs(np.diff(loads[offsets_of(batch["members"].value_lengths())]), similarity.tile_load):
+            for start, end in runs(np.diff(loads[offsets_of(batch["members"].value_lengths())]), _LOAD_AT_ONCE):
                 yield cls(batch.slice(start, end - start), similarity)
 
     def _field(self, name: str) -> np.ndarray:
