@@ -23,19 +23,32 @@ from tillsight.session import build_session
 from tillsight.sources.inputs import read_table
 from tillsight.sources.scratch import stored
 
+ARROW_BATCH_BYTES = 4 * 2**20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's default batches of 64 MB are held several times over, off the heap, by each task and its worker.
+
+    A stage runs only when its result is written, so the setting has to stay on the session. It changes no result.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the tagger rejects. It learns from the data folder's own documents and labels."""
+    _use_small_batches(spark)
     return drop_toxic(docs, presets.toxicity_model(spark, sf_dir))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts keep one row, that with the largest id."""
+    _use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep one row, that with the smallest id. Texts without words all stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -46,6 +59,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's piece ids, their byte spans in its text, and the text that they decode to."""
+    _use_small_batches(spark)
     return encode_pieces(docs, vocabulary_path(presets.PIECE_MODEL), round_trip=True)
 
 
