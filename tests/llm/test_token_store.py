@@ -41,7 +41,7 @@ def pair(request) -> tuple[TextEncoder, Tokenizer]:
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(), min_size=1, max_size=4))
 @example(texts=AWKWARD_TEXTS[1:])
-@example(texts=[f"{chr(code)} a{chr(code)}b!? ab{chr(code)}" for code in range(256)])
+@example(texts=[f"{sign} a{sign}b!? ab{sign} ab.{sign}{sign}" for sign in map(chr, range(0x200))])
 def test_the_encoder_equals_the_tokenizer(pair, texts):
     encoder, tokenizer = pair
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -12,34 +12,38 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillsight.llm.tasks import runs
-from tillsight.llm.vocabularies import WordCache
+from tillsight.llm.vocabularies import WordCache, unpacked
 
 _BYTES_PER_LOOKUP = 4 * 2**20
 _PROBE = "  One word,\tit's  2 - or 34 MORE!?\n\nÉtéß, ríoàÿ.\x0b中文\x0c.\r\nx "
 
-# Letters of Latin-1, and any punctuation after them.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A plain word is Latin letters, and perhaps punctuation after them. The dotted I becomes two characters in lower
+# case, and the apostrophe starts contractions, so words with those are left to the tokenizer.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x180)))).replace("İ", "")
+_PUNCTUATION = string.punctuation.replace("'", "")
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as the characters from U+0100 on.
-_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(0x100)]
 
 
 class TextEncoder:
     """A tokenizer with two shortcuts, each taken only if it gives the tokenizer's own ids on a probe.
 
     If white space is dropped and ends tokens, texts are encoded by cached words. If a plain word is only lower-cased
-    and cut from its punctuation, it goes straight to the tokenizer's model, which spares tracking its offsets.
+    and cut from its punctuation, that is done here. Its forms then share one entry of the cache, and go straight to
+    the tokenizer's model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
-        ways = (self._encode_mostly_plain_words, self._encode_words)
-        fitting = [way for way in ways if sum(way(probe.split()), []) == self._encode_text(probe)]
-        self._words = WordCache(fitting[0]) if fitting else None
+        self._words, self._parts = WordCache(self._encode_words), WordCache(self._merge_parts)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(f"a{token.content}." for token in added)])
+        ways, expected = (self._pack_mostly_plain, self._words.packed), self._encode_text(probe)
+        self._pack = next((way for way in ways if unpacked(way(pa.array(probe.split())))[0].tolist() == expected), None)
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -49,22 +53,31 @@ class TextEncoder:
         ids, borders = encoded.ids, np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
         return [ids[start:end] for start, end in pairwise(borders.tolist())]
 
-    def _encode_plain_word(self, letters: str, punctuation: str) -> list[int]:
-        spelt = letters.lower().encode().decode("latin-1").translate(_BYTE_SPELLING)
-        tokens = self._merge(spelt) + self._merge(punctuation) if punctuation else self._merge(spelt)
-        return [token.id for token in tokens]
-
-    def _encode_mostly_plain_words(self, words: list[str]) -> list[list[int]]:
-        matches = list(map(_PLAIN_WORD.fullmatch, words))
-        others = iter(self._encode_words([word for word, match in zip(words, matches) if not match]))
-        return [self._encode_plain_word(*match.groups()) if match else next(others) for match in matches]
+    def _merge_parts(self, parts: list[str]) -> Iterator[list[int]]:
+        merge = self._tokenizer.model.tokenize
+        for part in parts:
+            spelt = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            yield [token.id for token in merge(spelt)]
+
+    def _pack_mostly_plain(self, words: pa.Array) -> pa.LargeBinaryArray:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary
+        endings = pc.utf8_ltrim(distinct, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, _PUNCTUATION), "")
+        packed = pc.binary_join_element_wise(
+            self._parts.packed(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _PUNCTUATION)), "")),
+            self._parts.packed(pc.if_else(is_plain, endings, "")),
+            self._words.packed(pc.if_else(is_plain, "", distinct)),
+            pa.scalar(b"", pa.large_binary()),
+        )
+        return packed.take(coded.indices)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens around them."""
-        if self._words is None:
+        if self._pack is None:
             yield from (np.array(self._encode_text(text.as_py()), np.int32) for text in texts)
             return
         for start, end in runs(pc.binary_length(texts).to_numpy(), _BYTES_PER_LOOKUP):
             words = pc.ascii_split_whitespace(texts[start:end])
-            ids, borders = self._words.encode(words.flatten())
+            ids, borders = unpacked(self._pack(words.flatten()))
             yield from (ids[first:last] for first, last in pairwise(borders[words.offsets]))

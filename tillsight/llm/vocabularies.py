@@ -24,6 +24,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ[FOLDER_VARIABLE]) / name)
 
 
+def unpacked(packed: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words end to end, and the borders between the words among them."""
+    content, borders = flat_bytes(packed)
+    return content.view(np.int32), borders // 4
+
+
 class WordCache:
     """Token ids by word, for tokenizers whose tokens never cross a word border. A full cache just stops learning."""
 
@@ -32,8 +38,8 @@ class WordCache:
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and the borders between the words among them."""
+    def packed(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each word, as the bytes of 32-bit integers."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
@@ -45,5 +51,7 @@ class WordCache:
                 packed[place] = array("i", ids).tobytes()
                 if len(word) <= _LONGEST_CACHED_WORD and len(self._known) < self._capacity:
                     self._known[word] = packed[place]
-        content, borders = flat_bytes(pa.array(packed, pa.large_binary()).take(coded.indices))
-        return content.view(np.int32), borders // 4
+        return pa.array(packed, pa.large_binary()).take(coded.indices)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return unpacked(self.packed(words))
