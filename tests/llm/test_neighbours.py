@@ -56,7 +56,7 @@ def test_recall_with_uneven_lengths_a_crowd_of_equal_vectors_and_several_query_b
     matrix = draw.normal(size=(9000, 16)) * draw.lognormal(0, 0.4, size=(9000, 1))
     matrix[::3] = 3 * matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
-    frame, search = literal_rows(spark, vectors.items(), SCHEMA), Search(k=10, trees=8, query_block_rows=70)
+    frame, search = literal_rows(spark, vectors.items(), SCHEMA), Search(k=10, trees=8, query_block_bytes=10_000)
     index = build_index(frame, search)
     assert index.selectExpr("sum(size)", "count(*) > 1", "min(recall) >= 0.96").first() == (9000, True, True)
     found = search_index(index, frame.where("vec_id % 50 = 0"), search).collect()

@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by inner product, from forests of random-projection trees.
 
 Vectors are dealt by id into shards of bounded size, so a crowd of equal vectors burdens no shard more than another.
-Each shard grows its own forest and measures, against brute force, how many leaves a search must visit. Blocks of
-queries then meet every shard, the candidates are reranked exactly, and only each shard's best are shuffled.
+Each shard grows its own forest and measures, against brute force, how many leaves a search must visit. The forests
+then stay where they are stored: queries are broadcast to them a bounded block at a time, the candidates are
+reranked exactly, and only each task's best are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,22 +18,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.projection_forest import Forest
-from tillsight.sources.scratch import stored
+from tillsight.sources.scratch import scratch_folder, stored
 
 _SHARD = ["dimensions", "shard"]
 _INDEX = "dimensions int, shard long, size long, visits int, recall double, forest binary"
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class Search:
-    """How many neighbours to find with what recall, the shape of the forests, and the rows that one task holds."""
+    """How many neighbours to find with what recall, the shape of the forests, and the vectors that a task holds."""
 
     k: int = 20
     target_recall: float = 0.96
     trees: int = 32
     leaf_size: int = 24
-    shard_rows: int = 2**15
-    query_block_rows: int = 2**13
+    shard_bytes: int = 2**24
+    query_block_bytes: int = 2**24
     seed: int = 0
 
 
@@ -57,8 +60,9 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), vectors.reshape(rows.num_rows, -1)
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))
+def _part_count(vectors: DataFrame, part_bytes: int) -> int:
+    """Into how many parts of so many bytes the vectors and their ids must be dealt; at least one."""
+    return math.ceil((vectors.agg(F.sum(8 * (F.col("dimensions") + 4))).first()[0] or 1) / part_bytes)
 
 
 def _dealt_among(count: int) -> Column:
@@ -71,9 +75,9 @@ def build_index(embeddings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataF
     Every usable vector is indexed. There are at least as many shards as cores.
     """
     vectors = stored(usable_vectors(embeddings))
-    shards = max(math.ceil(vectors.count() / search.shard_rows), vectors.sparkSession.sparkContext.defaultParallelism)
+    shards = max(_part_count(vectors, search.shard_bytes), vectors.sparkSession.sparkContext.defaultParallelism)
 
-    def grow(key, rows):
+    def grow(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         forest = Forest.grow(*_arrays(rows), search.trees, max(search.leaf_size, search.k + 1), search.seed)
         visits, recall = forest.calibrate(search.k, search.target_recall, search.seed)
         values = [*key, rows.num_rows, pa.scalar(visits, pa.int32()), recall, forest.to_bytes()]
@@ -83,6 +87,17 @@ def build_index(embeddings: DataFrame, search: Search = DEFAULT_SEARCH) -> DataF
     return stored(dealt.repartition(2 * shards, *_SHARD).groupBy(*_SHARD).applyInArrow(grow, _INDEX))
 
 
+def _answers(meeting: pa.StructScalar, k: int) -> pa.RecordBatch:
+    """The k best that one shard's ``forest`` has for each of some ``queries``, without the query itself."""
+    own_ids, vectors = _arrays(pa.Table.from_struct_array(meeting["queries"].values))
+    nearest = Forest.from_bytes(meeting["forest"].as_py()).nearest(vectors, meeting["visits"].as_py(), k + 1)
+    found = []
+    for own, (ids, scores) in zip(own_ids, nearest, strict=True):
+        others = np.flatnonzero(ids != own)[:k]
+        found.append((np.full(len(others), own), ids[others], scores[others]))
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+
+
 def search_index(index: DataFrame, queries: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Each query's k nearest found, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -90,26 +105,19 @@ def search_index(index: DataFrame, queries: DataFrame, search: Search = DEFAULT_
     length, except the one with its own id. The score is the inner product in double precision, and ties go to the
     smaller id. Without queries or vectors there are no rows.
     """
-    queries, shards = stored(usable_vectors(queries)), 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    blocks = max(1, math.ceil(queries.count() / search.query_block_rows))
-    asking = queries.withColumns({"shard": _each_below(shards), "block": _dealt_among(blocks)})
-    answering = index.select(*_SHARD, _each_below(blocks).alias("block"), "visits", "forest")
-
-    def answer(asked, shard):
-        query_ids, found_ids, found_scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
-        if asked.num_rows and shard.num_rows:
-            (own_ids, vectors), forest = _arrays(asked), Forest.from_bytes(shard["forest"][0].as_py())
-            for own, (ids, scores) in zip(own_ids, forest.nearest(vectors, shard["visits"][0].as_py(), search.k + 1)):
-                others = np.flatnonzero(ids != own)[: search.k]
-                query_ids.append(np.full(len(others), own))
-                found_ids.append(ids[others])
-                found_scores.append(scores[others])
-        columns = {"query_id": query_ids, "vec_id": found_ids, "score": found_scores}
-        return pa.table({name: np.concatenate(parts) for name, parts in columns.items()})
-
-    meeting = [*_SHARD, "block"]
-    tasks = max(2 * shards, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    asking, answering = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (asking, answering))
-    found = asking.cogroup(answering).applyInArrow(answer, "query_id long, vec_id long, score double")
+    spark, queries = index.sparkSession, stored(usable_vectors(queries))
+    blocks, folder = _part_count(queries, search.query_block_bytes), scratch_folder(spark, "neighbours")
+    # The more shards a task searches, the fewer of their answers outlast its own ranking and are shuffled.
+    shards = index.select("dimensions", "visits", "forest").coalesce(4 * spark.sparkContext.defaultParallelism)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_answers(meeting, search.k) for batch in batches for meeting in batch.to_struct_array())
+
+    for block in range(blocks):
+        asking = queries.where(_dealt_among(blocks) == block).groupBy("dimensions")
+        packed = asking.agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+        found = shards.join(F.broadcast(packed), "dimensions").mapInArrow(answer, _FOUND)
+        best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+        best.write.mode("append").parquet(folder)
+    return spark.read.schema(best.schema).parquet(folder)
