@@ -12,7 +12,16 @@ from tests.helpers import roc_auc
 from tests.llm.corpus import awkward_rows, bag, documents, prose, table
 from tillsight.llm import queries
 from tillsight.llm.crf import Crf
-from tillsight.llm.toxicity import Sample, drop_toxic, labelled_sample, score_toxicity, train_toxicity
+from tillsight.llm.toxicity import (
+    Sample,
+    drop_toxic,
+    labelled_sample,
+    load_toxicity,
+    save_toxicity,
+    score_toxicity,
+    train_toxicity,
+)
+from tillsight.llm.toxicity_model import ToxicityModel
 from tillsight.llm.word_features import WordReader
 from tillsight.operators.frames import literal_rows
 
@@ -91,6 +100,14 @@ def test_awkward_rows_are_clean_and_the_end_of_a_very_long_text_is_read(spark, m
     assert kept.dtypes == frame.dtypes and bag(kept.select("doc_id", "text")) == bag(rows)
 
 
+def test_the_model_that_was_saved_last_judges_as_before(spark, model, tmp_path):
+    unseen = documents(spark, [row[:2] for row in corpus(30, seed=2)])
+    for saved in (ToxicityModel.fit([], [], [], most_words=1, seed=0), model):
+        save_toxicity(spark, saved, str(tmp_path))
+        loaded = load_toxicity(spark, str(tmp_path))
+        assert sorted(score_toxicity(unseen, loaded).collect()) == sorted(score_toxicity(unseen, saved).collect())
+
+
 def test_marked_spans_label_the_words(spark):
     rows = [(doc_id, f"{prose(random.Random(doc_id), 9)} vex" if doc_id < 6 else "bada bidi") for doc_id in range(12)]
     labels = [(doc_id, doc_id < 6, [(len(text) - 3, len(text))] * (doc_id < 6)) for doc_id, text in rows]

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from tests.helpers import by_key, evaluate, physical_plan
 from tests.llm.corpus import bag, prose, table
 from tillsight.llm import presets, queries
-from tillsight.llm.url_filter import ALLOW, BLOCK, entropy, judge_urls, lexical_features, rule_labels, train_url_model
+from tillsight.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UrlModel,
+    entropy,
+    judge_urls,
+    lexical_features,
+    rule_labels,
+    train_url_model,
+)
 from tillsight.operators.frames import literal_rows, named
 
 RULED = {
@@ -66,6 +75,13 @@ def test_the_trees_judge_held_out_urls_without_python(spark, model):
     assert "Python" not in physical_plan(judged)
 
 
+def test_the_model_that_was_saved_last_judges_as_before(spark, model, tmp_path):
+    unseen = literal_rows(spark, labelled_urls(40, seed=2), "page_id long, url string, verdict string")
+    for saved in (model, UrlModel(model.suffixes, None)):
+        saved.save(str(tmp_path))
+        assert bag(judge_urls(unseen, [], UrlModel.load(spark, str(tmp_path)))) == bag(judge_urls(unseen, [], saved))
+
+
 def test_the_longest_fitting_rule_wins_among_awkward_rows(spark, model):
     urls = [*RULED, *UNRULED]
     rows = [*enumerate(urls), (0, urls[0]), (None, urls[1])]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.conditions import any_of
@@ -17,9 +17,11 @@ from tillsight.llm.toxicity_model import MODEL_SCHEMA, ToxicityModel
 from tillsight.llm.word_features import WordReader
 from tillsight.operators.frames import stack
 from tillsight.sources.scratch import stored
+from tillsight.sources.versions import Version, current_version, new_draft
 
 THRESHOLD = 0.5
 
+_MODEL_TABLE = "tagger"
 _MARKS = "array<struct<start:long,end:long>>"
 _VERDICT = "score double, spans array<struct<start:long,end:long,probability:double>>"
 
@@ -81,6 +83,18 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: Sample = DEF
     return ToxicityModel.from_row(fitted if fitted.num_rows else next(fit(iter(()))))
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> Version:
+    """Publish a model as a folder's next version, so that later corpora are judged alike and need no labels."""
+    draft = new_draft(spark, folder)
+    draft.write_table(_MODEL_TABLE, spark.createDataFrame(pa.table(model.to_row()), MODEL_SCHEMA))
+    return draft.publish()
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that was last saved in a folder."""
+    return ToxicityModel.from_row(current_version(spark, folder).read(_MODEL_TABLE).toArrow())
+
+
 def _judge(documents: DataFrame, model: ToxicityModel) -> PerWorker:
     return PerWorker(documents.sparkSession, lambda: partial(model.judge, WordReader()))
 

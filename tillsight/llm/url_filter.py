@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import Lookup
 from tillsight.sources.scratch import stored
+from tillsight.sources.versions import Version, current_version, new_draft
 
 ALLOW, BLOCK = "allow", "block"
 SAMPLE_ROWS = 200_000
@@ -133,6 +134,21 @@ class UrlModel:
         scored = self.trees.transform(_with_features(urls, self.suffixes))
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
 
+    def save(self, folder: str) -> Version:
+        """Publish the statistics and the trees together, as a folder's next version."""
+        draft = new_draft(self.suffixes.rows.sparkSession, folder)
+        draft.write_table("suffixes", self.suffixes.rows)
+        if self.trees is not None:
+            self.trees.save(str(draft.path / "trees"))
+        return draft.publish(has_trees=self.trees is not None)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        """The model that was last saved in a folder."""
+        saved = current_version(spark, folder)
+        trees = GBTClassificationModel.load(str(saved.path / "trees")) if saved.notes["has_trees"] else None
+        return cls(Lookup.of(saved.read("suffixes"), "suffix"), trees)
+
 
 def train_url_model(
     labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, trees: int = 16, depth: int = 4, seed: int = 0
