@@ -8,6 +8,7 @@ repeat or lack an id, and no rows give no rows; the operators in ``tillsight.llm
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tillsight.llm.mixing import mixed_documents
 from tillsight.llm.near_duplicates import drop_near_duplicates
 from tillsight.llm.pieces import encode_pieces
 from tillsight.llm.similarity_tiles import Similarity
+from tillsight.llm.stages import publish_stages, summary
 from tillsight.llm.toxicity import drop_toxic
 from tillsight.llm.vocabularies import vocabulary_path
 from tillsight.session import build_session
@@ -80,13 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
-    """Run the pipeline from the command line."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line. A run that was stopped goes on after its last finished stage."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the tokenised rows")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    parser.add_argument("output", help="the folder that gets a subfolder for each stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    results = publish_stages(spark, STAGES, arguments.data_dir, arguments.output, also_read=["labels"])
+    print(*map(summary, results.values()), sep="\n")
 
 
 if __name__ == "__main__":
