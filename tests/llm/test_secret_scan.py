@@ -45,6 +45,7 @@ def pattern_spans(text: str) -> list[str]:
         ("AKIA12345678901 AKIA123456789012", [("access", 16, 32)]),
         (f"é {RANDOM_KEY}, then", [("random", 2, 30)]),
         (f"apikey={RANDOM_KEY}", [("assign", 7, 35)]),
+        ("Bearer xkqeuzjo7wvaihqy3zpuxfgo9jqeivzk", [("random", 7, 39)]),  # Made up for the test.
     ],
 )
 def test_spans(scanner, text, spans):
@@ -60,6 +61,7 @@ def test_spans(scanner, text, spans):
         "sha256-" + base64.b64encode(hashlib.sha256(b"made up").digest()).decode(),
         "parseHttp2HeaderFromRemoteClient",
         "MAX_CONNECTIONS_PER_HOST_V2",
+        "HAVE_BROKEN_PIPE_BUF_2_0",
         "logs/2024-01-31/part-00000007",
         "Donaudampfschifffahrtsgesellschaft",
         "12345678901234567890123",
@@ -77,6 +79,22 @@ def test_random_keys_are_found(scanner):
     assert scanner.spans("".join(keys)) == [("random", 0, sum(map(len, keys)))]
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "least"),
+    [
+        (string.ascii_lowercase, 460),
+        (string.ascii_uppercase, 490),
+        (string.ascii_uppercase + "234567", 490),
+        (string.ascii_lowercase + string.digits, 490),
+    ],
+)
+def test_random_keys_in_one_case_are_found(scanner, alphabet, least):
+    draw = random.Random(0)  # The keys are made up for the test.
+    keys = ["".join(draw.choices(alphabet, k=draw.randint(20, 64))) for _ in range(500)]
+    assert sum(scanner.spans(key) == [("random", 0, len(key))] for key in keys) >= least
+    assert scanner.spans("".join(keys)) == [("random", 0, sum(map(len, keys)))]
+
+
 def test_awkward_rows_a_secret_at_the_end_of_a_long_text_and_no_rows(spark):
     rows, vocabulary = awkward_rows(), vocabulary_path(presets.SECRET_VOCABULARY)
     leaking = f"{dict(rows)[20]} {RANDOM_KEY}"

@@ -1,7 +1,8 @@
 """Finding secrets: by three patterns, and by how badly a tokenizer compresses a string.
 
 A vocabulary learned from real text covers three or more characters of a word with one token, but hardly more than
-one of a random key. Digests and identifiers are set aside first, as they are no secrets however they tokenise.
+one of a random key. Digests are set aside, as they are no secrets however they tokenise. So are identifiers, which
+tokenise badly only through their capitals, digits and separators.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _CHARACTERS_PER_CALL = 512
 
+# Random letters seldom reach more than two to a token, while the words of names have about five.
+_MIN_LETTERS_PER_WORD_TOKEN = 2.2
+
 # Strings that look random but hide nothing: hex digests from MD5 to SHA-512, subresource digests and UUIDs.
 _KNOWN_FORMS = re.compile(
     r"(?ai)(?<![0-9a-z])(?:0x)?"
@@ -45,17 +49,6 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _VOWELS = re.compile(r"(?i)[aeiouy]")
 
 
-def is_identifier(candidate: str) -> bool:
-    """Whether a string is made of words and numbers, as ``parseHttp2Header`` or ``logs/2024-01-31/part-0007`` are.
-
-    Case and digits change at almost every other character of a random key, and its letters have few vowels.
-    """
-    parts = _NAME_PARTS.findall(candidate)
-    words = [part for part in parts if part.isalpha()]
-    letters = sum(map(len, words))
-    return letters >= 3 * len(words) and 5 * len(_VOWELS.findall(candidate)) >= letters
-
-
 class SecretScanner:
     """Scans one text at a time."""
 
@@ -65,15 +58,34 @@ class SecretScanner:
         self._patterns = [(kind, re.compile(pattern), least) for kind, (pattern, least) in PATTERNS.items()]
         self._max_chars_per_token = max_chars_per_token
 
+    def _token_count(self, text: str) -> int:
+        """A long text is encoded in stretches, which keeps merging linear."""
+        starts = range(0, len(text), _CHARACTERS_PER_CALL)
+        stretches = (text[start : start + _CHARACTERS_PER_CALL] for start in starts)
+        return sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
+
     def chars_per_token(self, candidate: str) -> float:
-        """The token efficiency of a whole string. A long one is encoded in stretches, which keeps merging linear."""
-        starts = range(0, len(candidate), _CHARACTERS_PER_CALL)
-        stretches = (candidate[start : start + _CHARACTERS_PER_CALL] for start in starts)
-        return len(candidate) / sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
+        """The token efficiency of a whole string."""
+        return len(candidate) / self._token_count(candidate)
+
+    def is_identifier(self, candidate: str) -> bool:
+        """Whether a string is made of words and numbers, as ``parseHttp2Header`` or ``logs/2024-01-31/part-0007`` are.
+
+        Case and digits change at almost every other character of a mixed-case key. A key in one case has the long
+        runs and the vowels of words, so the runs must also tokenise like words when they are written as prose.
+        """
+        words = [part for part in _NAME_PARTS.findall(candidate) if part.isalpha()]
+        letters = sum(map(len, words))
+        if letters < 3 * len(words) or 5 * len(_VOWELS.findall(candidate)) < letters:
+            return False
+        as_prose = "".join(f" {word.lower()}" for word in words)
+        return letters >= _MIN_LETTERS_PER_WORD_TOKEN * self._token_count(as_prose)
 
     def _looks_random(self, candidate: str) -> bool:
         rests = _CANDIDATE.findall(_KNOWN_FORMS.sub(" ", candidate))
-        return any(not is_identifier(rest) and self.chars_per_token(rest) < self._max_chars_per_token for rest in rests)
+        return any(
+            self.chars_per_token(rest) < self._max_chars_per_token and not self.is_identifier(rest) for rest in rests
+        )
 
     def _pattern_spans(self, text: str) -> Iterator[tuple[str, int, int]]:
         for kind, pattern, least in self._patterns:
