@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import Row
 
 from tests.helpers import by_key
@@ -38,6 +39,11 @@ def test_opposite_moves_make_room_and_the_least_useful_is_refused():
     assert granted_moves([there], [10, 10], Quota(floor=9, ceiling=20, spare=4)) == [there]
 
 
+def test_a_bundle_that_cannot_fit_does_not_crowd_out_one_that_can():
+    large, small = Bundle(0, 1, 3, 0, 9), Bundle(0, 1, 0, 1, 2)
+    assert granted_moves([large, small], [12, 8], Quota(floor=0, ceiling=12)) == [small]
+
+
 def test_propagation_cuts_far_fewer_links_than_the_start(spark):
     draw = random.Random(0)
     links = [(node, node // 10 * 10 + draw.randrange(10)) for node in range(400) for _ in range(2)] + [(0, 9999)]
@@ -61,6 +67,18 @@ def test_a_group_with_a_third_of_the_rows_fills_one_shard_and_no_more(spark, not
     assert_gapless(placed)
 
 
+@pytest.mark.parametrize("oversized", [[1000], [700, 700, 700]])
+def test_small_groups_leave_the_shards_that_oversized_ones_fill(spark, oversized):
+    large = [f"big{group}" for group, copies in enumerate(oversized) for _ in range(copies)]
+    small = [f"g{group:03d}" for group in range(90) for _ in range(3 + group % 18)]
+    texts = large + small + [f"{number:04d}" for number in range(4000 - len(large) - len(small))]
+    placed = shard_documents(documents(spark, enumerate(texts))).collect()
+    assert sorted(row.doc_id for row in placed) == list(range(4000))
+    assert len({(texts[row.doc_id], row.shard) for row in placed if texts[row.doc_id].startswith("g")}) == 90
+    assert all(495 <= len(members) <= 505 for members in by_shard(placed, "doc_id").values())
+    assert_gapless(placed)
+
+
 def test_awkward_rows_are_all_placed_and_reruns_agree(spark):
     rows = awkward_rows()
     placed = shard_documents(documents(spark, rows), Balance(shards=3)).collect()

@@ -2,7 +2,9 @@
 
 Linked nodes start in shards of equal size. In each sweep a node asks for the shard of most of its neighbours, and
 the requests are granted as far as the shards' capacities allow. Neighbours never move on the strength of each other's
-staying, so the number of cut links only falls. Nodes without links come last and level the shards.
+staying, so the number of cut links never rises. A node that was refused lets its neighbours go first, and one whose
+leaves (neighbours with no other link) cannot join it moves out, together with the leaves it has gathered. Nodes
+without links come last and level the shards.
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def _poured(nodes: DataFrame, rooms: Sequence[float], seed: int) -> DataFrame:
     line = with_running_totals(nodes.withColumn("lot", F.xxhash64(F.lit(seed), "node")), ["lot", "node"], ["size"])
     middle = F.col("running_size") - F.col("size") / 2
     borders = F.lit(list(accumulate(rooms[:-1]))).cast("array<double>")
-    return line.select("node", "size", F.size(F.filter(borders, lambda border: border < middle)).alias("shard"))
+    return line.select(*nodes.columns, F.size(F.filter(borders, lambda border: border < middle)).alias("shard"))
 
 
 def _loads(labels: DataFrame, shards: int) -> list[int]:
@@ -77,21 +79,81 @@ class _Graph:
         return self.hubs.join(self.edges, messages).drop("node").withColumnRenamed("neighbour", "node")
 
 
-def _wishes(labels: DataFrame, graph: _Graph, seed: Column) -> DataFrame:
-    """The nodes that have more neighbours in a ``target`` shard than in their own, with the ``gain``."""
-    around = graph.send(labels.select("node", F.col("shard").alias("target")))
-    votes = around.groupBy("node", "target").count().join(labels, "node")
-    at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
-    wishes = votes.groupBy("node", "size", "shard").agg(
+def _tallies(labels: DataFrame, graph: _Graph, seed: Column) -> DataFrame:
+    """Per node the ``target`` shard with most of its neighbours, the ``gain`` of going there, and its leaves' state.
+
+    Its ``star`` is its size with all its leaves, and its ``party`` that with the leaves in its own shard. ``held``
+    counts its other links there, and ``shut_out`` says whether a leaf elsewhere was refused.
+    """
+    leaf, home = F.col("leaf"), F.col("target") == F.col("shard")
+
+    def at_home(amount: Column) -> Column:
+        return F.sum(F.when(home, amount).otherwise(0))
+
+    leaf_size, shut_out = F.when(leaf, F.col("size")).alias("leaf_size"), (leaf & F.col("refused")).alias("shut_out")
+    around = graph.send(labels.select("node", F.col("shard").alias("target"), leaf_size, shut_out))
+    votes = around.groupBy("node", "target").agg(
+        F.count("*").alias("count"),
+        F.count("leaf_size").alias("leaves"),
+        F.zeroifnull(F.sum("leaf_size")).alias("leaf_size"),
+        F.max("shut_out").alias("shut_out"),
+    )
+    per_node = votes.join(labels, "node").groupBy("node", "size", "shard", "refused")
+    return per_node.agg(
         F.max_by("target", F.struct("count", F.xxhash64(seed, "node", "target"))).alias("target"),
-        (F.max("count") - at_home).alias("gain"),
-        F.struct(F.sum("count").alias("degree"), F.xxhash64(seed, "node").alias("lot")).alias("turn"),
+        (F.max("count") - at_home(F.col("count"))).alias("gain"),
+        F.struct("refused", F.sum("count").alias("degree"), F.xxhash64(seed, "node").alias("lot")).alias("turn"),
+        F.map_from_entries(F.collect_list(F.struct("target", F.struct("count", "leaf_size")))).alias("votes"),
+        (F.col("size") + F.sum("leaf_size")).alias("star"),
+        (F.col("size") + at_home(F.col("leaf_size"))).alias("party"),
+        at_home(F.col("count") - F.col("leaves")).alias("held"),
+        F.max(F.col("shut_out") & ~home).alias("shut_out"),
+    )
+
+
+def _way_out(loads: Sequence[int], quota: Quota, seed: Column) -> Column:
+    """The best ``target`` for a tallied node's party, with the ``gain``; null unless a leaf is shut out.
+
+    Shards with room for the whole star come first, even without a gain, as the other leaves can follow there. A
+    star that no shard can hold keeps the one it has filled.
+    """
+
+    def option(load: Column, target: Column) -> Column:
+        there = F.try_element_at("votes", target)
+        return F.struct(
+            (load + F.col("star") - F.zeroifnull(there["leaf_size"]) <= quota.ceiling).alias("fits"),
+            (F.zeroifnull(there["count"]) - F.col("held")).alias("gain"),
+            F.xxhash64(seed, "node", target).alias("lot"),
+            target.alias("target"),
+        )
+
+    def helps(move: Column) -> Column:
+        return (move.target != F.col("shard")) & ((move.gain > 0) | (move.fits & (move.gain == 0)))
+
+    best = F.array_max(F.filter(F.transform(F.lit(list(loads)), option), helps))
+    return F.when(F.col("shut_out") & (F.col("star") <= quota.ceiling), best)
+
+
+def _wishes(labels: DataFrame, graph: _Graph, loads: Sequence[int], quota: Quota, seed: Column) -> DataFrame:
+    """The nodes that ask for a ``target`` shard, with the ``gain`` and the ``size`` to move, perhaps ``with_party``."""
+    tallies = _tallies(labels, graph, seed).withColumn("way_out", _way_out(loads, quota, seed))
+    with_party = F.col("way_out").isNotNull()
+    return tallies.where(with_party | (F.col("gain") > 0)).select(
+        "node",
+        "shard",
+        "turn",
+        with_party.alias("with_party"),
+        F.when(with_party, F.col("party")).otherwise(F.col("size")).alias("size"),
+        F.coalesce("way_out.target", "target").alias("target"),
+        F.coalesce("way_out.gain", "gain").alias("gain"),
     )
-    return wishes.where("gain > 0")
 
 
 def _without_conflicts(wishes: DataFrame, graph: _Graph) -> DataFrame:
-    """Where a node would move to the shard that its neighbour leaves, the one with fewer links goes first."""
+    """Where a node would move to the shard that its neighbour leaves, only one of them asks.
+
+    That is the one that has not just been refused, or else the one with fewer links.
+    """
     rivals = graph.send(wishes.select("node", F.struct("shard", "target", "turn").alias("rival")))
     clash = (F.col("target") == F.col("rival.shard")) | (F.col("shard") == F.col("rival.target"))
     beaten = graph.hubs.join(rivals, wishes).where(clash & (F.col("rival.turn") < F.col("turn")))
@@ -114,11 +176,13 @@ def granted_moves(bundles: Sequence[Row], loads: Sequence[int], quota: Quota) ->
     """The bundles of moves that keep the shards within the quota, or at least no further outside than they were.
 
     All are granted at first, so moves in opposite directions make room for each other. Then a shard that is too
-    full or too empty gives up its least useful bundle, until none is.
+    full or too empty gives up its least useful bundle, until none is. Bundles that fit after all, because a larger
+    one had to go too, are granted again.
     """
     granted, before, after = set(bundles), np.array(loads), np.array(loads)
     arriving, leaving = ([[] for _ in loads] for _ in range(2))
-    for bundle in sorted(bundles, key=lambda bundle: (-bundle.merit, bundle.lane, bundle)):
+    by_use = sorted(bundles, key=lambda bundle: (-bundle.merit, bundle.lane, bundle))
+    for bundle in by_use:
         arriving[bundle.target].append(bundle)
         leaving[bundle.shard].append(bundle)
         after[[bundle.shard, bundle.target]] += -bundle.size, bundle.size
@@ -129,29 +193,50 @@ def granted_moves(bundles: Sequence[Row], loads: Sequence[int], quota: Quota) ->
         elif quota.shortfall(after) > tolerable:
             bundle = leaving[np.where(after < before, after, np.inf).argmin()].pop()
         else:
-            return sorted(granted)
+            break
         if bundle in granted:
             granted.remove(bundle)
             after[[bundle.shard, bundle.target]] += bundle.size, -bundle.size
+    for bundle in by_use:
+        if bundle not in granted and after[bundle.target] + bundle.size <= ceilings[bundle.target]:
+            trial = after.copy()
+            trial[[bundle.shard, bundle.target]] += -bundle.size, bundle.size
+            if quota.shortfall(trial) <= tolerable:
+                granted.add(bundle)
+                after = trial
+    return sorted(granted)
+
+
+def _moved(labels: DataFrame, graph: _Graph, answers: DataFrame) -> DataFrame:
+    """Move the ``granted`` nodes and their parties, and mark the others that asked as ``refused``."""
+    calls = graph.send(answers.where("granted AND with_party").select("node", "shard", "target", "granted"))
+    followers = calls.join(labels.where("leaf"), ["node", "shard"], "left_semi").drop("shard")
+    moved = labels.join(answers.select(*followers.columns).union(followers), "node", "left")
+    shard = F.when(F.col("granted"), F.col("target")).otherwise(F.col("shard")).alias("shard")
+    return moved.select("node", "size", "leaf", shard, F.coalesce(~F.col("granted"), "refused").alias("refused"))
 
 
 def _propagated(labels: DataFrame, graph: _Graph, quota: Quota, balance: Balance) -> DataFrame:
-    """Sweep until nobody wants to move or can. Only totals per pair of shards, merit and lane are collected."""
+    """Sweep until nobody wants to move or can. Only totals per pair of shards, merit and lane are collected.
+
+    Refusals stand until a later sweep changes the loads, so that every wish gets its turn before the sweeps end idle.
+    """
     lanes = max(1, _BUNDLES_PER_MERIT // balance.shards**2)
-    idle = 0
+    merit = F.least(F.floor(F.log2(F.greatest("gain", F.lit(1)))), F.lit(_TOP_MERIT))
+    lane = F.pmod("turn.lot", F.lit(lanes))
+    labels, idle = labels.withColumn("refused", F.lit(False)), 0
     for sweep in range(balance.sweeps):
-        wishes = stored(_wishes(labels, graph, F.lit([balance.seed, sweep])))
-        if idle == _IDLE_SWEEPS or wishes.isEmpty():
+        loads = _loads(labels, balance.shards)
+        wishes = stored(_wishes(labels, graph, loads, quota, F.lit([balance.seed, sweep])))
+        if (wishes if idle < _IDLE_SWEEPS else wishes.where("NOT turn.refused")).isEmpty():
             break
-        merit, lane = F.least(F.floor(F.log2("gain")), F.lit(_TOP_MERIT)), F.pmod("turn.lot", F.lit(lanes))
         movers = stored(_without_conflicts(wishes, graph).withColumns({"merit": merit, "lane": lane}))
         bundles = movers.groupBy(*_BUNDLE).agg(F.sum("size").alias("size"))
-        granted = granted_moves(bundles.collect(), _loads(labels, balance.shards), quota)
-        idle = 0 if granted else idle + 1
+        granted = granted_moves(bundles.collect(), loads, quota)
+        labels, idle = (labels.withColumn("refused", F.lit(False)), 0) if granted else (labels, idle + 1)
         permits = literal_rows(labels.sparkSession, granted, bundles.schema.toDDL())
-        moves = movers.join(F.broadcast(permits), _BUNDLE, "left_semi").select("node", "target")
-        moved = labels.join(moves, "node", "left")
-        labels = stored(moved.select("node", "size", F.coalesce("target", "shard").alias("shard")))
+        answers = movers.join(F.broadcast(permits.select(*_BUNDLE, F.lit(True).alias("granted"))), _BUNDLE, "left")
+        labels = stored(_moved(labels, graph, answers.fillna(False, "granted")))
     return labels
 
 
@@ -170,10 +255,12 @@ def partition_graph(nodes: DataFrame, links: DataFrame, balance: Balance = DEFAU
     mean = (bound + free) / balance.shards
     quota = Quota(mean * (1 - balance.slack), mean * (1 + balance.slack), spare=free)
 
-    start = _poured(nodes.where("linked"), levelling_rooms([0] * balance.shards, bound), balance.seed)
+    linked = nodes.where("linked").select("node", "size", (F.col("degree") == 1).alias("leaf"))
+    start = _poured(linked, levelling_rooms([0] * balance.shards, bound), balance.seed)
     labels = _propagated(stored(start), _Graph(edges, HotKeys.among(nodes, "degree", "node")), quota, balance)
     rooms = levelling_rooms(_loads(labels, balance.shards), free)
-    return labels.unionByName(_poured(nodes.where("NOT linked"), rooms, balance.seed)).select("node", "shard")
+    levelled = _poured(nodes.where("NOT linked").select("node", "size"), rooms, balance.seed)
+    return labels.select("node", "shard").union(levelled.select("node", "shard"))
 
 
 def shard_documents(
