@@ -95,6 +95,15 @@ def test_random_keys_in_one_case_are_found(scanner, alphabet, least):
     assert scanner.spans("".join(keys)) == [("random", 0, sum(map(len, keys)))]
 
 
+@pytest.mark.parametrize("length", range(16, 20))
+def test_short_keys_are_found_but_not_names_and_numbers_as_short(scanner, length):
+    draw = random.Random(length)  # The keys and the number are made up for the test.
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=length)) for _ in range(500)]
+    assert sum(scanner.spans(key) == [("random", 0, length)] for key in keys) >= 490
+    harmless = ["getElementsByTagName", "MAX_CONNECTIONS_PER_HOST", "logs/2024-01-31/part", "1234-5678-9012-3456"]
+    assert scanner.spans(" ".join(name[:length] for name in harmless)) == []
+
+
 def test_awkward_rows_a_secret_at_the_end_of_a_long_text_and_no_rows(spark):
     rows, vocabulary = awkward_rows(), vocabulary_path(presets.SECRET_VOCABULARY)
     leaking = f"{dict(rows)[20]} {RANDOM_KEY}"

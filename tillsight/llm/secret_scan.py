@@ -20,6 +20,7 @@ from tillsight.llm.tasks import PerWorker, map_columns
 
 RANDOM = "random"
 MAX_CHARS_PER_TOKEN = 1.9
+MIN_RANDOM_LENGTH = 16
 
 # By kind: the pattern, whose one group is the secret, and the least length of that.
 PATTERNS = {
@@ -32,7 +33,7 @@ KINDS = (*PATTERNS, RANDOM)
 # How the byte-level vocabularies split text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{MIN_RANDOM_LENGTH},}}={{0,2}}")
 _CHARACTERS_PER_CALL = 512
 
 # Random letters seldom reach more than two to a token, while the words of names have about five.
@@ -71,12 +72,12 @@ class SecretScanner:
     def is_identifier(self, candidate: str) -> bool:
         """Whether a string is made of words and numbers, as ``parseHttp2Header`` or ``logs/2024-01-31/part-0007`` are.
 
-        Case and digits change at almost every other character of a mixed-case key. A key in one case has the long
-        runs and the vowels of words, so the runs must also tokenise like words when they are written as prose.
+        Random letters often have as many vowels as words do, so the runs of letters must also tokenise like words
+        when they are written as prose.
         """
         words = [part for part in _NAME_PARTS.findall(candidate) if part.isalpha()]
         letters = sum(map(len, words))
-        if letters < 3 * len(words) or 5 * len(_VOWELS.findall(candidate)) < letters:
+        if 5 * len(_VOWELS.findall(candidate)) < letters:
             return False
         as_prose = "".join(f" {word.lower()}" for word in words)
         return letters >= _MIN_LETTERS_PER_WORD_TOKEN * self._token_count(as_prose)
@@ -109,6 +110,9 @@ def scan_secrets(documents: DataFrame, vocabulary: str, max_chars_per_token: flo
     `vocabulary` is the path of a tiktoken rank file. Each pattern's matches are leftmost and do not overlap, but
     those of different kinds may. A null or empty text has no spans. Repeated rows and null ids are scanned like
     any other, and no rows give no rows. Nothing is shuffled.
+
+    A ``random`` span is a run of at least 16 letters, digits and ``+/_-``. A shorter run has too few tokens to be
+    told from a rare word, so only the patterns can find it.
     """
     scanner = PerWorker(documents.sparkSession, SecretScanner, Path(vocabulary).read_bytes(), max_chars_per_token)
     return map_columns(
