@@ -27,7 +27,7 @@ def pattern_spans(text: str) -> list[str]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -38,13 +38,13 @@ def pattern_spans(text: str) -> list[str]:
 @pytest.mark.parametrize(
     ("text", "spans"),
     [
-        ("😀 PassWd' : \"abcdefgh\"", [("assign", 13, 21)]),
+        ("😀 PassWd' : \"abcdefgh\"", [("assign", 2, 21)]),
         ("secret=1234567 ſecret=12345678 toKen=a".replace("K", "\u212a"), []),
         ("token=token: abcdefgh", []),
-        (f"api_key={HEX}", [("assign", 8, 40), ("hex", 8, 40)]),
+        (f"api_key={HEX}", [("assign", 0, 40), ("hex", 8, 40)]),
         ("AKIA12345678901 AKIA123456789012", [("access", 16, 32)]),
         (f"é {RANDOM_KEY}, then", [("random", 2, 30)]),
-        (f"apikey={RANDOM_KEY}", [("assign", 7, 35)]),
+        (f"apikey={RANDOM_KEY}", [("assign", 0, 35)]),
         ("Bearer xkqeuzjo7wvaihqy3zpuxfgo9jqeivzk", [("random", 7, 39)]),  # Made up for the test.
     ],
 )
@@ -113,6 +113,14 @@ def test_awkward_rows_a_secret_at_the_end_of_a_long_text_and_no_rows(spark):
     assert scan_secrets(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_an_assignment_is_listed_and_digested_from_its_keyword(spark, tmp_path):
+    text = f'😀 my_token = "{HEX}" password=short Secret:AKIA123456789012'  # Made up for the test.
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:5:46,hex:14:46,assign:63:86,access:70:86"
+    expected = (1, 2, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert queries.secret_spans(spark, str(tmp_path)).collect() == [expected]
+
+
 def test_the_query_keeps_every_pattern_span_and_adds_few(spark, medium_data):
     texts, added = dict(table(medium_data, "documents", "doc_id", "text")), 0
     found = queries.secret_spans(spark, medium_data).collect()

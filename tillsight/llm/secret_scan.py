@@ -22,7 +22,7 @@ RANDOM = "random"
 MAX_CHARS_PER_TOKEN = 1.9
 MIN_RANDOM_LENGTH = 16
 
-# By kind: the pattern, whose one group is the secret, and the least length of that.
+# By kind: the pattern, whose whole match is the span and whose one group is the secret, and the least length of that.
 PATTERNS = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"(AKIA[A-Z0-9]+)", 16),
@@ -88,15 +88,16 @@ class SecretScanner:
             self.chars_per_token(rest) < self._max_chars_per_token and not self.is_identifier(rest) for rest in rests
         )
 
-    def _pattern_spans(self, text: str) -> Iterator[tuple[str, int, int]]:
+    def _pattern_matches(self, text: str) -> Iterator[tuple[str, re.Match[str]]]:
         for kind, pattern, least in self._patterns:
-            yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= least)
+            yield from ((kind, match) for match in pattern.finditer(text) if len(match[1]) >= least)
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """Kind, start and end of every finding, by start and then kind. What patterns mostly cover is not retested."""
-        found = list(self._pattern_spans(text))
-        covered = bytearray(len(text))
-        for _, start, end in found:
+        found, covered = [], bytearray(len(text))
+        for kind, match in self._pattern_matches(text):
+            found.append((kind, *match.span()))
+            start, end = match.span(1)
             covered[start:end] = b"\1" * (end - start)
         for match in _CANDIDATE.finditer(text):
             if 2 * covered.count(0, *match.span()) > len(match[0]) and self._looks_random(match[0]):
@@ -111,6 +112,8 @@ def scan_secrets(documents: DataFrame, vocabulary: str, max_chars_per_token: flo
     those of different kinds may. A null or empty text has no spans. Repeated rows and null ids are scanned like
     any other, and no rows give no rows. Nothing is shuffled.
 
+    An ``assign`` span runs from the keyword, such as ``password``, to the end of its value of 8 or more characters.
+
     A ``random`` span is a run of at least 16 letters, digits and ``+/_-``. A shorter run has too few tokens to be
     told from a rare word, so only the patterns can find it.
     """
