@@ -116,8 +116,7 @@ def physical_plan(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def rows_scanned(spark: SparkSession, action: Callable[[], object], source: str, log_folder: Path) -> int:
-    """How many rows an action reads from the files whose path contains `source`, by an event log of its own."""
+def _logged_events(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> list[dict]:
     jvm, context = spark._jvm, spark._jsc.sc()
     log_folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -132,6 +131,17 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object], source: str,
     finally:
         context.removeSparkListener(logger)
         logger.stop()
+    return list(map(json.loads, (log_folder / "events").read_bytes().splitlines()))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object], log_folder: Path) -> int:
+    """How many bytes an action writes to shuffles, by an event log of its own."""
+    tasks = (event["Task Metrics"] for event in _logged_events(spark, action, log_folder) if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object], source: str, log_folder: Path) -> int:
+    """How many rows an action reads from the files whose path contains `source`, by an event log of its own."""
 
     def row_counters(node: dict) -> set[int]:
         reads_rows = source in node["metadata"].get("Location", "") and "binaryFile" not in node["nodeName"]
@@ -139,7 +149,7 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object], source: str,
         found = {metric["accumulatorId"] for metric in own if metric["name"] == "number of output rows"}
         return found.union(*map(row_counters, node["children"]))
 
-    events = list(map(json.loads, (log_folder / "events").read_bytes().splitlines()))
+    events = _logged_events(spark, action, log_folder)
     counters = set().union(*(row_counters(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event))
     tasks = (event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd")
     return sum(int(update["Update"]) for task in tasks for update in task["Accumulables"] if update["ID"] in counters)

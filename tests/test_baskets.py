@@ -6,8 +6,8 @@ from itertools import combinations, permutations
 
 import pytest
 
-from tests.helpers import assert_same_rows, by_key
-from tillsight.operators import baskets, tile_product
+from tests.helpers import assert_same_rows, by_key, bytes_shuffled
+from tillsight.operators import baskets, joins, tile_product
 from tillsight.operators.cooccurrence import sharded_tiles, top_partners
 from tillsight.operators.frames import literal_rows
 
@@ -100,6 +100,24 @@ def test_a_large_sparse_assortment_needs_no_dense_tile(spark):
     assert partners.selectExpr("count(*)", "every(bigint(item) ^ 1 = bigint(partner))").first() == (400_000, True)
 
 
+def test_the_shuffle_grows_no_faster_than_the_lines_and_the_assortment(spark, tmp_path):
+    def shuffled(size: int) -> int:
+        lines = spark.range(size).selectExpr("id div 16 AS basket", f"string(pmod(hash(id), {size // 50})) AS item")
+        return bytes_shuffled(
+            spark, lambda: top_partners(lines, "basket", "item", 3, 50, 12_000).collect(), tmp_path / str(size)
+        )
+
+    assert shuffled(100_000) <= 1.1 * 5 * shuffled(20_000)
+
+
+def test_an_assortment_too_large_to_broadcast_has_the_same_partners(lines, monkeypatch):
+    expected = top_partners(lines, "basket", "item").collect()
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 15)
+    monkeypatch.setattr(tile_product, "ENTRIES_AT_ONCE", 20)
+    assert_same_rows(top_partners(lines, "basket", "item").collect(), expected)
+
+
 def test_lone_lines_leave_before_the_levels(lines, listed):
     shared = baskets.without_lone_lines(lines, "basket")
     assert shared.count() == sum(len(items) for items in listed.values() if len(items) > 1) < lines.count()

@@ -3,12 +3,13 @@
 With A the basket-by-item matrix of line counts, the pair counts are the cells of the product A'A. A self-join
 would shuffle a row for every two items of a basket. This is a blocked matrix product instead:
 
-1. Items are hashed into blocks, which cuts every basket into fragments no longer than a block. There are as few
-   blocks as give every core a tile and let a tile fit in memory, since each further block adds to the shuffle.
-2. Two blocks make a tile of the product. A fragment goes only to the tiles that its basket touches, so a very
-   long basket is spread over many tasks.
-3. A tile that receives too much, as that of a best-seller does, is split into shards by basket.
-4. A task multiplies one shard in memory. If it has the whole tile it passes on only each item's best
+1. Items are numbered in their order, and each basket is stored once, as its items' numbers and line counts.
+2. A few consecutive items make a block, and consecutive blocks with about a task's worth of work make a tile.
+   A tile spans whole rows of the product, so all partners of an item meet in it.
+3. A basket goes once to each tile that it touches, so a very long one is spread over many tasks. Baskets travel
+   in compressed parcels, at about two bytes an item, and never in more copies than they have items.
+4. A block with too much work, as that of a best-seller, is a tile of its own, and is split into shards by basket.
+5. A task multiplies one shard in memory. If it has the whole tile it passes on only each item's best
    partners; otherwise it passes on its partial sums, at most one per cell, for Spark to add up.
 """
 
@@ -16,58 +17,84 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.numbers import total
 from tillsight.operators import tile_product
 from tillsight.operators.joins import Lookup
+from tillsight.operators.ordering import with_global_rank
 from tillsight.operators.ranking import top_rows_per_group
 from tillsight.session import ship_with_tasks
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import stored
 
 ITEMS_PER_BLOCK = 2_000
 ENTRIES_PER_SHARD = 4_000_000
 
-_TILE = ["low_block", "high_block"]
-_SHARD = [*_TILE, "shard"]
+# Several of each even out the work of the tiles and of the tasks.
+_BLOCKS_PER_TILE, _SHARDS_PER_TASK, _TASKS_PER_CORE = 16, 8, 2
 
+_SHARD = ["low_block", "high_block", "shard"]
 
-def _block_count(lines: DataFrame, items_per_block: int, entries_per_shard: int) -> int:
-    """Blocks shrink until a tile fits one shard, but not below `items_per_block`, where shards become cheaper."""
-    line_count, item_count = lines.agg(F.count("*"), F.approx_count_distinct("item")).first()
-    for_cores = math.ceil(math.sqrt(2 * lines.sparkSession.sparkContext.defaultParallelism))
-    return max(for_cores, math.ceil(min(3 * line_count / entries_per_shard, item_count / items_per_block)))
 
+def _item_numbers(lines: DataFrame) -> Lookup:
+    """Each item's ``number``, from 0 in the order of the items, so that numbers settle ties as the items do."""
+    ranked = with_global_rank(lines.select("item").distinct(), ["item"])
+    return Lookup.of(ranked.select("item", (F.col("rank_no") - 1).alias("number")), "item")
 
-def _fragments(lines: DataFrame, blocks: int) -> DataFrame:
-    """Per basket and block: its items there, their line counts, and all blocks that the basket touches."""
-    block = F.pmod(F.xxhash64("item"), F.lit(blocks))
-    # Once repeats are counted, no basket is longer than the assortment, and one shuffle serves both steps below.
-    entries = lines.groupBy("basket", "item").agg(F.count("*").alias("lines")).repartition("basket")
-    fragments = entries.groupBy("basket", block.alias("block")).agg(
-        F.collect_list(F.struct("item", "lines")).alias("entries")
+
+def _named(frame: DataFrame, numbers: Lookup, column: str) -> DataFrame:
+    """Turn a column of numbers back into items."""
+    names = replace(numbers, rows=numbers.rows.select("number", F.col("item").alias(column)), keys=["number"])
+    return names.add_to(frame.withColumnRenamed(column, "number")).drop("number")
+
+
+def _baskets(numbered: DataFrame) -> DataFrame:
+    """Per basket that holds a pair: its ``items`` in order, their ``lines``, and a ``draw`` that picks its shards."""
+    # Once repeats are counted, no basket is longer than the assortment.
+    entries = numbered.groupBy("basket", "number").agg(F.count("*").alias("lines")).repartition("basket")
+    baskets = entries.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("number", "lines"))).alias("entries"))
+    return baskets.where(F.size("entries") > 1).select(
+        F.hash("basket").alias("draw"), F.col("entries.number").alias("items"), "entries.lines"
     )
-    return fragments.withColumn("touched", F.collect_list("block").over(Window.partitionBy("basket")))
+
+
+def _tiling(baskets: DataFrame, least_tiles: int, items_per_block: int, entries_per_shard: int) -> tile_product.Tiling:
+    """Cut the items into tiles of similar load: the summed length of the baskets that each item is in."""
+    length = F.size("items").cast("bigint").alias("length")
+    all_load, last_item = baskets.agg(total(length * length), F.max(F.array_max("items"))).first()
+    tile_count = max(least_tiles, math.ceil(all_load / entries_per_shard))
+    block_size = min(items_per_block, (last_item or 0) // (_BLOCKS_PER_TILE * tile_count) + 1)
+    entries = baskets.select(length, "items").select("length", F.explode("items").alias("item"))
+    tiles = []
+    for block, load in sorted(entries.groupBy(F.expr(f"item div {block_size}")).sum("length").collect()):
+        if tiles and tiles[-1][2] + load <= all_load / tile_count:
+            tiles[-1] = (tiles[-1][0], block, tiles[-1][2] + load)
+        else:
+            tiles.append((block, block, load))
+    low_blocks, high_blocks, loads = np.array(tiles, np.int64).reshape(-1, 3).T
+    return tile_product.Tiling(block_size, low_blocks, high_blocks, (loads - 1) // entries_per_shard + 1)
 
 
 def sharded_tiles(
-    lines: DataFrame, items_per_block: int = ITEMS_PER_BLOCK, entries_per_shard: int = ENTRIES_PER_SHARD
+    lines: DataFrame,
+    items_per_block: int = ITEMS_PER_BLOCK,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
+    numbers: Lookup | None = None,
 ) -> DataFrame:
-    """Cut lines of ``basket`` and ``item`` into fragments, each addressed to its tiles and to one shard of each."""
-    fragments = materialize(_fragments(lines, _block_count(lines, items_per_block, entries_per_shard)))
-    addressed = fragments.withColumn("other", F.explode("touched")).select(
-        F.least("block", "other").alias("low_block"),
-        F.greatest("block", "other").alias("high_block"),
-        "block",
-        "basket",
-        "entries",
-    )
-    shard_count = F.ceil(F.sum(F.size("entries")) / entries_per_shard).alias("shard_count")
-    crowded = addressed.groupBy(*_TILE).agg(shard_count).where(F.col("shard_count") > 1)
-    sized = Lookup.of(crowded, *_TILE).add_to(addressed).fillna({"shard_count": 1})
-    return sized.withColumn("shard", F.pmod(F.xxhash64("basket"), "shard_count"))
+    """Pack lines of ``basket`` and ``item`` into parcels of baskets, each sent to one shard of one tile."""
+    ship_with_tasks(tile_product.__name__)
+    baskets = stored(_baskets((numbers or _item_numbers(lines)).add_to(lines)))
+    least_tasks = _TASKS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    tiling = _tiling(baskets, _SHARDS_PER_TASK * least_tasks, items_per_block, entries_per_shard)
+    parcels = baskets.mapInArrow(partial(tile_product.pack_baskets, tiling=tiling), tile_product.PARCEL_SCHEMA)
+    # A tile's work is far more than its bytes suggest, so its partitions must not be coalesced by size.
+    return parcels.repartition(max(least_tasks, int(tiling.shard_counts.sum()) // _SHARDS_PER_TASK), *_SHARD)
 
 
 def top_partners(
@@ -83,16 +110,17 @@ def top_partners(
     A basket with two lines of one item and three of another adds six to their count. Items are text. The two
     sizes bound a task's memory and never change the result.
     """
-    ship_with_tasks(tile_product.__name__)
     multiply_shard, at_once = tile_product.multiply_shard, tile_product.PRODUCTS_AT_ONCE
 
     def multiply(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return multiply_shard(pa.Table.from_batches(list(shard)), count, at_once)
 
-    spark, lines = lines.sparkSession, lines.select(basket, item).toDF("basket", "item").dropna()
-    tiles = sharded_tiles(lines, items_per_block, entries_per_shard)
-    # A tile's work is far more than its bytes suggest, so its partitions must not be coalesced by size.
-    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cells = tiles.repartition(tasks, *_SHARD).groupBy(*_SHARD).applyInArrow(multiply, tile_product.CELL_SCHEMA)
+    lines = lines.select(basket, item).toDF("basket", "item").dropna()
+    numbers = _item_numbers(lines)
+    tiles = sharded_tiles(lines, items_per_block, entries_per_shard, numbers)
+    cells = tiles.groupBy(*_SHARD).applyInArrow(multiply, tile_product.CELL_SCHEMA)
     summed = cells.groupBy("item", "partner").agg(F.sum("pair_count").alias("pair_count"))
-    return top_rows_per_group(summed, "item", [F.desc("pair_count"), "partner"], count)
+    best = top_rows_per_group(summed, "item", [F.desc("pair_count"), "partner"], count)
+    # A lookup too large to broadcast reads its other side twice.
+    best = best if numbers.is_small else stored(best)
+    return _named(_named(best, numbers, "item"), numbers, "partner").select(*best.columns)

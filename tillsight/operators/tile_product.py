@@ -1,4 +1,4 @@
-"""The step of `cooccurrence` that runs inside a task: multiplying out one shard of one tile.
+"""The steps of `cooccurrence` that run inside tasks: packing baskets for their tiles, and multiplying out one shard.
 
 The product is built a few rows at a time and holds only its non-zero cells, so time and memory follow the pairs
 that occur and not the size of the tile.
@@ -6,29 +6,94 @@ that occur and not the size of the tile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CELL_SCHEMA = "item string, partner string, pair_count bigint"
+PARCEL_SCHEMA = (
+    "low_block bigint, high_block bigint, block_size bigint, shard bigint, shard_count bigint, "
+    "baskets bigint, entries bigint, content binary"
+)
+CELL_SCHEMA = "item bigint, partner bigint, pair_count bigint"
 
 PRODUCTS_AT_ONCE = 500_000
-
-
-class _Side:
-    """The non-zero entries of one block of the basket-by-item matrix, in basket order."""
-
-    def __init__(self, shard: pa.Table, block: str):
-        fragments = shard.filter(pc.equal(shard["block"], shard[block])).sort_by("basket_no")
-        entries = pc.list_flatten(fragments["entries"])
-        items = pc.struct_field(entries, "item")
-        lengths = pc.list_value_length(fragments["entries"]).to_numpy()
-        self.names = pc.unique(items).sort()
-        self.item = pc.index_in(items, self.names).to_numpy().astype(np.int64)
-        self.lines = pc.struct_field(entries, "lines").to_numpy()
-        self.basket = np.repeat(fragments["basket_no"].to_numpy(), lengths)
+ENTRIES_AT_ONCE = 1_000_000
+
+
+class Tiling(NamedTuple):
+    """The number of items in a block, and for each tile in order its first block, last block and number of shards."""
+
+    block_size: int
+    low_blocks: np.ndarray
+    high_blocks: np.ndarray
+    shard_counts: np.ndarray
+
+
+def _gathered(pieces: Iterable, size: Callable[[Any], int]) -> Iterator[list]:
+    """Consecutive pieces, in lists that end once they hold `ENTRIES_AT_ONCE`."""
+    gathered, held = [], 0
+    for piece in pieces:
+        gathered.append(piece)
+        held += size(piece)
+        if held >= ENTRIES_AT_ONCE:
+            yield gathered
+            gathered, held = [], 0
+    if held:
+        yield gathered
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all these ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _packed(lengths: np.ndarray, items: np.ndarray, lines: np.ndarray) -> dict:
+    """A parcel's baskets. Bytes of equal significance lie together, so the zeros of small numbers cost nothing."""
+    planes = np.concatenate([lengths, items, lines], dtype="<i8").view(np.uint8).reshape(-1, 8).T
+    content = pa.compress(planes.ravel(), "zstd", asbytes=True)
+    return {"baskets": len(lengths), "entries": len(items), "content": content}
+
+
+def _unpacked(parcel: dict) -> list[np.ndarray]:
+    """The lengths of a parcel's baskets, and their items and line counts end to end."""
+    baskets, entries = parcel["baskets"], parcel["entries"]
+    planes = np.frombuffer(pa.decompress(parcel["content"], 8 * (baskets + 2 * entries), "zstd"), np.uint8)
+    return np.split(np.stack(planes.reshape(8, -1), axis=1).view("<i8").ravel(), [baskets, baskets + entries])
+
+
+def _parcels(baskets: pa.Table, tiling: Tiling) -> Iterator[dict]:
+    """One parcel for every shard that needs any of these baskets."""
+    lengths = pc.list_value_length(baskets["items"]).to_numpy().astype(np.int64)
+    items, lines = (pc.list_flatten(baskets[name]).to_numpy() for name in ("items", "lines"))
+    starts, basket = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
+    tile = np.searchsorted(tiling.high_blocks, items // tiling.block_size)
+    # A basket's items are in order, so those of one tile are neighbours.
+    enters = (np.diff(basket, prepend=-1) != 0) | (np.diff(tile, prepend=-1) != 0)
+    basket, tile = basket[enters], tile[enters]
+    shard = baskets["draw"].to_numpy()[basket] % tiling.shard_counts[tile]
+    address = tile * tiling.shard_counts.max() + shard
+    order = np.argsort(address, kind="stable")
+    for run in np.split(order, np.flatnonzero(np.diff(address[order])) + 1):
+        sent, own_tile = basket[run], tile[run[0]]
+        entries = _ranges(starts[sent], lengths[sent])
+        yield {
+            "low_block": int(tiling.low_blocks[own_tile]),
+            "high_block": int(tiling.high_blocks[own_tile]),
+            "block_size": tiling.block_size,
+            "shard": int(shard[run[0]]),
+            "shard_count": int(tiling.shard_counts[own_tile]),
+            **_packed(lengths[sent], items[entries], lines[entries]),
+        }
+
+
+def pack_baskets(batches: Iterator[pa.RecordBatch], tiling: Tiling) -> Iterator[pa.RecordBatch]:
+    """The parcels of a task's baskets, from a bounded number of entries at a time."""
+    for baskets in _gathered(batches, lambda batch: len(pc.list_flatten(batch["items"]))):
+        for parcels in _gathered(_parcels(pa.Table.from_batches(baskets), tiling), lambda parcel: parcel["entries"]):
+            yield pa.RecordBatch.from_pylist(parcels)
 
 
 def _summed(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,35 +124,25 @@ def _is_among_best(rows: np.ndarray, sums: np.ndarray, count: int) -> np.ndarray
     return above | (level & (level_so_far <= np.repeat(last_admitted, sizes)))
 
 
-def _multiply(left: _Side, right: _Side, best: int | None, at_once: int) -> Iterator[pa.RecordBatch]:
-    """The non-zero cells of the left items' rows, or only the best of each. Partners are sorted, which settles ties."""
-    starts = np.searchsorted(right.basket, left.basket, "left")
-    widths = np.searchsorted(right.basket, left.basket, "right") - starts
-    by_item = np.argsort(left.item)
-    run_of_item = np.cumsum(np.bincount(left.item, widths)) // at_once
-    for run in np.split(by_item, np.flatnonzero(np.diff(run_of_item[left.item[by_item]])) + 1):
-        width = widths[run]
-        from_right = np.arange(width.sum()) + np.repeat(starts[run] - np.cumsum(width) + width, width)
-        if not len(from_right):
-            continue
-        cells = np.repeat(left.item[run] * len(right.names), width) + right.item[from_right]
-        cells, sums = _summed(cells, np.repeat(left.lines[run], width) * right.lines[from_right])
-        rows, columns = np.divmod(cells, len(right.names))
-        if left is right:
-            sums[rows == columns] = 0
-        wanted = np.flatnonzero(sums if best is None else _is_among_best(rows, sums, best))
-        items, partners = left.names.take(rows[wanted]), right.names.take(columns[wanted])
-        yield pa.record_batch({"item": items, "partner": partners, "pair_count": sums[wanted]})
-
-
 def multiply_shard(shard: pa.Table, count: int, at_once: int = PRODUCTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The pair counts of one shard, from the side of both items."""
-    basket_numbers = pc.index_in(shard["basket"], pc.unique(shard["basket"]))
-    shard = shard.append_column("basket_no", basket_numbers)
-    best = count if shard["shard_count"][0].as_py() == 1 else None
-
-    low = _Side(shard, "low_block")
-    high = low if shard["low_block"][0] == shard["high_block"][0] else _Side(shard, "high_block")
-    yield from _multiply(low, high, best, at_once)
-    if high is not low:
-        yield from _multiply(high, low, best, at_once)
+    """The non-zero cells of a shard's rows, or only the best of each if the shard is its whole tile."""
+    parcels = shard.to_pylist()
+    tile = parcels[0]
+    lengths, items, lines = map(np.concatenate, zip(*map(_unpacked, parcels)))
+    first, end = tile["low_block"] * tile["block_size"], (tile["high_block"] + 1) * tile["block_size"]
+    own = np.flatnonzero((first <= items) & (items < end))
+    ends, row, row_length = np.cumsum(lengths), items[own] - first, items.max() + 1
+    basket = np.searchsorted(ends, own, "right")
+    starts, widths = (ends - lengths)[basket], lengths[basket]
+
+    by_row = np.argsort(row)
+    run_of_row = np.cumsum(np.bincount(row, widths)) // at_once
+    for run in np.split(by_row, np.flatnonzero(np.diff(run_of_row[row[by_row]])) + 1):
+        width = widths[run]
+        others = _ranges(starts[run], width)
+        cells = np.repeat(row[run] * row_length, width) + items[others]
+        cells, sums = _summed(cells, np.repeat(lines[own[run]], width) * lines[others])
+        rows, partners = np.divmod(cells, row_length)
+        sums[rows + first == partners] = 0
+        wanted = np.flatnonzero(_is_among_best(rows, sums, count) if tile["shard_count"] == 1 else sums)
+        yield pa.record_batch({"item": rows[wanted] + first, "partner": partners[wanted], "pair_count": sums[wanted]})
