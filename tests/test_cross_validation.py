@@ -3,12 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from tests.helpers import by_key, roc_auc, saved, stored_lines
+from tests.helpers import by_key, bytes_shuffled, roc_auc, saved, stored_lines
 from tillsight.jobs import churn as jobs
-from tillsight.models import cross_validation, splits
-from tillsight.models.churn_models import BOOSTING, LOGISTIC, MODEL_TYPES, TrainingSet, fit_model
+from tillsight.models import churn_models, cross_validation, splits
+from tillsight.models.churn_models import BOOSTING, FOREST, LOGISTIC, MODEL_TYPES, TrainingSet, fit_model
 from tillsight.retail import churn
 from tillsight.retail.churn import PROBABILITY
 from tillsight.sources.inputs import read_transactions
@@ -34,6 +36,41 @@ def test_a_fold_is_scored_by_the_model_of_the_other_folds_alone(spark, small_dat
     assert found == pytest.approx(by_key(expected, "customer_id", PROBABILITY))
 
 
+def _customers(spark, partitions: int):
+    """The same 600 customers in any number of partitions. Their recency alone decides who has churned."""
+    return spark.range(600, numPartitions=partitions).selectExpr(
+        "id AS customer_id",
+        *(f"id % 100 AS {name}" for name in churn.NUMERIC_FEATURES),
+        f"'Spain' AS {churn.COUNTRY_FEATURE}",
+        f"int(id % 100 > 90) AS {churn.LABEL}",
+        f"'{splits.TRAIN}' AS {splits.SPLIT}",
+    )
+
+
+def test_a_forest_shuffles_no_more_when_its_customers_lie_in_many_partitions(spark, tmp_path):
+    def shuffled(partitions: int) -> int:
+        training = TrainingSet.of_split(_customers(spark, partitions))
+        return bytes_shuffled(spark, lambda: fit_model(training, FOREST), tmp_path / str(partitions))
+
+    cores = spark.sparkContext.defaultParallelism
+    assert shuffled(6 * cores) <= 1.1 * shuffled(2 * cores)
+
+
+def test_boosted_folds_share_the_cores_and_keep_every_training_customer(spark, many_partitions, monkeypatch):
+    fitted_on = []
+
+    def note_partitions(_, examples):
+        fitted_on.append((examples.rdd.getNumPartitions(), examples.count()))
+
+    monkeypatch.setattr(GBTClassifier, "fit", note_partitions)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    cross_validation.out_of_fold_scores(_customers(spark, 8), folds=2, kinds=[BOOSTING])
+    assert fitted_on == [(3, 300)] * 2
+    monkeypatch.setattr(churn_models, "ROWS_PER_TREE_PARTITION", 50)
+    fit_model(TrainingSet.of_split(_customers(spark, 24)), BOOSTING)
+    assert fitted_on[-1] == (12, 600)
+
+
 def test_metrics_per_fold_equal_numpy_and_rank_the_models(spark, many_partitions):
     draw = np.random.default_rng(0)
     scores = pd.DataFrame({"model": [LOGISTIC, BOOSTING] * 150, "fold": draw.integers(1, 4, 300)})
